@@ -35,9 +35,10 @@ def long_values(df: DataFrame, cols: Sequence[str], keep_nulls: bool = False,
     ``extra`` columns are carried along unchanged.
     """
     pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("col_name"), F.col(c).cast("string").alias("value")) for c in cols])
+        F.array(*[F.struct(F.lit(c).alias("col_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in cols])
     ).alias("_pair")
-    out = df.select(*extra, pairs).select(*extra, "_pair.col_name", "_pair.value")
+    carried = df.select(*extra).columns if extra else []
+    out = df.select(*extra, pairs).select(*carried, "_pair.col_name", "_pair.value")
     if not keep_nulls:
         out = out.where(F.col("value").isNotNull())
     return out

@@ -154,3 +154,33 @@ def leaf_paths(nodes: Sequence[TreeNode]) -> dict[int, list[tuple[TreeNode, str]
             cur = parent
         paths[n.node_id] = list(reversed(path))
     return paths
+
+
+def spread_for_fit(df: DataFrame) -> DataFrame:
+    """Round-robin rows over at least the default parallelism before a fit.
+
+    Iterative fits scan their input once per iteration; an input read from
+    a single large row group would otherwise keep every iteration on one
+    core.  Inputs that are already spread out are left as they are.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
+def with_nominal_metadata(df: DataFrame, col: str, names: Sequence[str], nominal: dict[int, int]) -> DataFrame:
+    """Attach ML attribute metadata to a vector column.
+
+    ``nominal`` maps a slot to its number of categories; other slots are
+    numeric.  Trees read this to split categorical slots by value sets.
+    """
+    numeric_attrs = [{"idx": i, "name": n} for i, n in enumerate(names) if i not in nominal]
+    nominal_attrs = [{"idx": i, "name": names[i], "num_vals": int(k)} for i, k in sorted(nominal.items())]
+    attrs = {}
+    if numeric_attrs:
+        attrs["numeric"] = numeric_attrs
+    if nominal_attrs:
+        attrs["nominal"] = nominal_attrs
+    meta = {"ml_attr": {"attrs": attrs, "num_attrs": len(names)}}
+    return df.withColumn(col, F.col(col).alias(col, metadata=meta))

@@ -85,7 +85,7 @@ def _with_accuracy(cm: DataFrame, group_cols: list[str]) -> DataFrame:
 
 
 def _fit_and_score(prep: PreparedExamples, kinds: list[str]) -> DataFrame:
-    examples = models.with_vector(prep.rows).persist(StorageLevel.MEMORY_AND_DISK)
+    examples = models.spread_for_fit(models.with_vector(prep.rows)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = examples.where(F.col("side") == "train")
         test = examples.where(F.col("side") == "test")
@@ -128,7 +128,8 @@ def logistic_train_only_dictionaries_job(spark: SparkSession, tables_dir: str) -
 
 def _fit_terms(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     prep = prepare_linear(tables.calls(spark, tables_dir))
-    train = models.with_vector(prep.rows.where(F.col("side") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = models.spread_for_fit(models.with_vector(prep.rows.where(F.col("side") == "train")))
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = models.fit_logistic(train) if kind == "logistic" else models.fit_linear_svm(train)
     finally:
@@ -173,3 +174,36 @@ def feature_table_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep = prepare_linear(tables.calls(spark, tables_dir))
     examples_path, _ = write_feature_table(prep, new_work_dir(spark, "feature_table"))
     return spark.read.parquet(examples_path).select("record_id", "label", "features", "side")
+
+
+def logistic_fit_group_rates(spark: SparkSession, tables_dir: str, column: str = "poutcome") -> DataFrame:
+    """Converged logistic fit on one one-hot column against each group's rate.
+
+    With a single one-hot predictor the unpenalised optimum reproduces every
+    group's positive rate, which checks the fitter in closed form.  The
+    fitted probabilities are read by scoring one row per group value.
+    """
+    rows = tables.calls(spark, tables_dir).where(F.col(column).isNotNull()).select(
+        column, contains_label(F.col("y")).alias("label")
+    )
+    dictionary = category_dictionary(rows, [column])
+    sizes = dictionary_sizes(dictionary)
+    width = one_hot_widths(sizes, [column], drop_last=True)[column]
+
+    def encode(df: DataFrame) -> DataFrame:
+        indexed = apply_dictionary(df, dictionary, [column], sizes=sizes)
+        return indexed.withColumn("features", one_hot_array(F.col(f"{column}_idx"), width))
+
+    train = models.spread_for_fit(models.with_vector(encode(rows))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = models.fit_logistic(train, max_iter=100, tol=1e-12)
+    finally:
+        train.unpersist()
+    groups = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("positive_rate"))
+    scored = model.transform(models.with_vector(encode(groups)))
+    from pyspark.ml.functions import vector_to_array
+
+    return scored.select(
+        F.col(column), F.col("n").cast("bigint"), "positive_rate",
+        vector_to_array("probability")[1].alias("fitted_probability"),
+    )

@@ -207,3 +207,22 @@ def logistic_fit_group_rates(spark: SparkSession, tables_dir: str, column: str =
         F.col(column), F.col("n").cast("bigint"), "positive_rate",
         vector_to_array("probability")[1].alias("fitted_probability"),
     )
+
+
+def summary_from_confusion(cm: DataFrame) -> DataFrame:
+    """``(model, n, n_correct, accuracy, majority_share)`` from confusion cells."""
+    per_actual = cm.groupBy("model", "actual").agg(F.sum("n").alias("m"))
+    agg = cm.groupBy("model").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0)).alias("c")
+    ).join(per_actual.groupBy("model").agg(F.max("m").alias("top")), "model")
+    return agg.select(
+        "model", F.col("n").cast("bigint"), F.col("c").cast("bigint").alias("n_correct"),
+        F.when(F.col("n") == 0, F.lit(None).cast("double")).otherwise(F.col("c") / F.col("n")).alias("accuracy"),
+        F.when(F.col("n") == 0, F.lit(None).cast("double")).otherwise(F.col("top") / F.col("n")).alias("majority_share"),
+    )
+
+
+def linear_test_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logistic and SVM test summaries from one shared preparation."""
+    cm = _fit_and_score(prepare_linear(tables.calls(spark, tables_dir)), ["logistic", "svm"])
+    return summary_from_confusion(cm)

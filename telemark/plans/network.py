@@ -61,13 +61,13 @@ def _fit(rows: DataFrame, layers: list[int]):
     return examples
 
 
-def network_test_scores(rows: DataFrame, layers: list[int]) -> DataFrame:
-    """Fit on train rows, return checkpointed ``(label, prediction)`` of test rows."""
+def network_test_summary(rows: DataFrame, layers: list[int]) -> DataFrame:
+    """Fit on train rows; test ``(n, n_correct, accuracy, majority_share)``, checkpointed."""
     examples = _fit(rows, layers)
     try:
         model = models.fit_network(examples.where(F.col("side") == "train"), layers)
-        scored = model.transform(examples.where(F.col("side") == "test")).select("label", "prediction")
-        return cut_lineage(scored)
+        scored = model.transform(examples.where(F.col("side") == "test"))
+        return cut_lineage(metrics.accuracy_with_majority(scored, "label", "prediction"))
     finally:
         examples.unpersist()
 
@@ -77,8 +77,7 @@ def mlp_campaign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep, rows = _ranked_examples(spark, tables_dir)
     layers = network_layers(len(NETWORK.ranked), prep.n_classes)
     check_width(len(NETWORK.ranked), layers)
-    scored = network_test_scores(rows, layers)
-    return metrics.accuracy(scored, "label", "prediction")
+    return network_test_summary(rows, layers).select("n", "n_correct", "accuracy")
 
 
 def mlp_scaled_inputs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,8 +86,7 @@ def mlp_scaled_inputs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     width = len(SCALED_NUMBERS) + len(RANKED_TEXT)
     layers = network_layers(width, prep.n_classes)
     check_width(width, layers)
-    scored = network_test_scores(rows, layers)
-    return metrics.accuracy_with_majority(scored, "label", "prediction")
+    return network_test_summary(rows, layers)
 
 
 def mlp_fit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,15 +51,28 @@ def _decode(labels: list[str]):
     return IndexToString(inputCol="prediction", outputCol="predicted_y", labels=labels)
 
 
-def tree_campaign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Campaign tree: held-out error, predictions decoded back to answers."""
+def tree_test_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign tree on test rows: ``(n, n_correct, accuracy, majority_share)``.
+
+    Predictions are decoded back to answer strings and compared with the
+    stored answers; the summary is checkpointed before the cached examples
+    are released.
+    """
     prep, examples, indexed, model = _campaign_tree(spark, tables_dir)
     try:
         scored = _decode(prep.label_values).transform(model.transform(indexed.where(F.col("side") == "test")))
-        result = cut_lineage(metrics.error_rate(scored, "y", "predicted_y"))
+        return cut_lineage(metrics.accuracy_with_majority(scored, "y", "predicted_y"))
     finally:
         examples.unpersist()
-    return result
+
+
+def tree_campaign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign tree: held-out error, predictions decoded back to answers."""
+    summary = tree_test_summary(spark, tables_dir)
+    return summary.select(
+        "n", (F.col("n") - F.col("n_correct")).cast("bigint").alias("n_wrong"),
+        (F.lit(1.0) - F.col("accuracy")).alias("error_rate"),
+    )
 
 
 def tree_campaign_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

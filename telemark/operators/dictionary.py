@@ -1,32 +1,52 @@
-"""Category dictionaries: frequency ranks of column values, as a table.
+"""Category dictionaries: frequency ranks of column values.
 
 The dictionary of a column lists its distinct non-null values, exactly as
 stored (numbers as their decimal text), ranked by descending count with
-ties broken by ascending string (binary UTF-8 order), from 0.  This is the
-ordering ``StringIndexer`` uses by default; here it is an ordinary
-distributed table, so no column's value list has to fit on the driver:
-
-* counting is one aggregation with map-side partial counts over an
-  exploded (column, value) view, one scan for all columns;
-* ranking uses :func:`telemark.operators.ranking.position_within`;
-* applying joins the rows to each column's slice of the dictionary,
-  broadcasting a slice only when its checked size is below a limit and
-  falling back to a shuffle join (skew handled by AQE) beyond it.
+ties broken by ascending string (binary UTF-8 order), from 0 -- the
+ordering ``StringIndexer`` uses by default.
+
+Counting is one aggregation with map-side partial counts over an exploded
+(column, value) view: one scan for all columns, and a shuffle of at most
+one row per distinct value and partition.
+
+Applying a fitted dictionary takes one of three routes, by checked size:
+
+* up to ``LOOKUP_ENTRIES`` values per column (the usual categorical
+  column), the ranked values are held as a map literal, so indexing is a
+  projection inside whole-stage codegen -- no join, no extra job;
+* up to ``BROADCAST_ENTRIES`` values, a broadcast hash join;
+* beyond that, a shuffle join on the value (AQE splits skewed values).
+
+Dictionaries whose counts exceed ``LOCAL_ENTRIES`` rows in total are ranked
+on the cluster (:func:`telemark.operators.ranking.position_within`) and
+kept as a checkpointed table; no value list then reaches the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telemark.operators.ranking import position_within
 from telemark.session import cut_lineage
 
-# Dictionary slices up to this many entries are broadcast to the join.
+# Total (column, value) pairs up to which a fitted dictionary is ranked and
+# held on the driver, like the label list of a fitted StringIndexer.
+LOCAL_ENTRIES = 200_000
+# Values per column up to which indexing is a map lookup in the projection.
+LOOKUP_ENTRIES = 256
+# Values per column up to which the dictionary slice is broadcast to a join.
 BROADCAST_ENTRIES = 2_000_000
 
+DICTIONARY_SCHEMA = T.StructType([
+    T.StructField("col_name", T.StringType()), T.StructField("value", T.StringType()),
+    T.StructField("n", T.LongType()), T.StructField("idx", T.IntegerType()),
+])
+
 
 def long_values(df: DataFrame, cols: Sequence[str], keep_nulls: bool = False,
                 extra: Sequence[str | Column] = ()) -> DataFrame:
@@ -54,50 +74,117 @@ def rank_counts(counts: DataFrame) -> DataFrame:
     return position_within(counts, ["col_name"], [F.desc("n"), F.asc("value")], "idx")
 
 
-def category_dictionary(df: DataFrame, cols: Sequence[str], materialize: bool = True) -> DataFrame:
-    """``(col_name, value, n, idx)`` for each column of ``cols``.
-
-    With ``materialize`` the result is checkpointed, so later joins and
-    size checks read it instead of re-scanning the input.
-    """
-    ranked = rank_counts(value_counts(df, cols)).select(
-        "col_name", "value", "n", F.col("idx").cast("int").alias("idx")
+def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(col_name, value, n, idx)`` for each column, ranked on the cluster."""
+    return rank_counts(value_counts(df, cols)).select(
+        "col_name", "value", F.col("n").cast("bigint").alias("n"), F.col("idx").cast("int").alias("idx")
     )
-    return cut_lineage(ranked) if materialize else ranked
 
 
-def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
-    """Number of entries per column (one small row per column)."""
-    return {r["col_name"]: int(r["k"]) for r in dictionary.groupBy("col_name").agg(F.count(F.lit(1)).alias("k")).collect()}
+@dataclass
+class Dictionary:
+    """A fitted set of column dictionaries.
+
+    ``table`` is ``(col_name, value, n, idx)``; ``values`` holds, per
+    column, the values in rank order when the dictionary is small enough to
+    live on the driver (else it is None); ``sizes`` is the number of
+    values per column.
+    """
+
+    table: DataFrame
+    sizes: dict[str, int]
+    values: dict[str, list[str]] | None = field(default=None)
+
+    def size(self, col: str) -> int:
+        return self.sizes.get(col, 0)
+
+
+def fit_dictionary(df: DataFrame, cols: Sequence[str], local_entries: int = LOCAL_ENTRIES) -> Dictionary:
+    """Fit dictionaries for ``cols`` on the rows of ``df``."""
+    counts = value_counts(df, cols)
+    head = counts.limit(local_entries + 1).collect()
+    spark = df.sparkSession
+    if len(head) <= local_entries:
+        ordered: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
+        for r in head:
+            ordered[r["col_name"]].append((-int(r["n"]), r["value"]))
+        values, rows = {}, []
+        for c in cols:
+            ranked = sorted(ordered[c])
+            values[c] = [v for _, v in ranked]
+            rows += [(c, v, -neg, i) for i, (neg, v) in enumerate(ranked)]
+        table = spark.createDataFrame(rows, DICTIONARY_SCHEMA)
+        return Dictionary(table, {c: len(values[c]) for c in cols}, values)
+    table = cut_lineage(category_dictionary(df, cols))
+    sizes = {r["col_name"]: int(r["k"]) for r in table.groupBy("col_name").agg(F.count(F.lit(1)).alias("k")).collect()}
+    return Dictionary(table, {c: sizes.get(c, 0) for c in cols}, None)
+
+
+def lookup_index(value: Column, ranked_values: Sequence[str]) -> Column:
+    """Rank of ``value`` (as text) in ``ranked_values`` as a double; NULL if absent."""
+    if not ranked_values:
+        return F.lit(None).cast("double")
+    table = F.create_map(*[x for i, v in enumerate(ranked_values) for x in (F.lit(v), F.lit(float(i)))])
+    return F.try_element_at(table, value.cast("string"))
 
 
 def apply_dictionary(
     df: DataFrame,
-    dictionary: DataFrame,
+    dictionary: Dictionary,
     cols: Sequence[str],
     suffix: str = "_idx",
-    sizes: dict[str, int] | None = None,
     broadcast_entries: int = BROADCAST_ENTRIES,
+    lookup_entries: int = LOOKUP_ENTRIES,
 ) -> DataFrame:
     """Append ``<col><suffix>``: the dictionary index of each value as a double.
 
     NULL or a value missing from the dictionary gives NULL.  Rows keep their
-    multiplicity (left joins on unique dictionary keys).
+    multiplicity.
     """
-    sizes = sizes if sizes is not None else dictionary_sizes(dictionary)
     out = df
     for c in cols:
+        target = f"{c}{suffix}"
+        if dictionary.values is not None and dictionary.size(c) <= lookup_entries:
+            out = out.withColumn(target, lookup_index(F.col(c), dictionary.values[c]))
+            continue
         key = f"_dict_value_{c}"
-        part = dictionary.where(F.col("col_name") == F.lit(c)).select(
-            F.col("value").alias(key), F.col("idx").cast("double").alias(f"{c}{suffix}")
+        part = dictionary.table.where(F.col("col_name") == F.lit(c)).select(
+            F.col("value").alias(key), F.col("idx").cast("double").alias(target)
         )
-        if sizes.get(c, 0) <= broadcast_entries:
+        if dictionary.size(c) <= broadcast_entries:
             part = F.broadcast(part)
         out = out.join(part, out[c].cast("string") == part[key], "left").drop(key)
     return out
 
 
-def index_columns(df: DataFrame, cols: Sequence[str], suffix: str = "_idx") -> tuple[DataFrame, DataFrame]:
-    """Fit dictionaries on ``df`` and index its columns; returns (rows, dictionary)."""
-    dictionary = category_dictionary(df, cols)
-    return apply_dictionary(df, dictionary, cols, suffix), dictionary
+def decode_index(df: DataFrame, index_col: str, dictionary: Dictionary, col: str, out: str) -> DataFrame:
+    """Append ``out``: the value whose rank equals ``index_col``.
+
+    NULL, or an index that is not a whole number with an entry, gives NULL.
+    """
+    idx = F.col(index_col)
+    if dictionary.values is not None and dictionary.size(col) <= LOOKUP_ENTRIES:
+        values = dictionary.values[col]
+        if not values:
+            return df.withColumn(out, F.lit(None).cast("string"))
+        whole = (idx == F.floor(idx)) & (idx >= 0) & (idx < len(values))
+        table = F.array(*[F.lit(v) for v in values])
+        return df.withColumn(out, F.when(whole, F.element_at(table, (idx.cast("int") + 1))))
+    key = f"_dict_idx_{col}"
+    part = dictionary.table.where(F.col("col_name") == F.lit(col)).select(
+        F.col("idx").cast("double").alias(key), F.col("value").alias(out)
+    )
+    if dictionary.size(col) <= BROADCAST_ENTRIES:
+        part = F.broadcast(part)
+    return df.join(part, idx == part[key], "left").drop(key)
+
+
+def ranked_values(dictionary: Dictionary, col: str, limit: int | None = None) -> list[str]:
+    """Values of one column in rank order (the first ``limit`` ones), on the driver."""
+    if dictionary.values is not None:
+        vals = dictionary.values[col]
+        return vals if limit is None else vals[:limit]
+    rows = dictionary.table.where(F.col("col_name") == col)
+    if limit is not None:
+        rows = rows.where(F.col("idx") < limit)
+    return [r["value"] for r in rows.orderBy("idx").select("value").collect()]

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from telemark.functions.labels import contains_label
 from telemark.functions.split import hash_bucket, split_side
 from telemark.operators import metrics, scoring
-from telemark.operators.dictionary import apply_dictionary, category_dictionary
+from telemark.operators.dictionary import apply_dictionary, fit_dictionary
 from telemark.sources import tables
 
 LOGISTIC_MODEL = "lr-2026-03"
@@ -97,7 +97,7 @@ def mlp_index_score_given(spark: SparkSession, tables_dir: str, model_id: str =
     rows = scoring.network_rows_of(tables.mlp_weights(spark, tables_dir), model_id)
     names, _ = scoring.network_outputs(rows)
     kept = tables.calls(spark, tables_dir).select("record_id", *dict.fromkeys(names)).dropna(subset=names)
-    dictionary = category_dictionary(kept, list(dict.fromkeys(names)))
+    dictionary = fit_dictionary(kept, list(dict.fromkeys(names)))
     indexed = apply_dictionary(kept, dictionary, list(dict.fromkeys(names)))
     scored, probs = network_scores(indexed, rows, [F.col(f"{n}_idx") for n in names])
     return scored.select(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from telemark.functions.labels import contains_label
 from telemark.functions.split import hash_bucket, split_side
 from telemark.operators import metrics, models
-from telemark.operators.dictionary import apply_dictionary, category_dictionary, dictionary_sizes
+from telemark.operators.dictionary import Dictionary, apply_dictionary, fit_dictionary, ranked_values
 from telemark.operators.encoding import assemble, one_hot_array, one_hot_widths
 from telemark.plans.recipes import LINEAR, Recipe
 from telemark.session import cut_lineage, new_work_dir
@@ -30,7 +30,7 @@ BINARY = (0.0, 1.0)
 @dataclass
 class PreparedExamples:
     rows: DataFrame            # key, label, features array<double>, side
-    dictionary: DataFrame      # col_name, value, n, idx
+    dictionary: Dictionary
     slot_names: list[str]      # one name per feature slot
 
 
@@ -51,28 +51,23 @@ def prepare_linear(calls: DataFrame, recipe: Recipe = LINEAR, train_only_diction
         side.alias("side"),
     )
     fit_rows = kept.where(F.col("side") == "train") if train_only_dictionaries else kept
-    dictionary = category_dictionary(fit_rows, recipe.one_hot)
-    sizes = dictionary_sizes(dictionary)
-    widths = one_hot_widths(sizes, recipe.one_hot, drop_last=not train_only_dictionaries)
-    indexed = apply_dictionary(kept, dictionary, recipe.one_hot, sizes=sizes)
+    dictionary = fit_dictionary(fit_rows, recipe.one_hot)
+    widths = one_hot_widths(dictionary.sizes, recipe.one_hot, drop_last=not train_only_dictionaries)
+    indexed = apply_dictionary(kept, dictionary, recipe.one_hot)
     blocks = [one_hot_array(F.col(f"{c}_idx"), widths[c], null_as_zeros=train_only_dictionaries) for c in recipe.one_hot]
     rows = indexed.select(recipe.key, "label", assemble(recipe.raw, blocks).alias("features"), "side")
     return PreparedExamples(rows, dictionary, slot_names(dictionary, recipe, widths))
 
 
-def slot_names(dictionary: DataFrame, recipe: Recipe, widths: dict[str, int]) -> list[str]:
+def slot_names(dictionary: Dictionary, recipe: Recipe, widths: dict[str, int]) -> list[str]:
     """Names of the feature slots: raw column names, then ``col=value``.
 
     Only the values that own a slot are fetched, so this is exactly as
     large as the fitted model.
     """
-    cond = F.lit(False)
-    for c in recipe.one_hot:
-        cond = cond | ((F.col("col_name") == c) & (F.col("idx") < widths[c]))
-    owned = {(r["col_name"], int(r["idx"])): r["value"] for r in dictionary.where(cond).select("col_name", "idx", "value").collect()}
     names = list(recipe.raw)
     for c in recipe.one_hot:
-        names += [f"{c}={owned[(c, i)]}" for i in range(widths[c])]
+        names += [f"{c}={v}" for v in ranked_values(dictionary, c, widths[c])]
     return names
 
 
@@ -165,7 +160,7 @@ def write_feature_table(prep: PreparedExamples, out_dir: str) -> tuple[str, str]
     """
     examples_path, dictionary_path = f"{out_dir}/examples", f"{out_dir}/dictionary"
     prep.rows.write.mode("overwrite").parquet(examples_path)
-    prep.dictionary.write.mode("overwrite").parquet(dictionary_path)
+    prep.dictionary.table.write.mode("overwrite").parquet(dictionary_path)
     return examples_path, dictionary_path
 
 
@@ -186,12 +181,11 @@ def logistic_fit_group_rates(spark: SparkSession, tables_dir: str, column: str =
     rows = tables.calls(spark, tables_dir).where(F.col(column).isNotNull()).select(
         column, contains_label(F.col("y")).alias("label")
     )
-    dictionary = category_dictionary(rows, [column])
-    sizes = dictionary_sizes(dictionary)
-    width = one_hot_widths(sizes, [column], drop_last=True)[column]
+    dictionary = fit_dictionary(rows, [column])
+    width = one_hot_widths(dictionary.sizes, [column], drop_last=True)[column]
 
     def encode(df: DataFrame) -> DataFrame:
-        indexed = apply_dictionary(df, dictionary, [column], sizes=sizes)
+        indexed = apply_dictionary(df, dictionary, [column])
         return indexed.withColumn("features", one_hot_array(F.col(f"{column}_idx"), width))
 
     train = models.spread_for_fit(models.with_vector(encode(rows))).persist(StorageLevel.MEMORY_AND_DISK)

@@ -60,3 +60,21 @@ def random_train_test_split(spark: SparkSession, tables_dir: str, seed: int = 12
     """
     side = F.when(F.rand(seed) < F.lit(train_share), F.lit("train")).otherwise(F.lit("test"))
     return tables.calls(spark, tables_dir).select("record_id", side.alias("side"))
+
+
+# DuckDB statements of the expected results, over views named after the tables.
+
+_FIELDS_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in CALL_FIELDS)
+
+SELECT_COLUMNS_ANY_CASE_SQL = "SELECT record_id, y, duration, job, poutcome FROM bank_contacts"
+DROP_INCOMPLETE_ROWS_SQL = f"SELECT * FROM bank_contacts WHERE {_FIELDS_PRESENT}"
+LABEL_FROM_SUBSTRING_SQL = (
+    "SELECT record_id, y, CAST(CASE WHEN contains(y, 'yes') THEN 1 ELSE 0 END AS DOUBLE) AS label FROM bank_contacts"
+)
+LABEL_ONE_TWO_SQL = "SELECT record_id, y, CASE WHEN y = 'yes' THEN 1 ELSE 2 END AS label FROM bank_contacts"
+PREVIEW_FIRST_ROWS_SQL = "SELECT * FROM bank_contacts ORDER BY record_id LIMIT 20"
+KEYED_TRAIN_TEST_SPLIT_SQL = (
+    "WITH b AS (SELECT record_id, CAST(CAST(('0x' || substr(md5('12345:' || CAST(record_id AS VARCHAR)), 1, 8)) "
+    "AS BIGINT) % 10000 AS INTEGER) AS bucket FROM bank_contacts) "
+    "SELECT record_id, bucket, CASE WHEN bucket < 7000 THEN 'train' ELSE 'test' END AS side FROM b"
+)

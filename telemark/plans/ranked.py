@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemark.functions.split import hash_bucket, split_side
-from telemark.operators.dictionary import apply_dictionary, category_dictionary, dictionary_sizes
+from telemark.operators.dictionary import Dictionary, apply_dictionary, fit_dictionary, ranked_values
 from telemark.plans.recipes import Recipe
 
 
 @dataclass
 class RankedExamples:
     rows: DataFrame            # key, y, label, one column per predictor input, side
-    dictionary: DataFrame
+    dictionary: Dictionary
     label_values: list[str]    # answer string of each class index
     n_classes: int
 
@@ -33,14 +33,10 @@ def prepare_ranked(calls: DataFrame, recipe: Recipe) -> RankedExamples:
         recipe.key, recipe.label_source, *dict.fromkeys((*recipe.raw, *ranked)), side.alias("side")
     )
     cols = ranked + ([recipe.label_source] if recipe.label_source not in ranked else [])
-    dictionary = category_dictionary(kept, cols)
-    sizes = dictionary_sizes(dictionary)
-    indexed = apply_dictionary(kept, dictionary, cols, sizes=sizes)
+    dictionary = fit_dictionary(kept, cols)
+    indexed = apply_dictionary(kept, dictionary, cols)
     rows = indexed.withColumn("label", F.col(f"{recipe.label_source}_idx"))
-    n_classes = sizes.get(recipe.label_source, 0)
+    n_classes = dictionary.size(recipe.label_source)
     # One entry per class: as small as the model's output layer.
-    label_rows = (
-        dictionary.where(F.col("col_name") == recipe.label_source).select("idx", "value").collect()
-    )
-    label_values = [v for _, v in sorted((int(r["idx"]), r["value"]) for r in label_rows)]
+    label_values = ranked_values(dictionary, recipe.label_source)
     return RankedExamples(rows, dictionary, label_values, n_classes)

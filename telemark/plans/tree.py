@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from telemark.functions.labels import contains_label
 from telemark.operators import metrics, models
-from telemark.operators.dictionary import apply_dictionary, category_dictionary, dictionary_sizes
+from telemark.operators.dictionary import apply_dictionary, fit_dictionary, ranked_values
 from telemark.operators.encoding import assemble, l1_normalize
 from telemark.plans.ranked import prepare_ranked
 from telemark.plans.recipes import TREE
@@ -114,12 +114,12 @@ def tree_fit(spark: SparkSession, tables_dir: str, max_bins: int = 32) -> DataFr
     rows = tables.calls(spark, tables_dir).dropna(subset=needed).select(
         *needed, contains_label(F.col("y")).alias("label")
     )
-    dictionary = category_dictionary(rows, FIELD_TREE_CATEGORICAL)
-    sizes = dictionary_sizes(dictionary)
+    dictionary = fit_dictionary(rows, FIELD_TREE_CATEGORICAL)
+    sizes = dictionary.sizes
     too_wide = {c: sizes[c] for c in FIELD_TREE_CATEGORICAL if sizes.get(c, 0) > max_bins}
     if too_wide:
         raise ValueError(f"categorical fields with more than {max_bins} values: {too_wide}")
-    indexed = apply_dictionary(rows, dictionary, FIELD_TREE_CATEGORICAL, sizes=sizes)
+    indexed = apply_dictionary(rows, dictionary, FIELD_TREE_CATEGORICAL)
     features = assemble([*FIELD_TREE_CONTINUOUS, *[f"{c}_idx" for c in FIELD_TREE_CATEGORICAL]])
     examples = models.with_vector(indexed.select("label", features.alias("features")))
     n_cont = len(FIELD_TREE_CONTINUOUS)
@@ -131,10 +131,7 @@ def tree_fit(spark: SparkSession, tables_dir: str, max_bins: int = 32) -> DataFr
     finally:
         examples.unpersist()
     # Category values per index: at most max_bins per categorical field.
-    values = {
-        (r["col_name"], int(r["idx"])): r["value"]
-        for r in dictionary.select("col_name", "idx", "value").collect()
-    }
+    values = {(c, i): v for c in FIELD_TREE_CATEGORICAL for i, v in enumerate(ranked_values(dictionary, c))}
     out = []
     for n in models.tree_nodes(model):
         feature = needed[n.feature] if n.feature is not None else None

@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Blocks up to this width are written out slot by slot.
+EXPANDED_WIDTH = 512
+
+
 def one_hot_array(index: Column, width: int, null_as_zeros: bool = False) -> Column:
     """``width`` doubles with 1.0 at position ``index`` and 0.0 elsewhere.
 
@@ -20,8 +24,14 @@ def one_hot_array(index: Column, width: int, null_as_zeros: bool = False) -> Col
     slot.  A NULL index gives NULL, or all zeros with ``null_as_zeros``
     (an unseen category under a dictionary fitted elsewhere).
     """
-    zeros = F.array_repeat(F.lit(0.0), F.lit(width))
-    block = F.transform(zeros, lambda x, i: F.when(i.cast("double") == index, F.lit(1.0)).otherwise(x))
+    if width <= EXPANDED_WIDTH:
+        # Written out slot by slot: plain expressions that codegen compiles.
+        zeros = F.array(*[F.lit(0.0) for _ in range(width)]).cast("array<double>")
+        block = F.array(*[F.when(index == float(i), F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(width)])
+        block = block.cast("array<double>")
+    else:
+        zeros = F.array_repeat(F.lit(0.0), F.lit(width))
+        block = F.transform(zeros, lambda x, i: F.when(i.cast("double") == index, F.lit(1.0)).otherwise(x))
     if null_as_zeros:
         return F.when(index.isNull(), zeros).otherwise(block)
     return F.when(index.isNull(), F.lit(None)).otherwise(block)
@@ -45,6 +55,19 @@ def assemble(numeric: Sequence[str | Column], blocks: Sequence[Column] = ()) ->
     return F.concat(head, *blocks) if blocks else head
 
 
+def l1_normalize_columns(parts: Sequence[str | Column]) -> Column:
+    """L1-normalised array of the given scalar columns (a fixed-width vector).
+
+    Written with plain arithmetic instead of higher-order functions, so it
+    compiles into the surrounding whole-stage code.
+    """
+    values = [(F.col(p) if isinstance(p, str) else p).cast("double") for p in parts]
+    norm = F.abs(values[0])
+    for v in values[1:]:
+        norm = norm + F.abs(v)
+    return F.when(norm == 0.0, F.array(*values)).otherwise(F.array(*[v / norm for v in values]))
+
+
 def l1_normalize(vector: Column) -> Column:
     """Divide a vector by the sum of its absolute values; zeros stay zeros."""
     norm = F.aggregate(vector, F.lit(0.0), lambda acc, x: acc + F.abs(x))

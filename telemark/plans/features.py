@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemark.operators.dictionary import apply_dictionary, category_dictionary, decode_index, fit_dictionary
-from telemark.operators.encoding import assemble, column_moments, l1_normalize, one_hot_array, one_hot_widths, standardized
+from telemark.operators.encoding import assemble, column_moments, l1_normalize_columns, one_hot_array, one_hot_widths, standardized
 from telemark.sources import tables
 from telemark.sources.tables import NUMERIC_FIELDS, TEXT_PREDICTORS
 
@@ -69,7 +69,7 @@ def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def l1_normalize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric vector per row divided by the sum of its absolute values."""
     calls = tables.calls(spark, tables_dir).dropna(subset=NORMALIZED_VECTOR)
-    return calls.select("record_id", l1_normalize(assemble(NORMALIZED_VECTOR)).alias("features"))
+    return calls.select("record_id", l1_normalize_columns(NORMALIZED_VECTOR).alias("features"))
 
 
 def standardize_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:

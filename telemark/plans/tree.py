@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from telemark.functions.labels import contains_label
 from telemark.operators import metrics, models
 from telemark.operators.dictionary import apply_dictionary, fit_dictionary, ranked_values
-from telemark.operators.encoding import assemble, l1_normalize
+from telemark.operators.encoding import l1_normalize_columns
 from telemark.plans.ranked import prepare_ranked
 from telemark.plans.recipes import TREE
 from telemark.session import cut_lineage
@@ -33,7 +33,7 @@ def _campaign_tree(spark: SparkSession, tables_dir: str):
     fitted tree).  The caller unpersists the examples.
     """
     prep = prepare_ranked(tables.calls(spark, tables_dir), TREE)
-    vector = l1_normalize(assemble([*TREE.raw, *[f"{c}_idx" for c in TREE.ranked]]))
+    vector = l1_normalize_columns([*TREE.raw, *[f"{c}_idx" for c in TREE.ranked]])
     rows = prep.rows.select(TREE.key, "y", "label", vector.alias("features"), "side")
     examples = models.with_vector(rows, out="raw_vec")
     examples = examples.persist(StorageLevel.MEMORY_AND_DISK)

@@ -134,3 +134,74 @@ def given_models_test_accuracy(spark: SparkSession, tables_dir: str, seed: int =
     )
     long = scored.select("actual", F.explode(preds).alias("_m")).select("actual", "_m.model_id", "_m.prediction")
     return metrics.accuracy(long.where(F.col("prediction").isNotNull()), "actual", "prediction", ["model_id"])
+
+
+# DuckDB statements of the expected results, over views named after the tables.
+
+_NUMERIC = ["age", "balance", "day", "duration", "campaign", "pdays", "previous"]
+_TEXT = ["job", "marital", "education", "in_default", "housing", "loan", "contact", "month", "poutcome", "y"]
+_NUM_OF = "CASE {name} " + " ".join(f"WHEN '{c}' THEN CAST(t.{c} AS DOUBLE)" for c in _NUMERIC) + " END"
+_TEXT_OF = "CASE {name} " + " ".join(f"WHEN '{c}' THEN t.{c}" for c in _TEXT) + " END"
+
+
+def _linear_margin_sql(model_id: str) -> str:
+    return f"""
+  t AS (SELECT row_number() OVER () AS rid, * FROM bank_contacts),
+  c AS (SELECT term, weight FROM model_coefficients WHERE model_id = '{model_id}'),
+  ic AS (SELECT coalesce(sum(weight) FILTER (WHERE term = 'intercept'), 0) AS b FROM c),
+  num AS (SELECT term, weight FROM c WHERE term <> 'intercept' AND NOT contains(term, '=')),
+  cat AS (SELECT split_part(term, '=', 1) AS col, substr(term, strpos(term, '=') + 1) AS val, weight
+          FROM c WHERE contains(term, '=')),
+  nx AS (SELECT t.rid, num.weight * {_NUM_OF.format(name='num.term')} AS x FROM t CROSS JOIN num),
+  ns AS (SELECT rid, sum(x) AS s, count(*) - count(x) AS nulls FROM nx GROUP BY rid),
+  cx AS (SELECT t.rid, sum(cat.weight) AS s FROM t JOIN cat ON {_TEXT_OF.format(name='cat.col')} = cat.val GROUP BY t.rid),
+  m AS (SELECT t.rid, t.record_id,
+               CASE WHEN coalesce(ns.nulls, 0) > 0 THEN NULL
+                    ELSE ic.b + coalesce(ns.s, 0) + coalesce(cx.s, 0) END AS margin
+        FROM t CROSS JOIN ic LEFT JOIN ns USING (rid) LEFT JOIN cx USING (rid))"""
+
+
+LOGISTIC_SCORE_GIVEN_SQL = f"""
+WITH {_linear_margin_sql(LOGISTIC_MODEL)}
+SELECT record_id, margin, 1 / (1 + exp(-margin)) AS probability,
+       CASE WHEN margin IS NULL THEN NULL WHEN 1 / (1 + exp(-margin)) > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
+FROM m
+"""
+
+SVM_SCORE_GIVEN_SQL = f"""
+WITH {_linear_margin_sql(SVM_MODEL)}
+SELECT record_id, margin, CASE WHEN margin IS NULL THEN NULL WHEN margin > 0 THEN 1.0 ELSE 0.0 END AS prediction
+FROM m
+"""
+
+TREE_SCORE_GIVEN_SQL = f"""
+WITH RECURSIVE
+  t AS (SELECT row_number() OVER () AS rid, * FROM bank_contacts),
+  n AS (SELECT * FROM tree_nodes WHERE model_id = '{TREE_MODEL}'),
+  walk(rid, node_id, blocked) AS (
+    SELECT t.rid, n.node_id, false FROM t CROSS JOIN n WHERE n.parent_id IS NULL
+    UNION ALL
+    SELECT w.rid, ch.node_id,
+           (CASE WHEN p.threshold IS NOT NULL THEN {_NUM_OF.format(name='p.feature')} IS NULL
+                 ELSE {_TEXT_OF.format(name='p.feature')} IS NULL END) AS blocked
+    FROM walk w JOIN t ON t.rid = w.rid JOIN n p ON p.node_id = w.node_id
+    JOIN n ch ON ch.parent_id = p.node_id AND ch.side = CASE
+        WHEN p.threshold IS NOT NULL AND {_NUM_OF.format(name='p.feature')} <= p.threshold THEN 'left'
+        WHEN p.threshold IS NULL AND list_contains(p.categories, {_TEXT_OF.format(name='p.feature')}) THEN 'left'
+        ELSE 'right' END
+    WHERE NOT w.blocked AND p.prediction IS NULL),
+  ends AS (SELECT w.rid, bool_or(w.blocked) AS blocked,
+                  max(CASE WHEN n.prediction IS NOT NULL AND NOT w.blocked THEN w.node_id END) AS leaf_id
+           FROM walk w JOIN n USING (node_id) GROUP BY w.rid)
+SELECT t.record_id, CASE WHEN e.blocked THEN NULL ELSE e.leaf_id END AS leaf_id,
+       CASE WHEN e.blocked THEN NULL ELSE n.prediction END AS prediction
+FROM t JOIN ends e USING (rid) LEFT JOIN n ON n.node_id = e.leaf_id
+"""
+
+TREE_LEAF_RULES_COUNTS_SQL = f"""
+WITH s AS ({TREE_SCORE_GIVEN_SQL}),
+  leaves AS (SELECT node_id AS leaf_id, prediction FROM tree_nodes
+             WHERE model_id = '{TREE_MODEL}' AND prediction IS NOT NULL)
+SELECT l.leaf_id, l.prediction, CAST(count(s.leaf_id) AS BIGINT) AS n
+FROM leaves l LEFT JOIN s ON s.leaf_id = l.leaf_id GROUP BY l.leaf_id, l.prediction
+"""

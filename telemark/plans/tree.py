@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from telemark.functions.labels import contains_label
 from telemark.operators import metrics, models
 from telemark.operators.dictionary import apply_dictionary, fit_dictionary, ranked_values
-from telemark.operators.encoding import l1_normalize_columns
+from telemark.operators.encoding import assemble, l1_normalize_columns
 from telemark.plans.ranked import prepare_ranked
 from telemark.plans.recipes import TREE
 from telemark.session import cut_lineage

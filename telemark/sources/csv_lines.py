@@ -25,9 +25,10 @@ EXPORT_HEADER = [
     "day", "month", "duration", "campaign", "pdays", "previous", "poutcome", "y",
 ]
 
-# One field: a double-quoted run (which may hold ';') or a run without ';',
-# at the start of the line or after a ';'.
-_FIELD = r'(?:^|;)("[^"]*"|[^;]*)'
+# One field after its ';' (the line gets a leading ';' first, so every match
+# consumes a separator and none is empty): a double-quoted run that ends
+# the field (it may hold ';'), or else a run without ';'.
+_FIELD = r';("[^"]*"(?=;|$)|[^;]*)'
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
@@ -44,7 +45,7 @@ def _unquote(field: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """``array<string>`` of unquoted fields; empty fields are NULL."""
-    raw = F.regexp_extract_all(text, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), text), F.lit(_FIELD), 1)
     return F.transform(raw, lambda f: F.nullif(_unquote(f), F.lit("")))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import brute
+from oracle import normalise, spark_rows
 from telemark.plans import ingest
 from telemark.sources import csv_lines, tables
 from telemark.streaming import jobs
@@ -125,5 +126,4 @@ def test_streaming_ingest_survives_restart(spark, tables_dir):
         jobs.run_available(q)
     got = spark.read.parquet(os.path.join(out, "valid"))
     batch = ingest.contact_csv_ingest(spark, tables_dir)
-    assert got.count() == batch.count()
-    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+    assert normalise(spark_rows(got)) == normalise(spark_rows(batch))

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# White space removed from both ends before testing for blank or 'unknown'.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def _rows(wide: DataFrame, structs: list[Column]) -> DataFrame:

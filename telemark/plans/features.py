@@ -89,9 +89,10 @@ def index_vector_slots(spark: SparkSession, tables_dir: str, max_categories: int
     bounded whatever the row count.
     """
     cols = SLOT_VECTOR_RANKED + SLOT_VECTOR_RAW
-    calls = tables.calls(spark, tables_dir).select("record_id", *cols).dropna(subset=cols)
+    calls = tables.calls(spark, tables_dir).select("record_id", *cols)
+    # Ranks come from all rows; rows with a missing slot are left out afterwards.
     dictionary = fit_dictionary(calls, SLOT_VECTOR_RANKED)
-    indexed = apply_dictionary(calls, dictionary, SLOT_VECTOR_RANKED)
+    indexed = apply_dictionary(calls.dropna(subset=cols), dictionary, SLOT_VECTOR_RANKED)
     vectors = indexed.select(
         "record_id", array_to_vector(assemble([f"{c}_idx" for c in SLOT_VECTOR_RANKED] + SLOT_VECTOR_RAW)).alias("raw")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemark.functions.dates import utc_date
-from telemark.session import new_work_dir, path_exists
+from telemark.session import new_work_dir, partition_values
 from telemark.sources import csv_lines, tables
 from telemark.sources.tables import CALL_COLUMNS
 
@@ -55,31 +55,35 @@ def load_batch_key(loaded_ts) -> F.Column:
 
 
 def merge_batches(spark: SparkSession, calls: DataFrame, target_dir: str) -> list[str]:
-    """Merge delivered calls, batch by batch in landing order, into a keyed table.
+    """Merge delivered calls, batched by landing month, into a table keyed by record_id.
 
     The target holds one Parquet partition per batch with the records that
-    batch added.  Merging a batch drops re-deliveries within it and anti-joins
-    its record ids against the earlier batches (only their key column is
-    read), then overwrites the batch's own partition: merging a batch again
-    changes nothing.  A batch whose partition is committed is skipped, so a
-    restart resumes at the first unmerged batch.  Returns the batch keys.
+    batch added.  One job merges every batch not yet in the target: rows of
+    those batches lose the record ids already present (only the key column
+    of the target is read), each remaining record is kept once, from its
+    earliest batch, and the batches are written with dynamic partition
+    overwrite.  Committed batches are never rewritten, so a rerun changes
+    nothing and a restart after a stop resumes at the first unmerged batch;
+    all copies of a record are exact, so the order of merging does not
+    change the table.  Returns the batch keys seen.
     """
-    keyed = calls.withColumn("_batch", load_batch_key(F.col("loaded_ts")))
-    batches = sorted(r["_batch"] for r in keyed.select("_batch").distinct().collect())
-    done: list[str] = []
-    for b in batches:
-        part = f"{target_dir}/batch={b}"
-        if not path_exists(spark, f"{part}/_SUCCESS"):
-            rows = keyed.where(F.col("_batch") == b).drop("_batch").dropDuplicates(["record_id"])
-            if done:
-                earlier = spark.read.parquet(*[f"{target_dir}/batch={d}" for d in done]).select("record_id")
-                rows = rows.join(earlier, "record_id", "left_anti")
-            rows.write.mode("overwrite").parquet(part)
-        done.append(b)
-    return batches
+    keyed = calls.withColumn("batch", load_batch_key(F.col("loaded_ts")))
+    committed = partition_values(spark, target_dir, "batch")
+    pending = keyed.where(~F.col("batch").isin(committed)) if committed else keyed
+    if committed:
+        present = read_merged(spark, target_dir).select("record_id")
+        pending = pending.join(present, "record_id", "left_anti")
+    values = [c for c in CALL_COLUMNS if c != "record_id"]
+    first = pending.groupBy("record_id").agg(
+        F.min_by(F.struct(*values, "batch"), F.struct("batch", "loaded_ts")).alias("_r")
+    ).select("record_id", "_r.*")
+    (first.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(target_dir))
+    return partition_values(spark, target_dir, "batch")
 
 
 def read_merged(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The merged call table (its batch partitions, without the batch column)."""
     return spark.read.option("basePath", target_dir).parquet(f"{target_dir}/batch=*").select(*CALL_COLUMNS)
 
 

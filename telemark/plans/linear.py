@@ -220,3 +220,33 @@ def linear_test_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic and SVM test summaries from one shared preparation."""
     cm = _fit_and_score(prepare_linear(tables.calls(spark, tables_dir)), ["logistic", "svm"])
     return summary_from_confusion(cm)
+
+
+# DuckDB statements of the expected results, over views named after the tables.
+
+def _linear_features_sql(train_only: bool) -> str:
+    raw, blocks = list(LINEAR.raw), list(LINEAR.one_hot)
+    kept = " AND ".join(f"{c} IS NOT NULL" for c in LINEAR.required)
+    bucket = "CAST(('0x' || substr(md5('12345:' || CAST(record_id AS VARCHAR)), 1, 8)) AS BIGINT) % 10000"
+    source = "k WHERE bucket < 7000" if train_only else "k"
+    union = " UNION ALL ".join(f"SELECT '{c}' AS col_name, {c} AS value FROM {source}" for c in blocks)
+    width = "k" if train_only else "k - 1"
+    pieces = []
+    for c in blocks:
+        block = (f"list_transform(range((SELECT {width} FROM sizes WHERE col_name = '{c}')), "
+                 f"lambda i: CASE WHEN i = d_{c}.idx THEN 1.0 ELSE 0.0 END)")
+        pieces.append(block)
+    joins = " ".join(f"LEFT JOIN d AS d_{c} ON d_{c}.col_name = '{c}' AND d_{c}.value = k.{c}" for c in blocks)
+    features = "CAST(list_concat([" + ", ".join(f"CAST({c} AS DOUBLE)" for c in raw) + "], " + ", ".join(pieces) + ") AS DOUBLE[])"
+    where = "WHERE k.bucket >= 7000" if train_only else ""
+    return (
+        f"WITH k AS (SELECT *, {bucket} AS bucket FROM bank_contacts WHERE {kept}), "
+        f"d AS (SELECT col_name, value, row_number() OVER (PARTITION BY col_name ORDER BY count(*) DESC, value) - 1 AS idx "
+        f"FROM ({union}) u GROUP BY col_name, value), "
+        "sizes AS (SELECT col_name, count(*) AS k FROM d GROUP BY col_name) "
+        f"SELECT k.record_id, {features} AS features FROM k {joins} {where}"
+    )
+
+
+ASSEMBLE_FEATURE_VECTOR_SQL = _linear_features_sql(train_only=False)
+FIT_APPLY_FEATURE_CHAIN_SQL = _linear_features_sql(train_only=True)

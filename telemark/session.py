@@ -55,3 +55,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` that have a ``column=value`` folder under ``path``."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    prefix = f"{column}="
+    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))

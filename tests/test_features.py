@@ -25,3 +25,10 @@ def test_preparation(spark, tables_dir):
     assert_same(pr.label_one_two(spark, tables_dir), pr.LABEL_ONE_TWO_SQL, tables_dir)
     assert_same(pr.preview_first_rows(spark, tables_dir), pr.PREVIEW_FIRST_ROWS_SQL, tables_dir)
     assert_same(pr.keyed_train_test_split(spark, tables_dir), pr.KEYED_TRAIN_TEST_SPLIT_SQL, tables_dir)
+
+
+def test_linear_feature_arrays(spark, tables_dir):
+    from telemark.plans import linear
+
+    assert_same(linear.assemble_feature_vector(spark, tables_dir), linear.ASSEMBLE_FEATURE_VECTOR_SQL, tables_dir)
+    assert_same(linear.fit_apply_feature_chain(spark, tables_dir), linear.FIT_APPLY_FEATURE_CHAIN_SQL, tables_dir)

@@ -184,3 +184,14 @@ def with_nominal_metadata(df: DataFrame, col: str, names: Sequence[str], nominal
         attrs["nominal"] = nominal_attrs
     meta = {"ml_attr": {"attrs": attrs, "num_attrs": len(names)}}
     return df.withColumn(col, F.col(col).alias(col, metadata=meta))
+
+
+def pipeline_fit_apply(stages: Sequence, train: DataFrame, test: DataFrame) -> DataFrame:
+    """Fit the estimator stages in order on ``train`` and apply the chain to ``test``.
+
+    Stages that are already fitted pass through unchanged, so a chain can
+    mix fitted dictionaries with estimators still to fit.
+    """
+    from pyspark.ml import Pipeline
+
+    return Pipeline(stages=list(stages)).fit(train).transform(test)

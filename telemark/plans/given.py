@@ -164,13 +164,13 @@ def _linear_margin_sql(model_id: str) -> str:
 LOGISTIC_SCORE_GIVEN_SQL = f"""
 WITH {_linear_margin_sql(LOGISTIC_MODEL)}
 SELECT record_id, margin, 1 / (1 + exp(-margin)) AS probability,
-       CASE WHEN margin IS NULL THEN NULL WHEN 1 / (1 + exp(-margin)) > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
+       CAST(CASE WHEN margin IS NULL THEN NULL WHEN 1 / (1 + exp(-margin)) > 0.5 THEN 1 ELSE 0 END AS DOUBLE) AS prediction
 FROM m
 """
 
 SVM_SCORE_GIVEN_SQL = f"""
 WITH {_linear_margin_sql(SVM_MODEL)}
-SELECT record_id, margin, CASE WHEN margin IS NULL THEN NULL WHEN margin > 0 THEN 1.0 ELSE 0.0 END AS prediction
+SELECT record_id, margin, CAST(CASE WHEN margin IS NULL THEN NULL WHEN margin > 0 THEN 1 ELSE 0 END AS DOUBLE) AS prediction
 FROM m
 """
 

@@ -92,3 +92,8 @@ def contact_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = new_work_dir(spark, "contact_table")
     merge_batches(spark, tables.calls(spark, tables_dir), target)
     return read_merged(spark, target)
+
+
+# DuckDB statement of the merged table, over a view named after the table.
+
+CONTACT_TABLE_UPSERT_SQL = "SELECT DISTINCT * FROM bank_contacts"

@@ -9,7 +9,8 @@ from telemark.functions.dates import utc_date
 from telemark.functions.labels import contains_label
 from telemark.operators.dictionary import long_values, rank_counts
 from telemark.operators.scoring import linear_margin, linear_terms_of
-from telemark.plans.given import LOGISTIC_MODEL, logistic_scores
+from telemark.plans.evaluation import LOGGED_ACCURACY_BY_MODEL_SQL
+from telemark.plans.given import LOGISTIC_MODEL, LOGISTIC_SCORE_GIVEN_SQL, logistic_scores
 from telemark.plans.outcomes import known_outcomes
 from telemark.session import new_work_dir
 from telemark.sources import csv_lines, tables
@@ -145,3 +146,30 @@ def streaming_daily_outcomes(spark: SparkSession, tables_dir: str, out_dir: str
     schema = tables.calls(spark, tables_dir).schema
     run_available(daily_outcomes_stream(landing_stream(spark, _glob(tables_dir, "bank_contacts"), schema), out_dir))
     return daily_outcomes_result(spark, out_dir)
+
+
+# DuckDB statements of the final results, over views named after the tables.
+
+_DISTINCT_CALLS = "(SELECT DISTINCT * FROM bank_contacts) AS calls"
+
+STREAMING_LOGISTIC_SCORING_SQL = (
+    "SELECT record_id, min(margin) AS margin, min(probability) AS probability, min(prediction) AS prediction "
+    f"FROM ({LOGISTIC_SCORE_GIVEN_SQL}) GROUP BY record_id"
+)
+
+STREAMING_CATEGORY_COUNTS_SQL = (
+    "SELECT col_name, value, CAST(count(*) AS BIGINT) AS n, "
+    "CAST(row_number() OVER (PARTITION BY col_name ORDER BY count(*) DESC, value) - 1 AS INTEGER) AS idx FROM ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS col_name, {c} AS value FROM {_DISTINCT_CALLS}" for c in DICTIONARY_COLUMNS)
+    + ") u WHERE value IS NOT NULL GROUP BY col_name, value"
+)
+
+STREAMING_MODEL_ACCURACY_SQL = (
+    f"SELECT model_id, n, n_correct, accuracy FROM ({LOGGED_ACCURACY_BY_MODEL_SQL})"
+)
+
+STREAMING_DAILY_OUTCOMES_SQL = f"""
+SELECT CAST(call_ts AT TIME ZONE 'UTC' AS DATE) AS call_date, CAST(count(*) AS BIGINT) AS n_calls,
+       CAST(count(y) AS BIGINT) AS n_known, CAST(count(*) FILTER (WHERE contains(y, 'yes')) AS BIGINT) AS n_yes
+FROM {_DISTINCT_CALLS} GROUP BY 1
+"""

@@ -37,10 +37,12 @@ def known_outcomes(calls: DataFrame) -> DataFrame:
 def distinct_log(log: DataFrame) -> DataFrame:
     """Each logged prediction once (repeated log rows are copies).
 
-    Rows are first hash partitioned by record_id, so the de-duplication and
-    the later join to the calls on record_id share one shuffle.
+    The de-duplication aggregates map-side first, so however many copies a
+    single prediction has, each task ships at most one of them.  Copies
+    share their record_id, so keying on (record_id, prediction_id) equals
+    keying on prediction_id alone.
     """
-    return log.repartition("record_id").dropDuplicates(["record_id", "prediction_id"])
+    return log.dropDuplicates(["record_id", "prediction_id"])
 
 
 def kept_predictions(log: DataFrame, calls: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemark.plans.linear import linear_test_summary
-from telemark.plans.network import NETWORK, _ranked_examples, check_width, network_layers, network_test_summary
+from telemark.plans.network import NETWORK, ranked_examples, check_width, network_layers, network_test_summary
 from telemark.plans.tree import tree_test_summary
 
 
@@ -17,7 +17,7 @@ def model_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     one preparation.
     """
     linear = linear_test_summary(spark, tables_dir)
-    prep, rows = _ranked_examples(spark, tables_dir)
+    prep, rows = ranked_examples(spark, tables_dir)
     layers = network_layers(len(NETWORK.ranked), prep.n_classes)
     check_width(len(NETWORK.ranked), layers)
     mlp = network_test_summary(rows, layers).select(F.lit("mlp").alias("model"), "*")

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemark.operators.dictionary import apply_dictionary, category_dictionary, decode_index, fit_dictionary
+from telemark.operators.dictionary import apply_dictionary, decode_index, fit_dictionary
 from telemark.operators.encoding import assemble, column_moments, l1_normalize_columns, one_hot_array, one_hot_widths, standardized
 from telemark.sources import tables
 from telemark.sources.tables import NUMERIC_FIELDS, TEXT_PREDICTORS

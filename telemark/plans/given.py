@@ -123,12 +123,12 @@ def given_models_test_accuracy(spark: SparkSession, tables_dir: str, seed: int =
     net_rows = scoring.network_rows_of(tables.mlp_weights(spark, tables_dir), RAW_NETWORK_MODEL)
     scored, probs = network_scores(test, net_rows)
 
-    def cls(margin):
-        return F.when(margin.isNull(), F.lit(None).cast("double")).when(margin > 0, F.lit(1.0)).otherwise(F.lit(0.0))
+    def cls(score, cut):
+        return F.when(score.isNull(), F.lit(None).cast("double")).when(score > cut, F.lit(1.0)).otherwise(F.lit(0.0))
 
     preds = F.array(
-        F.struct(F.lit(LOGISTIC_MODEL).alias("model_id"), cls(lr).alias("prediction")),
-        F.struct(F.lit(SVM_MODEL).alias("model_id"), cls(svm).alias("prediction")),
+        F.struct(F.lit(LOGISTIC_MODEL).alias("model_id"), cls(scoring.sigmoid(lr), 0.5).alias("prediction")),
+        F.struct(F.lit(SVM_MODEL).alias("model_id"), cls(svm, 0.0).alias("prediction")),
         F.struct(F.lit(TREE_MODEL).alias("model_id"), tree_pred.alias("prediction")),
         F.struct(F.lit(RAW_NETWORK_MODEL).alias("model_id"), scoring.arg_max(probs).alias("prediction")),
     )

@@ -33,7 +33,8 @@ def check_width(n_slots: int, layers: list[int]) -> None:
         raise ValueError(f"feature vectors have {n_slots} slots; the input layer has {layers[0]}")
 
 
-def _ranked_examples(spark: SparkSession, tables_dir: str, recipe: Recipe = NETWORK):
+def ranked_examples(spark: SparkSession, tables_dir: str, recipe: Recipe = NETWORK):
+    """(prepared ranks, rows of key, label, 16-slot rank vector, side)."""
     prep = prepare_ranked(tables.calls(spark, tables_dir), recipe)
     rows = prep.rows.select(
         recipe.key, "label", assemble([f"{c}_idx" for c in recipe.ranked]).alias("features"), "side"
@@ -41,7 +42,8 @@ def _ranked_examples(spark: SparkSession, tables_dir: str, recipe: Recipe = NETW
     return prep, rows
 
 
-def _scaled_examples(spark: SparkSession, tables_dir: str, recipe: Recipe = NETWORK):
+def scaled_examples(spark: SparkSession, tables_dir: str, recipe: Recipe = NETWORK):
+    """(prepared ranks, rows whose raw numbers are standardised with train statistics)."""
     prep = prepare_ranked(
         tables.calls(spark, tables_dir),
         Recipe(ranked=RANKED_TEXT, required=recipe.required, seed=recipe.seed, train_share=recipe.train_share,
@@ -56,14 +58,14 @@ def _scaled_examples(spark: SparkSession, tables_dir: str, recipe: Recipe = NETW
     return prep, rows
 
 
-def _fit(rows: DataFrame, layers: list[int]):
-    examples = models.spread_for_fit(models.with_vector(rows)).persist(StorageLevel.MEMORY_AND_DISK)
-    return examples
+def persisted_examples(rows: DataFrame) -> DataFrame:
+    """Rows with their MLlib vector, spread for the fit and persisted."""
+    return models.spread_for_fit(models.with_vector(rows)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def network_test_summary(rows: DataFrame, layers: list[int]) -> DataFrame:
     """Fit on train rows; test ``(n, n_correct, accuracy, majority_share)``, checkpointed."""
-    examples = _fit(rows, layers)
+    examples = persisted_examples(rows)
     try:
         model = models.fit_network(examples.where(F.col("side") == "train"), layers)
         scored = model.transform(examples.where(F.col("side") == "test"))
@@ -74,7 +76,7 @@ def network_test_summary(rows: DataFrame, layers: list[int]) -> DataFrame:
 
 def mlp_campaign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency-rank network: held-out accuracy."""
-    prep, rows = _ranked_examples(spark, tables_dir)
+    prep, rows = ranked_examples(spark, tables_dir)
     layers = network_layers(len(NETWORK.ranked), prep.n_classes)
     check_width(len(NETWORK.ranked), layers)
     return network_test_summary(rows, layers).select("n", "n_correct", "accuracy")
@@ -82,7 +84,7 @@ def mlp_campaign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mlp_scaled_inputs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Network on standardised raw numbers plus text ranks: accuracy and majority share."""
-    prep, rows = _scaled_examples(spark, tables_dir)
+    prep, rows = scaled_examples(spark, tables_dir)
     width = len(SCALED_NUMBERS) + len(RANKED_TEXT)
     layers = network_layers(width, prep.n_classes)
     check_width(width, layers)
@@ -91,10 +93,10 @@ def mlp_scaled_inputs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mlp_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights of the frequency-rank network fitted on the train part."""
-    prep, rows = _ranked_examples(spark, tables_dir)
+    prep, rows = ranked_examples(spark, tables_dir)
     layers = network_layers(len(NETWORK.ranked), prep.n_classes)
     check_width(len(NETWORK.ranked), layers)
-    examples = _fit(rows, layers)
+    examples = persisted_examples(rows)
     try:
         model = models.fit_network(examples.where(F.col("side") == "train"), layers)
     finally:

@@ -23,7 +23,8 @@ FIELD_TREE_CATEGORICAL = ["housing", "loan", "contact", "poutcome", "marital", "
 
 
 def tree_slot_names() -> list[str]:
-    return [f"{c}" for c in TREE.raw] + [f"{c}_rank" for c in TREE.ranked]
+    """Names of the campaign tree's vector slots, in order."""
+    return list(TREE.raw) + [f"{c}_rank" for c in TREE.ranked]
 
 
 def _campaign_tree(spark: SparkSession, tables_dir: str):

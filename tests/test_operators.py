@@ -132,3 +132,12 @@ def test_project_and_drop(spark):
     assert [r.Id for r in kept] == [2]
     nan = spark.createDataFrame([(float("nan"), "a"), (1.0, "b")], "v double, s string")
     assert [r.s for r in drop_null_rows(nan).collect()] == ["b"]
+
+
+def test_decode_index_join_route(spark):
+    df = spark.createDataFrame([("no",), ("no",), ("yes",)], "y string")
+    d = fit_dictionary(df, ["y"], local_entries=0)
+    assert d.values is None
+    preds = spark.createDataFrame([(0.0,), (1.0,), (0.5,), (None,)], "p double")
+    got = sorted((r.p, r.out) for r in decode_index(preds, "p", d, "y", "out").collect() if r.p is not None)
+    assert got == [(0.0, "no"), (0.5, None), (1.0, "yes")]

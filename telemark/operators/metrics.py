@@ -111,3 +111,35 @@ def precision_recall(
         F.lit(None).cast("double"),
     ).otherwise(2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")))
     return out.withColumn("f1", f1)
+
+
+def area_under_roc(df: DataFrame, label: str, score: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Area under the ROC curve of ``score`` for a 0/1 ``label``, per group.
+
+    Computed exactly from ranks: the share of (positive, negative) pairs
+    whose positive scores higher, ties counting one half.  Rows are first
+    counted per distinct score (map-side), then a running total of
+    negatives below each score is taken over the sorted distinct scores
+    without sending a group to one task.  Columns: ``n_pos``, ``n_neg``,
+    ``auc`` (NULL when a class is missing).
+    """
+    from telemark.operators.ranking import running_totals
+
+    per_score = df.where(F.col(score).isNotNull()).groupBy(*group_cols, F.col(score).alias("_s")).agg(
+        F.sum((F.col(label) == 1.0).cast("long")).alias("_pos"),
+        F.sum((F.col(label) != 1.0).cast("long")).alias("_neg"),
+    )
+    keys = list(group_cols) if group_cols else ["_g"]
+    staged = per_score if group_cols else per_score.withColumn("_g", F.lit(0))
+    cum = running_totals(staged, keys, ["_s"], {"_neg_upto": "_neg"})
+    wins = F.col("_pos") * (F.col("_neg_upto") - F.col("_neg") + F.col("_neg") * 0.5)
+    agg = cum.groupBy(*keys).agg(
+        F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"), F.sum(wins).alias("_wins")
+    )
+    out = agg.select(
+        *group_cols,
+        F.col("n_pos").cast("bigint"), F.col("n_neg").cast("bigint"),
+        F.when((F.col("n_pos") == 0) | (F.col("n_neg") == 0), F.lit(None).cast("double"))
+        .otherwise(F.col("_wins") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"),
+    )
+    return out

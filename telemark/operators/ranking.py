@@ -12,8 +12,10 @@ group may span many balanced partitions:
    before it (a broadcast of proven size);
 3. adding the two gives the exact running total.
 
-Both branches read the same range exchange, which Spark computes once and
-reuses, so every row sees one partition assignment.
+The range-partitioned rows are checkpointed with their partition number
+before the two branches read them: range bounds come from sampling, and
+a recomputed exchange could draw other bounds, so both branches must see
+one materialised assignment (which also survives lost executors).
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemark.session import cut_lineage
+
 _PID = "_rt_pid"
 
 
@@ -52,8 +56,10 @@ def running_totals(
         name = f"_rt_v{i}"
         staged = staged.withColumn(name, _as_col(src))
         value_names[out] = name
-    ranged = staged.repartitionByRange(n, *[F.col(g) for g in group_cols], *orders).withColumn(
-        _PID, F.spark_partition_id()
+    ranged = cut_lineage(
+        staged.repartitionByRange(n, *[F.col(g) for g in group_cols], *orders).withColumn(
+            _PID, F.spark_partition_id()
+        )
     )
 
     local = Window.partitionBy(_PID, *group_cols).orderBy(*orders).rowsBetween(

@@ -214,3 +214,28 @@ SELECT m.majority_label, CAST(count(r.label) AS BIGINT) AS n,
             ELSE CAST(count(*) FILTER (WHERE r.label = m.majority_label) AS DOUBLE) / count(r.label) END AS accuracy
 FROM m LEFT JOIN r ON r.bucket >= 7000 GROUP BY m.majority_label
 """
+
+
+def logged_score_auc_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area under the ROC curve of each deployed model's logged scores.
+
+    Uses the kept predictions (each prediction once, known outcome) that
+    carry a score -- probabilities for logistic models, margins for SVMs;
+    models that log no score are absent.
+    """
+    kept = _kept(spark, tables_dir).where(F.col("score").isNotNull())
+    return metrics.area_under_roc(kept, "actual", "score", ["model_id"])
+
+
+LOGGED_SCORE_AUC_BY_MODEL_SQL = f"""
+WITH {_KEPT},
+  s AS (SELECT model_id, score, actual FROM k WHERE score IS NOT NULL),
+  r AS (SELECT model_id, actual, rank() OVER (PARTITION BY model_id ORDER BY score) AS lo,
+               count(*) OVER (PARTITION BY model_id, score) AS ties FROM s),
+  g AS (SELECT model_id, count(*) FILTER (WHERE actual = 1) AS n_pos, count(*) FILTER (WHERE actual <> 1) AS n_neg,
+               sum(CASE WHEN actual = 1 THEN lo + (ties - 1) / 2.0 ELSE 0 END) AS rank_sum FROM r GROUP BY model_id)
+SELECT model_id, CAST(n_pos AS BIGINT) AS n_pos, CAST(n_neg AS BIGINT) AS n_neg,
+       CASE WHEN n_pos = 0 OR n_neg = 0 THEN NULL
+            ELSE (rank_sum - n_pos * (n_pos + 1) / 2.0) / (CAST(n_pos AS DOUBLE) * n_neg) END AS auc
+FROM g
+"""

@@ -28,3 +28,19 @@ def test_logged_reports(spark, tables_dir):
 
 def test_majority_class_baseline(spark, tables_dir):
     assert_same(ev.majority_class_baseline(spark, tables_dir), ev.MAJORITY_CLASS_BASELINE_SQL, tables_dir)
+
+
+def test_logged_score_auc(spark, tables_dir):
+    assert_same(ev.logged_score_auc_by_model(spark, tables_dir), ev.LOGGED_SCORE_AUC_BY_MODEL_SQL, tables_dir)
+
+
+def test_auc_closed_form(spark):
+    from telemark.operators.metrics import area_under_roc
+
+    # Made-up scores: positives above negatives except one tie and one swap.
+    rows = [(1.0, 0.9), (1.0, 0.8), (1.0, 0.5), (0.0, 0.5), (0.0, 0.85), (0.0, 0.1)]
+    df = spark.createDataFrame(rows, "y double, s double")
+    r = area_under_roc(df, "y", "s").first()
+    pairs = [(p, n) for p in rows if p[0] == 1.0 for n in rows if n[0] == 0.0]
+    want = sum(1.0 if p[1] > n[1] else 0.5 if p[1] == n[1] else 0.0 for p, n in pairs) / len(pairs)
+    assert (r.n_pos, r.n_neg) == (3, 3) and abs(r.auc - want) < 1e-12

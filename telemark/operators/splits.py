@@ -36,7 +36,8 @@ def boundaries(counts: DataFrame) -> DataFrame:
     n_values (distinct values of the feature).
     """
     cum = running_totals(counts, ["feature"], ["value"], {"left_n": "cnt", "left_pos": "pos", "ord": F.lit(1)})
-    totals = counts.groupBy("feature").agg(
+    # Totals come from the materialised running totals, not from a second scan.
+    totals = cum.groupBy("feature").agg(
         F.sum("cnt").alias("n"), F.sum("pos").alias("pos_total"), F.count(F.lit(1)).alias("n_values")
     )
     nxt = cum.select("feature", (F.col("ord") - 1).alias("ord"), F.col("value").alias("next_value"))

@@ -29,28 +29,34 @@ def confusion_matrix(
     ``classes`` fixes the class grid; without it the grid is the union of
     classes seen as label or prediction (per group), so a class that is
     predicted but never true keeps its cells and no row is lost.
+
+    One pass: the pair counts are gathered per group (at most one entry
+    per class pair) and the grid is expanded from them, so the input is
+    read once and never joined with itself.
     """
     pairs = df.groupBy(*group_cols, F.col(label).alias("actual"), F.col(prediction).alias("predicted")).agg(
         F.count(F.lit(1)).alias("n")
     )
+    cells = pairs.groupBy(*group_cols).agg(F.collect_list(F.struct("actual", "predicted", "n")).alias("_cells"))
     if classes is not None:
         grid_classes = F.array(*[F.lit(float(c)) for c in classes])
-        groups = pairs.select(*group_cols).distinct() if group_cols else pairs.sparkSession.range(1).select()
-        grid = groups.select(*group_cols, F.explode(grid_classes).alias("actual"), grid_classes.alias("_cs"))
     else:
-        seen = pairs.select(*group_cols, F.col("actual").alias("c")).unionByName(
-            pairs.select(*group_cols, F.col("predicted").alias("c"))
-        )
-        per_group = seen.groupBy(*group_cols).agg(F.array_sort(F.collect_set("c")).alias("_cs"))
-        grid = per_group.select(*group_cols, F.explode("_cs").alias("actual"), "_cs")
-    grid = grid.select(*group_cols, "actual", F.explode("_cs").alias("predicted"))
-    out = grid.join(pairs, [*group_cols, "actual", "predicted"], "left").select(
+        grid_classes = F.array_sort(F.array_distinct(F.concat(
+            F.transform("_cells", lambda c: c["actual"]), F.transform("_cells", lambda c: c["predicted"])
+        )))
+    counts = F.map_from_entries(F.transform(
+        "_cells", lambda c: F.struct(F.struct(c["actual"].alias("a"), c["predicted"].alias("p")), c["n"])
+    ))
+    grid = cells.select(*group_cols, counts.alias("_m"), grid_classes.alias("_cs"))
+    grid = grid.select(*group_cols, "_m", "_cs", F.explode("_cs").alias("actual"))
+    grid = grid.select(*group_cols, "_m", "actual", F.explode("_cs").alias("predicted"))
+    n = F.coalesce(F.element_at(F.col("_m"), F.struct(F.col("actual").alias("a"), F.col("predicted").alias("p"))), F.lit(0))
+    return grid.select(
         *group_cols,
         F.col("actual").cast("double").alias("actual"),
         F.col("predicted").cast("double").alias("predicted"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        n.cast("bigint").alias("n"),
     )
-    return out
 
 
 def accuracy(df: DataFrame, label: str, prediction: str, group_cols: Sequence[str] = ()) -> DataFrame:

@@ -79,7 +79,12 @@ def _with_accuracy(cm: DataFrame, group_cols: list[str]) -> DataFrame:
     return cm.withColumn("accuracy", F.when(total == 0, F.lit(None).cast("double")).otherwise(correct / total))
 
 
-def _fit_and_score(prep: PreparedExamples, kinds: list[str]) -> DataFrame:
+def linear_test_confusion(prep: PreparedExamples, kinds: list[str]) -> DataFrame:
+    """Fit each linear model on train rows; test confusion cells with accuracy.
+
+    The prepared examples are persisted once for all fits and scorings; the
+    small result is checkpointed before they are released.
+    """
     examples = models.spread_for_fit(models.with_vector(prep.rows)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = examples.where(F.col("side") == "train")
@@ -100,25 +105,25 @@ def _fit_and_score(prep: PreparedExamples, kinds: list[str]) -> DataFrame:
 
 def logistic_campaign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression on the linear recipe: test confusion matrix and accuracy."""
-    out = _fit_and_score(prepare_linear(tables.calls(spark, tables_dir)), ["logistic"])
+    out = linear_test_confusion(prepare_linear(tables.calls(spark, tables_dir)), ["logistic"])
     return out.drop("model")
 
 
 def svm_campaign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear SVM on the linear recipe: test confusion matrix and accuracy."""
-    out = _fit_and_score(prepare_linear(tables.calls(spark, tables_dir)), ["svm"])
+    out = linear_test_confusion(prepare_linear(tables.calls(spark, tables_dir)), ["svm"])
     return out.drop("model")
 
 
 def logistic_and_svm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both linear models on one shared preparation and split."""
-    return _fit_and_score(prepare_linear(tables.calls(spark, tables_dir)), ["logistic", "svm"])
+    return linear_test_confusion(prepare_linear(tables.calls(spark, tables_dir)), ["logistic", "svm"])
 
 
 def logistic_train_only_dictionaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The logistic job with dictionaries fitted on train rows only."""
     prep = prepare_linear(tables.calls(spark, tables_dir), train_only_dictionaries=True)
-    return _fit_and_score(prep, ["logistic"]).drop("model")
+    return linear_test_confusion(prep, ["logistic"]).drop("model")
 
 
 def _fit_terms(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
@@ -218,7 +223,7 @@ def summary_from_confusion(cm: DataFrame) -> DataFrame:
 
 def linear_test_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic and SVM test summaries from one shared preparation."""
-    cm = _fit_and_score(prepare_linear(tables.calls(spark, tables_dir)), ["logistic", "svm"])
+    cm = linear_test_confusion(prepare_linear(tables.calls(spark, tables_dir)), ["logistic", "svm"])
     return summary_from_confusion(cm)
 
 

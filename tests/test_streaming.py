@@ -88,3 +88,18 @@ def test_upsert_one_row_per_record_and_rerun(spark, small_tables_dir):
     ingest.merge_batches(spark, calls.where(ingest.load_batch_key(F.col("loaded_ts")) <= batches[len(batches) // 2]), other)
     ingest.merge_batches(spark, calls, other)
     _same(ingest.read_merged(spark, other), calls.distinct())
+
+
+def test_running_counts_resume_after_stops(spark, small_tables_dir):
+    calls = tables.calls(spark, small_tables_dir)
+    land, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _stage(spark, calls, land)
+    pattern = os.path.join(land, "bank_contacts*.parquet")
+    for _ in range(2):  # stop after one landed file, twice
+        q = jobs.category_counts_stream(landing_stream(spark, pattern, calls.schema, 1), out, available_now=False)
+        q.processAllAvailable()
+        q.stop()
+    run_available(jobs.category_counts_stream(landing_stream(spark, pattern, calls.schema), out))
+    run_available(jobs.category_counts_stream(landing_stream(spark, pattern, calls.schema), out))
+    once = calls.dropDuplicates(["record_id"])
+    _same(jobs.category_counts_result(spark, out), fit_dictionary(once, DICTIONARY_COLUMNS).table)

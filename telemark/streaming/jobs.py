@@ -11,7 +11,7 @@ from telemark.operators.scoring import linear_terms_of
 from telemark.plans.evaluation import LOGGED_ACCURACY_BY_MODEL_SQL
 from telemark.plans.given import LOGISTIC_MODEL, LOGISTIC_SCORE_GIVEN_SQL, logistic_scores
 from telemark.plans.outcomes import known_outcomes
-from telemark.session import new_work_dir
+from telemark.session import cut_lineage, new_work_dir
 from telemark.sources import csv_lines, tables
 from telemark.streaming.runner import append_files, landing_stream, latest_values, run_available, update_log
 
@@ -88,9 +88,14 @@ def streaming_category_counts(spark: SparkSession, tables_dir: str, out_dir: str
 # ---------------------------------------------------------------- model accuracy
 
 def model_accuracy_stream(log: DataFrame, calls: DataFrame, out_dir: str, available_now: bool = True):
-    """Running accuracy per model; each prediction_id counts once."""
+    """Running accuracy per model; each prediction_id counts once.
+
+    The calls' known outcomes are a static lookup: they are de-duplicated
+    once and checkpointed, so a micro-batch joins against that table
+    instead of re-reading the whole call table.
+    """
     once = log.dropDuplicates(["prediction_id"]).where(F.col("prediction").isNotNull())
-    joined = once.join(known_outcomes(calls), "record_id")
+    joined = once.join(cut_lineage(known_outcomes(calls)), "record_id")
     agg = joined.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum((F.col("prediction") == F.col("actual")).cast("long")).alias("n_correct")
     )

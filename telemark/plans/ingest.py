@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemark.functions.dates import utc_date
-from telemark.session import new_work_dir, partition_values
+from telemark.session import new_work_dir, partition_values, write_once
 from telemark.sources import csv_lines, tables
 from telemark.sources.tables import CALL_COLUMNS
 
@@ -33,13 +33,14 @@ def csv_bad_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write valid typed rows and quarantined lines as two Parquet tables.
 
-    Both tables are overwritten as a whole, so a rerun after a stop neither
-    loses nor repeats a line.  Returns (valid path, quarantine path).
+    Each table is written in one committed job; a rerun after a stop skips
+    the tables already committed and writes the rest, so no line is lost
+    or repeated.  Returns (valid path, quarantine path).
     """
     judged = csv_lines.judge_lines(lines)
     valid_path, quarantine_path = f"{out_dir}/valid", f"{out_dir}/quarantine"
-    csv_lines.valid_rows(judged).write.mode("overwrite").parquet(valid_path)
-    csv_lines.quarantined(judged).write.mode("overwrite").parquet(quarantine_path)
+    write_once(csv_lines.valid_rows(judged), valid_path)
+    write_once(csv_lines.quarantined(judged), quarantine_path)
     return valid_path, quarantine_path
 
 
@@ -61,8 +62,8 @@ def merge_batches(spark: SparkSession, calls: DataFrame, target_dir: str) -> lis
     batch added.  One job merges every batch not yet in the target: rows of
     those batches lose the record ids already present (only the key column
     of the target is read), each remaining record is kept once, from its
-    earliest batch, and the batches are written with dynamic partition
-    overwrite.  Committed batches are never rewritten, so a rerun changes
+    earliest batch, and the new batch partitions are added in one committed
+    job.  Committed batches are never rewritten, so a rerun changes
     nothing and a restart after a stop resumes at the first unmerged batch;
     all copies of a record are exact, so the order of merging does not
     change the table.  Returns the batch keys seen.
@@ -77,8 +78,7 @@ def merge_batches(spark: SparkSession, calls: DataFrame, target_dir: str) -> lis
     first = pending.groupBy("record_id").agg(
         F.min_by(F.struct(*values, "batch"), F.struct("batch", "loaded_ts")).alias("_r")
     ).select("record_id", "_r.*")
-    (first.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(target_dir))
+    first.write.mode("append").partitionBy("batch").parquet(target_dir)
     return partition_values(spark, target_dir, "batch")
 
 

@@ -21,7 +21,7 @@ from telemark.operators import metrics, models
 from telemark.operators.dictionary import Dictionary, apply_dictionary, fit_dictionary, ranked_values
 from telemark.operators.encoding import assemble, one_hot_array, one_hot_widths
 from telemark.plans.recipes import LINEAR, Recipe
-from telemark.session import cut_lineage, new_work_dir
+from telemark.session import cut_lineage, new_work_dir, write_once
 from telemark.sources import tables
 
 BINARY = (0.0, 1.0)
@@ -161,11 +161,12 @@ def assemble_feature_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_feature_table(prep: PreparedExamples, out_dir: str) -> tuple[str, str]:
     """Write prepared examples and their dictionaries as two Parquet tables.
 
-    Overwrites only the two tables of this run; returns their paths.
+    Tables already committed at those paths are kept as they are; returns
+    their paths.
     """
     examples_path, dictionary_path = f"{out_dir}/examples", f"{out_dir}/dictionary"
-    prep.rows.write.mode("overwrite").parquet(examples_path)
-    prep.dictionary.table.write.mode("overwrite").parquet(dictionary_path)
+    write_once(prep.rows, examples_path)
+    write_once(prep.dictionary.table, dictionary_path)
     return examples_path, dictionary_path
 
 

@@ -67,3 +67,21 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     prefix = f"{column}="
     names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
     return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
+    """Write ``df`` as a Parquet table at ``path`` unless it is already committed.
+
+    A table is committed once its ``_SUCCESS`` marker exists; rerunning a
+    finished step is then a no-op, so nothing is lost or written twice.
+    An unfinished earlier attempt leaves only uncommitted temporary files,
+    so the write appends and nothing is ever deleted.  Returns whether it
+    wrote.
+    """
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return False
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return True

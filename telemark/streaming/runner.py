@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from telemark.session import write_once
+
 
 def landing_stream(spark: SparkSession, pattern: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files matching ``pattern`` (a folder or glob) as a stream."""
@@ -39,11 +41,11 @@ def append_files(stream: DataFrame, out_dir: str, checkpoint_dir: str, available
 def update_log(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Append each micro-batch's updated aggregate rows under its batch id.
 
-    A replayed batch overwrites its own folder, so the log holds every
-    batch once.
+    A replayed batch whose folder is already committed is skipped, so the
+    log holds every batch once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        write_once(batch, f"{out_dir}/batch_id={batch_id}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if available_now:

@@ -141,3 +141,18 @@ def test_decode_index_join_route(spark):
     preds = spark.createDataFrame([(0.0,), (1.0,), (0.5,), (None,)], "p double")
     got = sorted((r.p, r.out) for r in decode_index(preds, "p", d, "y", "out").collect() if r.p is not None)
     assert got == [(0.0, "no"), (0.5, None), (1.0, "yes")]
+
+
+def test_hot_record_is_collapsed_before_the_shuffle(spark):
+    from telemark.plans.outcomes import distinct_log, known_outcomes
+
+    # Made-up log: one prediction repeated as a third of all rows.
+    rows = [(1, 7, "m", 1.0)] * 300 + [(i, i, "m", 0.0) for i in range(2, 602)]
+    log = spark.createDataFrame(rows, "prediction_id long, record_id long, model_id string, prediction double")
+    out = distinct_log(log)
+    assert out.count() == 601
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # A partial aggregate runs before the exchange, so the copies never travel together.
+    assert plan.index("partial_") > plan.index("Exchange")
+    calls = spark.createDataFrame([(7, "yes")] * 300 + [(8, "no")], "record_id long, y string")
+    assert sorted(tuple(r) for r in known_outcomes(calls).collect()) == [(7, 1.0), (8, 0.0)]

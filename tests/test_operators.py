@@ -156,3 +156,17 @@ def test_hot_record_is_collapsed_before_the_shuffle(spark):
     assert plan.index("partial_") > plan.index("Exchange")
     calls = spark.createDataFrame([(7, "yes")] * 300 + [(8, "no")], "record_id long, y string")
     assert sorted(tuple(r) for r in known_outcomes(calls).collect()) == [(7, 1.0), (8, 0.0)]
+
+
+def test_train_test_split(spark):
+    from telemark.functions.split import train_test_split
+
+    df = spark.range(5000).select(F.col("id").alias("k"))
+    train, test = train_test_split(df, [0.7, 0.3], 12345, key="k")
+    a, b = {r.k for r in train.collect()}, {r.k for r in test.collect()}
+    assert not a & b and len(a | b) == 5000 and abs(len(a) - 3500) < 200
+    again = {r.k for r in train_test_split(df.repartition(3), [0.7, 0.3], 12345, key="k")[0].collect()}
+    assert again == a
+    parts = train_test_split(df, [0.6, 0.2, 0.2], 7)
+    sizes = [p.count() for p in parts]
+    assert sum(sizes) == 5000 and abs(sizes[0] - 3000) < 200

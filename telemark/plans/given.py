@@ -205,3 +205,27 @@ WITH s AS ({TREE_SCORE_GIVEN_SQL}),
 SELECT l.leaf_id, l.prediction, CAST(count(s.leaf_id) AS BIGINT) AS n
 FROM leaves l LEFT JOIN s ON s.leaf_id = l.leaf_id GROUP BY l.leaf_id, l.prediction
 """
+
+MLP_SCORE_GIVEN_SQL = """
+WITH t AS (SELECT row_number() OVER () AS rid, * FROM bank_contacts),
+  w AS (SELECT * FROM mlp_weights WHERE model_id = '{model}'),
+  x AS (SELECT t.rid, w.to_unit, w.weight * {inputs} AS p
+        FROM t JOIN w ON w.layer = 1 AND w.from_unit >= 0),
+  h AS (SELECT x.rid, x.to_unit AS unit,
+               CASE WHEN count(*) > count(x.p) THEN NULL
+                    ELSE 1 / (1 + exp(-(b.weight + sum(x.p)))) END AS a
+        FROM x JOIN w b ON b.layer = 1 AND b.from_unit = -1 AND b.to_unit = x.to_unit
+        GROUP BY x.rid, x.to_unit, b.weight),
+  z AS (SELECT h.rid, w.to_unit AS unit,
+               CASE WHEN count(*) > count(h.a) THEN NULL ELSE sum(w.weight * h.a) END AS s
+        FROM h JOIN w ON w.layer = 2 AND w.from_unit = h.unit GROUP BY h.rid, w.to_unit),
+  zb AS (SELECT z.rid, z.unit, z.s + b.weight AS z
+         FROM z JOIN w b ON b.layer = 2 AND b.from_unit = -1 AND b.to_unit = z.unit),
+  m AS (SELECT rid, CASE WHEN count(*) > count(z) THEN NULL ELSE max(z) END AS mz FROM zb GROUP BY rid),
+  e AS (SELECT zb.rid, zb.unit, exp(zb.z - m.mz) AS e FROM zb JOIN m USING (rid)),
+  p AS (SELECT rid, max(e) FILTER (WHERE unit = 0) / sum(e) AS prob_0,
+               max(e) FILTER (WHERE unit = 1) / sum(e) AS prob_1 FROM e GROUP BY rid)
+SELECT t.record_id, p.prob_0, p.prob_1,
+       CAST(CASE WHEN p.prob_0 IS NULL THEN NULL WHEN p.prob_1 > p.prob_0 THEN 1 ELSE 0 END AS DOUBLE) AS prediction
+FROM t LEFT JOIN p USING (rid)
+""".replace("{model}", RAW_NETWORK_MODEL).replace("{inputs}", _NUM_OF.format(name="w.input_name"))

@@ -230,7 +230,7 @@ def linear_test_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB statements of the expected results, over views named after the tables.
 
-def _linear_features_sql(train_only: bool) -> str:
+def _linear_features_sql(train_only: bool, with_label_and_side: bool = False) -> str:
     raw, blocks = list(LINEAR.raw), list(LINEAR.one_hot)
     kept = " AND ".join(f"{c} IS NOT NULL" for c in LINEAR.required)
     bucket = "CAST(('0x' || substr(md5('12345:' || CAST(record_id AS VARCHAR)), 1, 8)) AS BIGINT) % 10000"
@@ -245,14 +245,21 @@ def _linear_features_sql(train_only: bool) -> str:
     joins = " ".join(f"LEFT JOIN d AS d_{c} ON d_{c}.col_name = '{c}' AND d_{c}.value = k.{c}" for c in blocks)
     features = "CAST(list_concat([" + ", ".join(f"CAST({c} AS DOUBLE)" for c in raw) + "], " + ", ".join(pieces) + ") AS DOUBLE[])"
     where = "WHERE k.bucket >= 7000" if train_only else ""
+    extra = ""
+    if with_label_and_side:
+        extra = (", CAST(CASE WHEN contains(k.y, 'yes') THEN 1 ELSE 0 END AS DOUBLE) AS label, "
+                 "CASE WHEN k.bucket < 7000 THEN 'train' ELSE 'test' END AS side")
     return (
         f"WITH k AS (SELECT *, {bucket} AS bucket FROM bank_contacts WHERE {kept}), "
         f"d AS (SELECT col_name, value, row_number() OVER (PARTITION BY col_name ORDER BY count(*) DESC, value) - 1 AS idx "
         f"FROM ({union}) u GROUP BY col_name, value), "
         "sizes AS (SELECT col_name, count(*) AS k FROM d GROUP BY col_name) "
-        f"SELECT k.record_id, {features} AS features FROM k {joins} {where}"
+        f"SELECT k.record_id, {features} AS features{extra} FROM k {joins} {where}"
     )
 
 
 ASSEMBLE_FEATURE_VECTOR_SQL = _linear_features_sql(train_only=False)
 FIT_APPLY_FEATURE_CHAIN_SQL = _linear_features_sql(train_only=True)
+FEATURE_TABLE_BUILD_SQL = (
+    "SELECT record_id, label, features, side FROM (" + _linear_features_sql(False, with_label_and_side=True) + ")"
+)

@@ -175,3 +175,21 @@ DECODE_LABEL_INDEX_SQL = (
     f"WITH d AS ({_dictionary_sql(['y'])}) SELECT p.prediction_id, p.prediction, d.value AS predicted_y "
     "FROM prediction_log p LEFT JOIN d ON CAST(d.idx AS DOUBLE) = p.prediction"
 )
+
+_SLOT_COLUMNS = SLOT_VECTOR_RANKED + SLOT_VECTOR_RAW
+INDEX_VECTOR_SLOTS_SQL = (
+    f"WITH d AS ({_dictionary_sql(SLOT_VECTOR_RANKED)}), "
+    "k AS (SELECT row_number() OVER () AS rid, t.record_id, ["
+    + ", ".join([f"CAST(d_{c}.idx AS DOUBLE)" for c in SLOT_VECTOR_RANKED] + [f"CAST(t.{c} AS DOUBLE)" for c in SLOT_VECTOR_RAW])
+    + "] AS v FROM bank_contacts t "
+    + " ".join(f"LEFT JOIN d AS d_{c} ON d_{c}.col_name = '{c}' AND d_{c}.value = t.{c}" for c in SLOT_VECTOR_RANKED)
+    + " WHERE " + " AND ".join(f"t.{c} IS NOT NULL" for c in _SLOT_COLUMNS) + "), "
+    f"e AS (SELECT rid, record_id, unnest(range({len(_SLOT_COLUMNS)})) AS pos, unnest(v) AS val FROM k), "
+    "s AS (SELECT pos, count(DISTINCT val) AS nd FROM e GROUP BY pos), "
+    "dv AS (SELECT pos, val, row_number() OVER (PARTITION BY pos ORDER BY (val <> 0), val) - 1 AS code "
+    "FROM (SELECT DISTINCT pos, val FROM e)), "
+    "c AS (SELECT e.rid, e.record_id, e.pos, CASE WHEN s.nd <= 4 THEN CAST(dv.code AS DOUBLE) ELSE e.val END AS code "
+    "FROM e JOIN s USING (pos) JOIN dv USING (pos, val)) "
+    "SELECT record_id, list(code ORDER BY pos) AS features, "
+    "(SELECT coalesce(list(pos ORDER BY pos), []) FROM s WHERE nd <= 4) AS categorical FROM c GROUP BY rid, record_id"
+)

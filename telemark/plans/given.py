@@ -229,3 +229,27 @@ SELECT t.record_id, p.prob_0, p.prob_1,
        CAST(CASE WHEN p.prob_0 IS NULL THEN NULL WHEN p.prob_1 > p.prob_0 THEN 1 ELSE 0 END AS DOUBLE) AS prediction
 FROM t LEFT JOIN p USING (rid)
 """.replace("{model}", RAW_NETWORK_MODEL).replace("{inputs}", _NUM_OF.format(name="w.input_name"))
+
+_TEST_ROWS = (
+    "SELECT record_id, CAST(CASE WHEN contains(y, 'yes') THEN 1 ELSE 0 END AS DOUBLE) AS actual FROM bank_contacts "
+    "WHERE y IS NOT NULL AND CAST(('0x' || substr(md5('12345:' || CAST(record_id AS VARCHAR)), 1, 8)) AS BIGINT) "
+    "% 10000 >= 7000"
+)
+
+
+def _per_record(sql: str) -> str:
+    return f"SELECT record_id, min(prediction) AS p FROM ({sql}) GROUP BY record_id"
+
+
+GIVEN_MODELS_TEST_ACCURACY_SQL = (
+    f"WITH test AS ({_TEST_ROWS}), "
+    f"lr AS ({_per_record(LOGISTIC_SCORE_GIVEN_SQL)}), svm AS ({_per_record(SVM_SCORE_GIVEN_SQL)}), "
+    f"tr AS ({_per_record(TREE_SCORE_GIVEN_SQL)}), nn AS ({_per_record(MLP_SCORE_GIVEN_SQL)}), "
+    "scored AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{m}' AS model_id, test.actual, s.p FROM test JOIN {alias} s USING (record_id)"
+        for m, alias in ((LOGISTIC_MODEL, "lr"), (SVM_MODEL, "svm"), (TREE_MODEL, "tr"), (RAW_NETWORK_MODEL, "nn"))
+    )
+    + ") SELECT model_id, CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE p = actual) AS BIGINT) AS n_correct, "
+    "CAST(count(*) FILTER (WHERE p = actual) AS DOUBLE) / count(*) AS accuracy FROM scored WHERE p IS NOT NULL GROUP BY model_id"
+)

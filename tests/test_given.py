@@ -91,3 +91,25 @@ def test_fitted_tree_nodes_score_like_mllib(spark, tables_dir):
     for r in rows:
         if r["prediction"] is not None:
             assert counts.get(r["node_id"], 0) == r["n"]
+
+
+def test_index_network_matches_numpy(spark, tables_dir):
+    rows = scoring.network_rows_of(tables.mlp_weights(spark, tables_dir), given.INDEX_NETWORK_MODEL)
+    names, _ = scoring.network_outputs(rows)
+    con = duck(tables_dir)
+    kept_where = " AND ".join(f"{n} IS NOT NULL" for n in dict.fromkeys(names))
+    ranks = {}
+    for n in dict.fromkeys(names):
+        q = (f"SELECT CAST({n} AS VARCHAR) AS v, row_number() OVER (ORDER BY count(*) DESC, CAST({n} AS VARCHAR)) - 1 "
+             f"FROM bank_contacts WHERE {kept_where} GROUP BY 1")
+        ranks[n] = dict(con.execute(q).fetchall())
+    sample = con.execute(f"SELECT record_id, {', '.join(dict.fromkeys(names))} FROM bank_contacts WHERE {kept_where} LIMIT 300").fetchall()
+    cols = list(dict.fromkeys(names))
+    got = {r.record_id: r for r in given.mlp_index_score_given(spark, tables_dir).collect()}
+    for row in sample:
+        values = dict(zip(cols, row[1:]))
+        x = [ranks[n][str(values[n])] for n in names]
+        p = _network_numpy(rows, x)
+        g = got[row[0]]
+        assert max(abs(a - b) for a, b in zip(g.probabilities, p)) < 1e-9
+        assert g.prediction == float(np.argmax(p))

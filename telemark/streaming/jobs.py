@@ -58,6 +58,7 @@ def logistic_scoring_stream(calls: DataFrame, terms, out_dir: str, available_now
 
 
 def streaming_logistic_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score landed calls with the given logistic model, once per record; returns the scores."""
     out_dir = out_dir or new_work_dir(spark, "streaming_logistic_scoring")
     terms = linear_terms_of(tables.model_coefficients(spark, tables_dir), LOGISTIC_MODEL)
     schema = tables.calls(spark, tables_dir).schema
@@ -68,17 +69,20 @@ def streaming_logistic_scoring(spark: SparkSession, tables_dir: str, out_dir: st
 # ---------------------------------------------------------------- running counts
 
 def category_counts_stream(calls: DataFrame, out_dir: str, available_now: bool = True):
+    """Running value counts of the text columns over distinct records, logged per batch."""
     once = calls.dropDuplicates(["record_id"])
     counts = long_values(once, DICTIONARY_COLUMNS).groupBy("col_name", "value").agg(F.count(F.lit(1)).alias("n"))
     return update_log(counts, f"{out_dir}/counts", f"{out_dir}/_checkpoints/counts", available_now)
 
 
 def category_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current counts with their frequency ranks: the live category dictionary."""
     counts = latest_values(spark, f"{out_dir}/counts", ["col_name", "value"])
     return rank_counts(counts).select("col_name", "value", F.col("n").cast("bigint"), F.col("idx").cast("int"))
 
 
 def streaming_category_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep value counts of every text column as calls land; returns the ranked counts."""
     out_dir = out_dir or new_work_dir(spark, "streaming_category_counts")
     schema = tables.calls(spark, tables_dir).schema
     run_available(category_counts_stream(landing_stream(spark, _glob(tables_dir, "bank_contacts"), schema), out_dir))
@@ -103,6 +107,7 @@ def model_accuracy_stream(log: DataFrame, calls: DataFrame, out_dir: str, availa
 
 
 def model_accuracy_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current n, n_correct and accuracy per model."""
     cur = latest_values(spark, f"{out_dir}/accuracy", ["model_id"])
     return cur.select(
         "model_id", F.col("n").cast("bigint"), F.col("n_correct").cast("bigint"),
@@ -111,6 +116,7 @@ def model_accuracy_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def streaming_model_accuracy(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep each deployed model's accuracy as log rows land; returns the current figures."""
     out_dir = out_dir or new_work_dir(spark, "streaming_model_accuracy")
     schema = tables.prediction_log(spark, tables_dir).schema
     stream = landing_stream(spark, _glob(tables_dir, "prediction_log"), schema)
@@ -138,6 +144,7 @@ def daily_outcomes_stream(calls: DataFrame, out_dir: str, lateness: str = LATE_A
 
 
 def daily_outcomes_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current calls, known outcomes and subscriptions per UTC call date."""
     cur = latest_values(spark, f"{out_dir}/daily", ["day_start"])
     return cur.select(
         utc_date(F.col("day_start")).alias("call_date"),
@@ -146,6 +153,7 @@ def daily_outcomes_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def streaming_daily_outcomes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count calls and outcomes per call date as rows land, late rows included."""
     out_dir = out_dir or new_work_dir(spark, "streaming_daily_outcomes")
     schema = tables.calls(spark, tables_dir).schema
     run_available(daily_outcomes_stream(landing_stream(spark, _glob(tables_dir, "bank_contacts"), schema), out_dir))

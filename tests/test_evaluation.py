@@ -1,4 +1,5 @@
 from telemark.plans import evaluation as ev
+from telemark.sources import tables
 
 from oracle import assert_same
 
@@ -7,7 +8,7 @@ def test_rule_confusion_matrix(spark, tables_dir):
     df = ev.rule_confusion_matrix(spark, tables_dir)
     assert_same(df, ev.RULE_CONFUSION_MATRIX_SQL, tables_dir)
     rows = df.collect()
-    assert sum(r.n for r in rows) == ev.rule_predictions(__import__("telemark.sources.tables", fromlist=["x"]).calls(spark, tables_dir)).count()
+    assert sum(r.n for r in rows) == ev.rule_predictions(tables.calls(spark, tables_dir)).count()
 
 
 def test_rule_accuracy_and_error(spark, tables_dir):

@@ -17,6 +17,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
 )
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,17 +157,25 @@ def leaf_paths(nodes: Sequence[TreeNode]) -> dict[int, list[tuple[TreeNode, str]
     return paths
 
 
-def spread_for_fit(df: DataFrame) -> DataFrame:
-    """Round-robin rows over at least the default parallelism before a fit.
+def persist_for_fit(df: DataFrame) -> DataFrame:
+    """Persist a fit's examples, spread over at least the default parallelism.
 
     Iterative fits scan their input once per iteration; an input read from
     a single large row group would otherwise keep every iteration on one
-    core.  Inputs that are already spread out are left as they are.
+    core.  The rows are persisted before their partitions are counted, so
+    the count plans the cached relation once and the later actions reuse
+    it instead of recomputing upstream stages.  Inputs that are already
+    spread out are kept as they are; thin ones are re-spread round-robin
+    and the first copy is released.
     """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    if cached.rdd.getNumPartitions() >= want:
+        return cached
+    spread = cached.repartition(want).persist(StorageLevel.MEMORY_AND_DISK)
+    spread.count()
+    cached.unpersist()
+    return spread
 
 
 def with_nominal_metadata(df: DataFrame, col: str, names: Sequence[str], nominal: dict[int, int]) -> DataFrame:

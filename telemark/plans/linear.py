@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -85,7 +84,7 @@ def linear_test_confusion(prep: PreparedExamples, kinds: list[str]) -> DataFrame
     The prepared examples are persisted once for all fits and scorings; the
     small result is checkpointed before they are released.
     """
-    examples = models.spread_for_fit(models.with_vector(prep.rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    examples = models.persist_for_fit(models.with_vector(prep.rows))
     try:
         train = examples.where(F.col("side") == "train")
         test = examples.where(F.col("side") == "test")
@@ -128,8 +127,7 @@ def logistic_train_only_dictionaries_job(spark: SparkSession, tables_dir: str) -
 
 def _fit_terms(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     prep = prepare_linear(tables.calls(spark, tables_dir))
-    train = models.spread_for_fit(models.with_vector(prep.rows.where(F.col("side") == "train")))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = models.persist_for_fit(models.with_vector(prep.rows.where(F.col("side") == "train")))
     try:
         model = models.fit_logistic(train) if kind == "logistic" else models.fit_linear_svm(train)
     finally:
@@ -194,7 +192,7 @@ def logistic_fit_group_rates(spark: SparkSession, tables_dir: str, column: str =
         indexed = apply_dictionary(df, dictionary, [column])
         return indexed.withColumn("features", one_hot_array(F.col(f"{column}_idx"), width))
 
-    train = models.spread_for_fit(models.with_vector(encode(rows))).persist(StorageLevel.MEMORY_AND_DISK)
+    train = models.persist_for_fit(models.with_vector(encode(rows)))
     try:
         model = models.fit_logistic(train, max_iter=100, tol=1e-12)
     finally:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +59,7 @@ def scaled_examples(spark: SparkSession, tables_dir: str, recipe: Recipe = NETWO
 
 def persisted_examples(rows: DataFrame) -> DataFrame:
     """Rows with their MLlib vector, spread for the fit and persisted."""
-    return models.spread_for_fit(models.with_vector(rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    return models.persist_for_fit(models.with_vector(rows))
 
 
 def network_test_summary(rows: DataFrame, layers: list[int]) -> DataFrame:

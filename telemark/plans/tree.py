@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import VectorIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +35,7 @@ def _campaign_tree(spark: SparkSession, tables_dir: str):
     prep = prepare_ranked(tables.calls(spark, tables_dir), TREE)
     vector = l1_normalize_columns([*TREE.raw, *[f"{c}_idx" for c in TREE.ranked]])
     rows = prep.rows.select(TREE.key, "y", "label", vector.alias("features"), "side")
-    examples = models.with_vector(rows, out="raw_vec")
-    examples = examples.persist(StorageLevel.MEMORY_AND_DISK)
+    examples = models.persist_for_fit(models.with_vector(rows, out="raw_vec"))
     train = examples.where(F.col("side") == "train")
     slots = VectorIndexer(inputCol="raw_vec", outputCol=models.VECTOR, maxCategories=MAX_SLOT_CATEGORIES,
                           handleInvalid="keep").fit(train)
@@ -126,7 +124,7 @@ def tree_fit(spark: SparkSession, tables_dir: str, max_bins: int = 32) -> DataFr
     n_cont = len(FIELD_TREE_CONTINUOUS)
     nominal = {n_cont + j: max(sizes[c], 2) for j, c in enumerate(FIELD_TREE_CATEGORICAL)}
     examples = models.with_nominal_metadata(examples, models.VECTOR, needed, nominal)
-    examples = examples.persist(StorageLevel.MEMORY_AND_DISK)
+    examples = models.persist_for_fit(examples)
     try:
         model = models.fit_tree(examples, max_bins=max_bins)
     finally:

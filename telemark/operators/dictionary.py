@@ -100,7 +100,15 @@ class Dictionary:
 
 
 def fit_dictionary(df: DataFrame, cols: Sequence[str], local_entries: int = LOCAL_ENTRIES) -> Dictionary:
-    """Fit dictionaries for ``cols`` on the rows of ``df``."""
+    """Fit dictionaries for ``cols`` on the rows of ``df``.
+
+    One counting job fetches at most ``local_entries + 1`` (column, value)
+    counts.  When they all fit, ranking happens on the driver and the fit
+    is done.  Otherwise the counts are recomputed (reading only the
+    dictionary columns), ranked on the cluster and checkpointed; that
+    second pass is the price of keeping the common, small case to a
+    single job.
+    """
     counts = value_counts(df, cols)
     head = counts.limit(local_entries + 1).collect()
     spark = df.sparkSession

@@ -31,6 +31,7 @@ CALL_COLUMNS = ["record_id", "client_id", "call_ts", "loaded_ts", "source_file"]
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -45,20 +46,25 @@ def calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores logged by deployed models (repeated log rows included)."""
     return read_table(spark, tables_dir, "prediction_log")
 
 
 def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines of the landed semicolon export files, with file name and line number."""
     return read_table(spark, tables_dir, "contact_csv_lines")
 
 
 def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms and weights of given linear models."""
     return read_table(spark, tables_dir, "model_coefficients")
 
 
 def tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nodes of given classification trees."""
     return read_table(spark, tables_dir, "tree_nodes")
 
 
 def mlp_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights and biases of given feed-forward networks."""
     return read_table(spark, tables_dir, "mlp_weights")

@@ -14,17 +14,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemark.llm.fm_index import FMIndex
 from telemark.llm.words import chunks, run_keys, split_words, within
-from telemark.session import cut_lineage
 
 PASSAGE = 20
 ANCHOR = 5
 #: An anchor with more occurrences is so common that its passages are dealt one by one.
-COMMON = 20_000
+COMMON = 5_000
 #: Words that one index holds, but for a single anchor's.
 INDEX_WORDS = 250_000
 
@@ -54,28 +54,55 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of every run, single-spaced; runs of common anchors passage by passage."""
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, as they are shuffled more than once."""
+    codec = zstandard.ZstdCompressor(level=1)
     for batch in batches:
-        for part in chunks(batch):
-            words = split_words(part.column("text"), keys=False)
-            data = words.data.tobytes()
-            out: list[tuple[int, int, int, int, bytes]] = []
-            for i, runs in enumerate(part.column("runs").to_pylist()):
-                first = int(words.first[i])
-                for run in runs:
-                    alone = run["common"]
-                    for at in range(run["start"], run["start"] + run["passages"]) if alone else (run["start"],):
-                        count = 1 if alone else run["passages"]
-                        text = b" ".join(data[words.start[first + at] : words.end[first + at + count + PASSAGE - 2]].split())
-                        key = int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True) if alone else run["anchor"]
-                        out.append((i, key, at, count, text))
-            if out:
-                doc, key, at, count, text = zip(*out)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key, pa.int64()), part.column("doc_id").take(pa.array(doc)), pa.array(at, pa.int32()), pa.array(count, pa.int32()), pa.array(text, pa.binary()).cast(pa.string())],
-                    ["anchor", "doc_id", "start", "passages", "text"],
-                )
+        texts = [None if t is None else codec.compress(t.encode()) for t in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "packed"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Undo ``_packed``, a few texts at a time."""
+    codec = zstandard.ZstdDecompressor()
+    for batch in batches:
+        for part in chunks(batch, "packed"):
+            texts = pa.array([None if t is None else codec.decompress(t) for t in part.column("packed").to_pylist()], pa.binary()).cast(pa.string())
+            yield part.append_column("text", texts)
+
+
+def _written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of every run, single-spaced; runs of common anchors passage by passage.
+
+    Of a common passage only the first in each batch is written out.  The others
+    are repeats as they are: they have no text and are spread over all shards.
+    """
+    for part in _unpacked(batches):
+        words = split_words(part.column("text"), keys=False)
+        data = words.data.tobytes()
+        ids = part.column("doc_id").to_pylist()
+        out: list[tuple[int, int, int, int, bytes | None]] = []
+        firsts: dict[bytes, int] = {}
+        for i in sorted(range(len(part)), key=ids.__getitem__):
+            first = int(words.first[i])
+            for run in sorted(part.column("runs")[i].as_py(), key=lambda r: r["start"]):
+                common = run["common"]
+                for at in range(run["start"], run["start"] + run["passages"]) if common else (run["start"],):
+                    count = 1 if common else run["passages"]
+                    text = b" ".join(data[words.start[first + at] : words.end[first + at + count + PASSAGE - 2]].split())
+                    key = run["anchor"]
+                    if common:
+                        digest = hashlib.blake2b(text, digest_size=16).digest()
+                        key = int.from_bytes(digest[:8], "little", signed=True)
+                        if firsts.setdefault(digest, len(out)) < len(out):
+                            key, text = key ^ hash((ids[i], at)), None
+                    out.append((i, key, at, count, text))
+        if out:
+            doc, key, at, count, text = zip(*out)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key, pa.int64()), part.column("doc_id").take(pa.array(doc)), pa.array(at, pa.int32()), pa.array(count, pa.int32()), pa.array(text, pa.binary()).cast(pa.string())],
+                ["anchor", "doc_id", "start", "passages", "text"],
+            )
 
 
 def _repeats(shard: pa.Table) -> pa.RecordBatch:
@@ -106,6 +133,11 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
+        known = batch.filter(batch.column("text").is_null())
+        if len(known):
+            start = known.column("start").cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([known.column("doc_id"), start, pa.array(start.to_numpy() + PASSAGE)], ["doc_id", "start", "end"])
+        batch = batch.filter(batch.column("text").is_valid())
         anchor = batch.column("anchor").to_numpy()
         words = np.cumsum(batch.column("passages").to_numpy() + PASSAGE - 1)
         ends = np.flatnonzero(np.diff(anchor)) + 1  # where an anchor's texts are complete
@@ -132,25 +164,19 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     docs = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
     id_type = dict(docs.dtypes)["doc_id"]
     place = f"anchor long, doc_id {id_type}, start int, passages int"
-    runs = cut_lineage(docs.mapInArrow(_anchored, place))
+    runs = docs.mapInArrow(_anchored, place)
     known = runs.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > COMMON).alias("common"))
     shared = runs.join(known, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "passages", "common")).alias("runs"))
-    texts = cut_lineage(docs.join(shared, "doc_id").mapInArrow(_written, f"{place}, text string"))
-
-    # Equal texts are one text to the index; all but the first are repeats as they are.
-    first = cut_lineage(texts.groupBy("anchor", "text").agg(F.min(F.struct("doc_id", "start", "passages")).alias("first"), F.count("*").alias("n")))
-    index = first.select("anchor", "first.*", "text").repartition("anchor").sortWithinPartitions("anchor")
-    inside = index.mapInArrow(_searched, f"doc_id {id_type}, start long, end long")
-    copied = first.where("n > 1").select("anchor", F.xxhash64("text").alias("hash"), F.sha1("text").alias("digest"), "first")
-    others = texts.select("anchor", F.xxhash64("text").alias("hash"), F.sha1("text").alias("digest"), "doc_id", "start", "passages").join(copied, ["anchor", "hash", "digest"])
-    later = others.where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
-    return inside.unionAll(later.select("doc_id", F.col("start").cast("long"), (F.col("start") + F.col("passages") + PASSAGE - 1).cast("long")))
+    packed = docs.mapInArrow(_packed, f"doc_id {id_type}, packed binary")
+    texts = packed.join(shared, "doc_id").mapInArrow(_written, f"{place}, text string")
+    shards = texts.repartition("anchor").sortWithinPartitions("anchor")
+    return shards.mapInArrow(_searched, f"doc_id {id_type}, start long, end long")
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for part in _unpacked(batches):
         rows = []
-        for text, spans in zip(batch.column("text"), batch.column("spans")):
+        for text, spans in zip(part.column("text"), part.column("spans")):
             words = (text.as_py() or "").encode().split()
             n = len(words)
             if spans.is_valid:
@@ -158,11 +184,11 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for span in spans.as_py():
                     change[span["start"]] += 1
                     change[span["end"]] -= 1
-                stays = np.cumsum(change)[:n] == 0
-                words = [words[i] for i in np.flatnonzero(stays)]
+                words = [words[i] for i in np.flatnonzero(np.cumsum(change)[:n] == 0)]
             rows.append((n, n - len(words), b" ".join(words)))
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))] if rows else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.binary())]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns[:2], columns[2].cast(pa.string())], ["doc_id", "n_words", "n_removed", "text"])
+        n_words, n_removed, kept = zip(*rows)
+        columns = [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "n_words", "n_removed", "text"])
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -175,8 +201,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     rows, further columns are left out.
     """
     spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    rows = documents.select("doc_id", "text").join(spans, "doc_id", "left")
-    return rows.mapInArrow(_kept, f"doc_id {dict(documents.dtypes)['doc_id']}, n_words long, n_removed long, text string")
+    id_type = dict(documents.dtypes)["doc_id"]
+    packed = documents.select("doc_id", "text").mapInArrow(_packed, f"doc_id {id_type}, packed binary")
+    return packed.join(spans, "doc_id", "left").mapInArrow(_kept, f"doc_id {id_type}, n_words long, n_removed long, text string")
 
 
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def split_words(texts: pa.Array, lower: bool = False, keys: bool = True) -> Word
 
 def chunks(batch: pa.RecordBatch, column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` whose texts hold about ``limit`` bytes at most."""
-    texts = batch.column(column).cast(pa.large_string())
+    texts = batch.column(column).cast(pa.large_binary())
     if not len(texts):
         return
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1 + texts.offset)[texts.offset :]

@@ -24,7 +24,7 @@ from telemark.llm.words import chunks, run_keys, split_words, within
 PASSAGE = 20
 ANCHOR = 5
 #: An anchor with more occurrences is so common that its passages are dealt one by one.
-COMMON = 5_000
+COMMON = 20_000
 #: Words that one index holds, but for a single anchor's.
 INDEX_WORDS = 250_000
 
@@ -82,7 +82,7 @@ def _written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = words.data.tobytes()
         ids = part.column("doc_id").to_pylist()
         out: list[tuple[int, int, int, int, bytes | None]] = []
-        firsts: dict[bytes, int] = {}
+        firsts: dict[bytes, tuple[int, int]] = {}
         for i in sorted(range(len(part)), key=ids.__getitem__):
             first = int(words.first[i])
             for run in sorted(part.column("runs")[i].as_py(), key=lambda r: r["start"]):
@@ -94,7 +94,7 @@ def _written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if common:
                         digest = hashlib.blake2b(text, digest_size=16).digest()
                         key = int.from_bytes(digest[:8], "little", signed=True)
-                        if firsts.setdefault(digest, len(out)) < len(out):
+                        if firsts.setdefault(digest, (ids[i], at)) != (ids[i], at):
                             key, text = key ^ hash((ids[i], at)), None
                     out.append((i, key, at, count, text))
         if out:
@@ -105,27 +105,40 @@ def _written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _repeats(shard: pa.Table) -> pa.RecordBatch:
+def _spans(shard: pa.Table, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    begin = shard["start"].to_numpy().astype(np.int64)[row]
+    return pa.RecordBatch.from_arrays([shard["doc_id"].combine_chunks().take(pa.array(row)), pa.array(begin + start), pa.array(begin + end)], ["doc_id", "start", "end"])
+
+
+def _repeats(shard: pa.Table) -> Iterator[pa.RecordBatch]:
     """Passages of a shard's texts that occur earlier in it, as spans of words."""
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
-    words = split_words(shard["text"].combine_chunks())
-    _, number = np.unique(words.key, return_inverse=True)
-    symbols = np.insert(number + 1, words.first[1:], 0)
-    begin = words.first[:-1] + np.arange(len(shard))
+    ids, start = shard["doc_id"].to_numpy(), shard["start"].to_numpy()
+    again = np.zeros(len(shard), bool)  # rows that share an id are one document
+    again[1:] = (ids[1:] == ids[:-1]) & (start[1:] == start[:-1])
+    shard = shard.filter(pa.array(~again))
     count = shard["passages"].to_numpy().astype(np.int64)
-    doc = np.repeat(np.arange(len(shard)), count)
-    inner = np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)
-    place = begin[doc] + inner
-    repeated = FMIndex(symbols).first_places(place, PASSAGE) < place
-    doc, inner = doc[repeated], inner[repeated]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (inner[1:] != inner[:-1] + 1)
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(doc)) - 1 if len(doc) else first
-    start = shard["start"].to_numpy().astype(np.int64)[doc]
-    return pa.RecordBatch.from_arrays(
-        [shard["doc_id"].combine_chunks().take(pa.array(doc[first])), pa.array(start[first] + inner[first]), pa.array(start[last] + inner[last] + PASSAGE)], ["doc_id", "start", "end"]
-    )
+
+    # Equal texts are one text to the index; all but the first are repeats as they are.
+    number = shard["text"].combine_chunks().dictionary_encode().indices.to_numpy()
+    _, first = np.unique(number, return_index=True)
+    first.sort()
+    copied = np.setdiff1d(np.arange(len(shard)), first)
+    yield _spans(shard, copied, np.zeros(len(copied), np.int64), count[copied] + PASSAGE - 1)
+
+    words = split_words(shard["text"].combine_chunks().take(pa.array(first)))
+    _, symbol = np.unique(words.key, return_inverse=True)
+    begin = words.first[:-1] + np.arange(len(first))
+    row = np.repeat(np.arange(len(first)), count[first])
+    inner = np.arange(len(row)) - np.repeat(np.cumsum(count[first]) - count[first], count[first])
+    place = begin[row] + inner
+    repeated = FMIndex(np.insert(symbol + 1, words.first[1:], 0)).first_places(place, PASSAGE) < place
+    row, inner = row[repeated], inner[repeated]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (inner[1:] != inner[:-1] + 1)
+    head = np.flatnonzero(new)
+    tail = np.append(head[1:], len(row)) - 1 if len(row) else head
+    yield _spans(shard, first[row[head]], inner[head], inner[tail] + PASSAGE)
 
 
 def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,13 +159,13 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, done = 0, 0
         for end in ends.tolist():
             if size + (words[end - 1] if end else 0) - done >= INDEX_WORDS:
-                yield _repeats(pa.Table.from_batches([*held, batch.slice(at, end - at)]))
+                yield from _repeats(pa.Table.from_batches([*held, batch.slice(at, end - at)]))
                 held, size, at, done = [], 0, end, int(words[end - 1]) if end else 0
         if at < len(anchor):
             held.append(batch.slice(at))
             size += int(words[-1]) - done
     if held:
-        yield _repeats(pa.Table.from_batches(held))
+        yield from _repeats(pa.Table.from_batches(held))
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:

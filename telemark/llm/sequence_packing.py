@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from telemark.llm.words import CHUNK_BYTES, chunks, split_words, span_keys
+from telemark.llm.words import chunks, split_words, span_keys
 from telemark.session import cut_lineage
 
 WINDOW = 1024
 END_ID = 0
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 #: White space beyond the six ASCII characters that part words here; a text with any is tokenised whole.
 _RARE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: How the byte-level vocabulary parts a text before pairs are merged.
@@ -92,7 +92,7 @@ def _cut(tokenizer_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(tokenizer_path)
         for batch in batches:
-            for part in chunks(batch, limit=2 * CHUNK_BYTES):
+            for part in chunks(batch):
                 ids, first = tokenizer.encode(part.column("text"))
                 rows: list[tuple[int, int, int, int, int]] = []
                 for i, (s, e) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):

@@ -161,9 +161,9 @@ def _with_features(model: ToxicityModel):
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for part in (part for batch in batches for part in chunks(batch)):
         counts = (Counter(), Counter())
-        for text, toxic in zip(batch.column("text"), batch.column("toxic")):
+        for text, toxic in zip(part.column("text"), part.column("toxic")):
             counts[toxic.as_py()].update({plain(w) for w in (text.as_py() or "").split()})
         words = list(counts[0].keys() | counts[1].keys())
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *[pa.array([c[w] for w in words], pa.int64()) for c in counts[::-1]]], ["word", "toxic", "clean"])

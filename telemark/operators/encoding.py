@@ -37,14 +37,18 @@ def one_hot_array(index: Column, width: int, null_as_zeros: bool = False) -> Col
     return F.when(index.isNull(), F.lit(None)).otherwise(block)
 
 
-def one_hot_widths(sizes: dict[str, int], cols: Sequence[str], drop_last: bool = True) -> dict[str, int]:
-    """Block width per column from dictionary sizes; a one-value column is an error."""
+def one_hot_widths(sizes: dict[str, int], cols: Sequence[str], drop_last: bool = True, allow_constant: bool = False) -> dict[str, int]:
+    """Block width per column from dictionary sizes.
+
+    With the last value dropped a column of one value has nothing to tell: it
+    is an error, or an empty block with ``allow_constant``.
+    """
     widths = {}
     for c in cols:
         k = sizes.get(c, 0)
-        if drop_last and k < 2:
+        if drop_last and k < 2 and not allow_constant:
             raise ValueError(f"column {c!r} has {k} distinct value(s); one-hot with the last dropped needs 2 or more")
-        widths[c] = k - 1 if drop_last else k
+        widths[c] = max(k - 1, 0) if drop_last else k
     return widths
 
 

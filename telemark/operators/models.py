@@ -27,8 +27,8 @@ VECTOR = "features_vec"
 
 
 def with_vector(df: DataFrame, features: str = "features", out: str = VECTOR) -> DataFrame:
-    """Add an MLlib dense vector column built from an ``array<double>`` column."""
-    return df.withColumn(out, array_to_vector(F.col(features)))
+    """Replace an ``array<double>`` column by an MLlib dense vector column."""
+    return df.withColumn(out, array_to_vector(F.col(features))).drop(features)
 
 
 def fit_logistic(train: DataFrame, label: str = "label", features: str = VECTOR, max_iter: int = 10,

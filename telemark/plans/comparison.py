@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemark.plans.linear import linear_test_summary
-from telemark.plans.network import NETWORK, ranked_examples, check_width, network_layers, network_test_summary
+from telemark.plans.network import ranked_examples, network_layers, network_test_summary
 from telemark.plans.tree import tree_test_summary
 
 
@@ -18,8 +18,7 @@ def model_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     linear = linear_test_summary(spark, tables_dir)
     prep, rows = ranked_examples(spark, tables_dir)
-    layers = network_layers(len(NETWORK.ranked), prep.n_classes)
-    check_width(len(NETWORK.ranked), layers)
+    layers = network_layers(prep.n_classes)
     mlp = network_test_summary(rows, layers).select(F.lit("mlp").alias("model"), "*")
     tree = tree_test_summary(spark, tables_dir).select(F.lit("tree").alias("model"), "*")
     return linear.unionByName(mlp).unionByName(tree)

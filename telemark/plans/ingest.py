@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemark.functions.dates import utc_date
-from telemark.session import new_work_dir, partition_values, write_once
+from telemark.session import add_new_rows, new_work_dir
 from telemark.sources import csv_lines, tables
 from telemark.sources.tables import CALL_COLUMNS
 
+LINE_KEY = ["file_name", "line_no"]
+
 
 def csv_parse_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines as seventeen text columns, without type inference."""
@@ -31,22 +33,25 @@ def csv_bad_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write valid typed rows and quarantined lines as two Parquet tables.
+    """Add valid typed rows and quarantined lines to two Parquet tables.
 
-    Each table is written in one committed job; a rerun after a stop skips
-    the tables already committed and writes the rest, so no line is lost
-    or repeated.  Returns (valid path, quarantine path).
+    Lines that a table already holds, by file name and line number, are left
+    out, so new files can be added to the same folder and a stopped run can be
+    repeated.  Returns (valid path, quarantine path).
     """
     judged = csv_lines.judge_lines(lines)
     valid_path, quarantine_path = f"{out_dir}/valid", f"{out_dir}/quarantine"
-    write_once(csv_lines.valid_rows(judged), valid_path)
-    write_once(csv_lines.quarantined(judged), quarantine_path)
+    add_new_rows(csv_lines.valid_rows(judged), valid_path, LINE_KEY)
+    add_new_rows(csv_lines.quarantined(judged), quarantine_path, LINE_KEY)
     return valid_path, quarantine_path
 
 
-def contact_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed call rows of the valid export lines (quarantine written alongside)."""
-    valid_path, _ = ingest_lines(tables.csv_lines(spark, tables_dir), new_work_dir(spark, "contact_csv_ingest"))
+def contact_csv_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed call rows of the valid export lines (quarantine written alongside).
+
+    ``out_dir`` names the tables to add to; without it new ones are begun.
+    """
+    valid_path, _ = ingest_lines(tables.csv_lines(spark, tables_dir), out_dir or new_work_dir(spark, "contact_csv_ingest"))
     return spark.read.parquet(valid_path)
 
 
@@ -56,30 +61,20 @@ def load_batch_key(loaded_ts) -> F.Column:
 
 
 def merge_batches(spark: SparkSession, calls: DataFrame, target_dir: str) -> list[str]:
-    """Merge delivered calls, batched by landing month, into a table keyed by record_id.
-
-    The target holds one Parquet partition per batch with the records that
-    batch added.  One job merges every batch not yet in the target: rows of
-    those batches lose the record ids already present (only the key column
-    of the target is read), each remaining record is kept once, from its
-    earliest batch, and the new batch partitions are added in one committed
-    job.  Committed batches are never rewritten, so a rerun changes
-    nothing and a restart after a stop resumes at the first unmerged batch;
-    all copies of a record are exact, so the order of merging does not
-    change the table.  Returns the batch keys seen.
+    """Merge delivered calls into a table keyed by record_id, in landing order.
+
+    Rows are merged a landing month at a time, each in a job of its own that
+    adds the records the target doesn't hold yet.  So a batch can be merged
+    again, late rows of a merged month still get in, and a run that was stopped
+    goes on where it was: finished batches add nothing.  Copies of a record are
+    exact, so the order of merging does not change the table.  Returns the
+    batch keys merged.
     """
     keyed = calls.withColumn("batch", load_batch_key(F.col("loaded_ts")))
-    committed = partition_values(spark, target_dir, "batch")
-    pending = keyed.where(~F.col("batch").isin(committed)) if committed else keyed
-    if committed:
-        present = read_merged(spark, target_dir).select("record_id")
-        pending = pending.join(present, "record_id", "left_anti")
-    values = [c for c in CALL_COLUMNS if c != "record_id"]
-    first = pending.groupBy("record_id").agg(
-        F.min_by(F.struct(*values, "batch"), F.struct("batch", "loaded_ts")).alias("_r")
-    ).select("record_id", "_r.*")
-    first.write.mode("append").partitionBy("batch").parquet(target_dir)
-    return partition_values(spark, target_dir, "batch")
+    batches = sorted(r["batch"] for r in keyed.select("batch").distinct().collect())
+    for batch in batches:
+        add_new_rows(keyed.where(F.col("batch") == batch).distinct(), target_dir, ["record_id"], ["batch"])
+    return batches
 
 
 def read_merged(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -87,9 +82,12 @@ def read_merged(spark: SparkSession, target_dir: str) -> DataFrame:
     return spark.read.option("basePath", target_dir).parquet(f"{target_dir}/batch=*").select(*CALL_COLUMNS)
 
 
-def contact_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The call table merged into one row per record_id."""
-    target = new_work_dir(spark, "contact_table")
+def contact_table_upsert(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """The call table merged into one row per record_id.
+
+    ``target_dir`` names the table to merge into; without it a new one is begun.
+    """
+    target = target_dir or new_work_dir(spark, "contact_table")
     merge_batches(spark, tables.calls(spark, tables_dir), target)
     return read_merged(spark, target)
 

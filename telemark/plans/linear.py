@@ -20,7 +20,7 @@ from telemark.operators import metrics, models
 from telemark.operators.dictionary import Dictionary, apply_dictionary, fit_dictionary, ranked_values
 from telemark.operators.encoding import assemble, one_hot_array, one_hot_widths
 from telemark.plans.recipes import LINEAR, Recipe
-from telemark.session import cut_lineage, new_work_dir, write_once
+from telemark.session import cut_lineage, new_work_dir
 from telemark.sources import tables
 
 BINARY = (0.0, 1.0)
@@ -51,7 +51,7 @@ def prepare_linear(calls: DataFrame, recipe: Recipe = LINEAR, train_only_diction
     )
     fit_rows = kept.where(F.col("side") == "train") if train_only_dictionaries else kept
     dictionary = fit_dictionary(fit_rows, recipe.one_hot)
-    widths = one_hot_widths(dictionary.sizes, recipe.one_hot, drop_last=not train_only_dictionaries)
+    widths = one_hot_widths(dictionary.sizes, recipe.one_hot, drop_last=not train_only_dictionaries, allow_constant=True)
     indexed = apply_dictionary(kept, dictionary, recipe.one_hot)
     blocks = [one_hot_array(F.col(f"{c}_idx"), widths[c], null_as_zeros=train_only_dictionaries) for c in recipe.one_hot]
     rows = indexed.select(recipe.key, "label", assemble(recipe.raw, blocks).alias("features"), "side")
@@ -159,12 +159,12 @@ def assemble_feature_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_feature_table(prep: PreparedExamples, out_dir: str) -> tuple[str, str]:
     """Write prepared examples and their dictionaries as two Parquet tables.
 
-    Tables already committed at those paths are kept as they are; returns
-    their paths.
+    The folder must be new: a table that is already there raises, so examples
+    of another input are never taken for these.  Returns their paths.
     """
     examples_path, dictionary_path = f"{out_dir}/examples", f"{out_dir}/dictionary"
-    write_once(prep.rows, examples_path)
-    write_once(prep.dictionary.table, dictionary_path)
+    prep.rows.write.parquet(examples_path)
+    prep.dictionary.table.write.parquet(dictionary_path)
     return examples_path, dictionary_path
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from telemark.operators import metrics, models
 from telemark.operators.encoding import assemble, column_moments, standardized
 from telemark.plans.ranked import prepare_ranked
-from telemark.plans.recipes import NETWORK, Recipe
+from telemark.plans.recipes import NETWORK, NETWORK_INPUTS, Recipe
 from telemark.session import cut_lineage
 from telemark.sources import tables
 
@@ -18,25 +18,27 @@ SCALED_NUMBERS = ("age", "balance", "day", "duration", "campaign", "pdays", "pre
 RANKED_TEXT = ("job", "marital", "education", "in_default", "housing", "loan", "contact", "month", "poutcome")
 
 
-def network_layers(n_inputs: int, n_classes: int) -> list[int]:
-    return [n_inputs, *HIDDEN, max(MIN_OUTPUTS, n_classes)]
+def network_layers(n_classes: int) -> list[int]:
+    return [NETWORK_INPUTS, *HIDDEN, max(MIN_OUTPUTS, n_classes)]
 
 
-def check_width(n_slots: int, layers: list[int]) -> None:
+def check_width(n_slots: int) -> None:
     """Refuse a network whose input layer differs from the assembled width.
 
     The width is fixed when the vector is assembled, so the check costs no
     job; a mismatch would otherwise fail inside a task, mid-fit.
     """
-    if n_slots != layers[0]:
-        raise ValueError(f"feature vectors have {n_slots} slots; the input layer has {layers[0]}")
+    if n_slots != NETWORK_INPUTS:
+        raise ValueError(f"feature vectors have {n_slots} slots; the input layer has {NETWORK_INPUTS}")
 
 
 def ranked_examples(spark: SparkSession, tables_dir: str, recipe: Recipe = NETWORK):
     """(prepared ranks, rows of key, label, 16-slot rank vector, side)."""
+    slots = [f"{c}_idx" for c in recipe.ranked]
+    check_width(len(slots))
     prep = prepare_ranked(tables.calls(spark, tables_dir), recipe)
     rows = prep.rows.select(
-        recipe.key, "label", assemble([f"{c}_idx" for c in recipe.ranked]).alias("features"), "side"
+        recipe.key, "label", assemble(slots).alias("features"), "side"
     )
     return prep, rows
 
@@ -51,8 +53,10 @@ def scaled_examples(spark: SparkSession, tables_dir: str, recipe: Recipe = NETWO
     # Scaling statistics come from train rows only.
     moments = column_moments(prep.rows.where(F.col("side") == "train"), list(SCALED_NUMBERS))
     scaled = [standardized(F.col(c), *moments[c]) for c in SCALED_NUMBERS]
+    slots = [*scaled, *[F.col(f"{c}_idx") for c in RANKED_TEXT]]
+    check_width(len(slots))
     rows = prep.rows.select(
-        recipe.key, "label", assemble([*scaled, *[F.col(f"{c}_idx") for c in RANKED_TEXT]]).alias("features"), "side"
+        recipe.key, "label", assemble(slots).alias("features"), "side"
     )
     return prep, rows
 
@@ -76,25 +80,21 @@ def network_test_summary(rows: DataFrame, layers: list[int]) -> DataFrame:
 def mlp_campaign_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency-rank network: held-out accuracy."""
     prep, rows = ranked_examples(spark, tables_dir)
-    layers = network_layers(len(NETWORK.ranked), prep.n_classes)
-    check_width(len(NETWORK.ranked), layers)
+    layers = network_layers(prep.n_classes)
     return network_test_summary(rows, layers).select("n", "n_correct", "accuracy")
 
 
 def mlp_scaled_inputs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Network on standardised raw numbers plus text ranks: accuracy and majority share."""
     prep, rows = scaled_examples(spark, tables_dir)
-    width = len(SCALED_NUMBERS) + len(RANKED_TEXT)
-    layers = network_layers(width, prep.n_classes)
-    check_width(width, layers)
+    layers = network_layers(prep.n_classes)
     return network_test_summary(rows, layers)
 
 
 def mlp_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights of the frequency-rank network fitted on the train part."""
     prep, rows = ranked_examples(spark, tables_dir)
-    layers = network_layers(len(NETWORK.ranked), prep.n_classes)
-    check_width(len(NETWORK.ranked), layers)
+    layers = network_layers(prep.n_classes)
     examples = persisted_examples(rows)
     try:
         model = models.fit_network(examples.where(F.col("side") == "train"), layers)

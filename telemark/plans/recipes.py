@@ -8,7 +8,7 @@ build their own for other tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from telemark.sources.tables import CALL_FIELDS
 
@@ -23,15 +23,6 @@ class Recipe:
     seed: int = 12345
     train_share: float = 0.7
     key: str = "record_id"
-    extra: dict = field(default_factory=dict)
-
-    @property
-    def predictors(self) -> tuple[str, ...]:
-        seen = []
-        for c in (*self.raw, *self.one_hot, *self.ranked):
-            if c not in seen:
-                seen.append(c)
-        return tuple(seen)
 
 
 # Logistic regression and linear SVM: six raw numbers, then eight one-hot
@@ -45,6 +36,9 @@ LINEAR = Recipe(
     train_share=0.7,
 )
 
+#: Slots of the network recipe's input layer.
+NETWORK_INPUTS = 16
+
 # Multilayer perceptron: every field replaced by its frequency rank; rows
 # with any null field are left out; keyed 60/40, seed 1234.
 NETWORK = Recipe(

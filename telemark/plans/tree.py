@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telemark.functions.labels import contains_label
-from telemark.operators import metrics, models
+from telemark.operators import metrics, models, scoring
 from telemark.operators.dictionary import apply_dictionary, fit_dictionary, ranked_values
 from telemark.operators.encoding import assemble, l1_normalize_columns
 from telemark.plans.ranked import prepare_ranked
 from telemark.plans.recipes import TREE
-from telemark.session import cut_lineage
+from telemark.session import cut_lineage, new_work_dir
 from telemark.sources import tables
 
 MAX_SLOT_CATEGORIES = 4
@@ -146,3 +146,18 @@ def tree_fit(spark: SparkSession, tables_dir: str, max_bins: int = 32) -> DataFr
         T.StructField("prediction", T.DoubleType()), T.StructField("n", T.LongType()),
     ])
     return spark.createDataFrame(out, schema)
+
+
+def fitted_tree_score(spark: SparkSession, tables_dir: str, nodes_path: str | None = None) -> DataFrame:
+    """Fit the field tree and classify every call with its node table.
+
+    The node table (at most 63 rows at depth 5) is written to ``nodes_path``, or
+    to a new folder, and read back, so what scores the calls is what can be
+    deployed.  Pending calls are scored too, with label 0.0.
+    """
+    path = nodes_path or new_work_dir(spark, "fitted_tree")
+    tree_fit(spark, tables_dir).write.parquet(path)
+    nodes = [r.asDict() for r in spark.read.parquet(path).orderBy("node_id").collect()]
+    leaf, prediction = scoring.tree_leaf(nodes)
+    label = F.coalesce(contains_label(F.col("y")), F.lit(0.0))
+    return tables.calls(spark, tables_dir).select("record_id", label.alias("label"), leaf.alias("leaf_id"), prediction.alias("prediction"))

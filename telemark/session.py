@@ -57,16 +57,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of ``column`` that have a ``column=value`` folder under ``path``."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+def add_new_rows(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None) -> None:
+    """Append the rows of ``df`` whose keys the Parquet table at ``path`` doesn't hold.
+
+    Only the key columns of the table are read.  A run that was stopped while
+    it committed can so be repeated: rows that made it are left out.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path) and has_files(spark, path):
+        df = df.join(spark.read.parquet(path).select(*keys), keys, "left_anti")
+    writer = df.write.mode("append")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds data files, in partitions or directly."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return []
-    prefix = f"{column}="
-    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
-    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(jpath))
 
 
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:

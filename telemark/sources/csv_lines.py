@@ -27,15 +27,16 @@ EXPORT_HEADER = [
 
 # One field after its ';' (the line gets a leading ';' first, so every match
 # consumes a separator and none is empty): a double-quoted run that ends
-# the field (it may hold ';'), or else a run without ';'.
-_FIELD = r';("[^"]*"(?=;|$)|[^;]*)'
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# the field (it may hold ';'), or else a run without ';'.  All patterns end in
+# \z, as $ would also match before a line terminator at the end.
+_FIELD = r';("[^"]*"(?=;|\z)|[^;]*)'
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def clean_text(line: Column) -> Column:
     """The line without a leading byte-order mark or trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), r"\r\z", "")
 
 
 def _unquote(field: Column) -> Column:
@@ -117,7 +118,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     A position is ``int`` when every non-null value is an optional '-' and
     digits within 32 bits, ``bigint`` within 64 bits, ``double`` when every
     value is a decimal number, else ``string`` (also when it has no value).
-    One aggregation pass; names come from the first header line found.
+    One aggregation pass over the lines.
     """
     parsed = parse_lines(lines)
     data = parsed.where(F.col("kind") == "data")
@@ -132,10 +133,6 @@ def infer_types(lines: DataFrame) -> DataFrame:
             F.sum(v.rlike(_DECIMAL).cast("long")).alias(f"d{i}"),
         ]
     wide = data.agg(*aggs)
-    header = parsed.where(F.col("kind") == "header").agg(
-        F.min_by("fields", F.struct("file_name", "line_no")).alias("h")
-    )
-    names = header.first()["h"] or EXPORT_HEADER
     structs = []
     for i in range(len(EXPORT_HEADER)):
         n = F.coalesce(F.col(f"n{i}"), F.lit(0))
@@ -146,5 +143,5 @@ def infer_types(lines: DataFrame) -> DataFrame:
             .when(F.col(f"d{i}") == n, F.lit("double"))
             .otherwise(F.lit("string"))
         )
-        structs.append(F.struct(F.lit(i + 1).alias("position"), F.lit(names[i]).alias("name"), kind.alias("type")))
+        structs.append(F.struct(F.lit(i + 1).alias("position"), F.lit(EXPORT_HEADER[i]).alias("name"), kind.alias("type")))
     return wide.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")

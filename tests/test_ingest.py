@@ -75,9 +75,24 @@ def test_ingest_accounts_for_every_line(spark, tables_dir):
     n_valid = spark.read.parquet(valid_path).count()
     n_bad = spark.read.parquet(quarantine_path).count()
     assert n_valid + n_bad + skipped == lines.count()
-    # A rerun overwrites and neither loses nor repeats lines.
+    # A rerun neither loses nor repeats lines.
     ingest.ingest_lines(lines, out)
     assert spark.read.parquet(valid_path).count() == n_valid
+    # Nor does a run over one file, then half of another, then all of them.
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first, second = [r.file_name for r in lines.select("file_name").distinct().orderBy("file_name").limit(2).collect()]
+    for part in (lines.where(F.col("file_name") == first), lines.where((F.col("file_name") == second) & (F.col("line_no") % 2 == 0)), lines):
+        valid_path, quarantine_path = ingest.ingest_lines(part, out)
+    for path, n in ((valid_path, n_valid), (quarantine_path, n_bad)):
+        written = spark.read.parquet(path)
+        assert written.count() == written.select("file_name", "line_no").distinct().count() == n
+
+
+def test_line_terminators_inside_fields_are_not_integers(spark):
+    # Ages followed by a terminator, made up to test the end of the patterns.
+    rest = ";a;b;c;no;1;no;no;d;5;may;1;1;-1;0;unknown;no"
+    lines = spark.createDataFrame([("f", i, age + rest) for i, age in enumerate(("41", "41\r", "41\u2028", "41\n"))], "file_name string, line_no long, line string")
+    assert [r.reason for r in csv_lines.judge_lines(lines).orderBy("line_no").collect()] == [None] + ["bad_integer"] * 3
 
 
 def test_bad_line_report_and_schema(spark, tables_dir):

@@ -83,7 +83,15 @@ def test_upsert_one_row_per_record_and_rerun(spark, small_tables_dir):
     # Merging everything again (a rerun after a stop) changes nothing.
     ingest.merge_batches(spark, calls, target)
     _same(ingest.read_merged(spark, target), calls.distinct())
-    # Re-merging one batch in place changes nothing either.
+    # Up to the middle of a month, then everything, then in another order.
+    middle = calls.selectExpr("percentile_approx(loaded_ts, 0.5) AS t").head()["t"]
+    early, late = calls.where(F.col("loaded_ts") < middle), calls.where(F.col("loaded_ts") >= middle)
+    for parts in ([early, calls], [late, early]):
+        split = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        for part in parts:
+            ingest.merge_batches(spark, part, split)
+        _same(ingest.read_merged(spark, split), calls.distinct())
+    # A run that stopped between batches goes on.
     other = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ingest.merge_batches(spark, calls.where(ingest.load_batch_key(F.col("loaded_ts")) <= batches[len(batches) // 2]), other)
     ingest.merge_batches(spark, calls, other)

@@ -75,7 +75,8 @@ def _written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of every run, single-spaced; runs of common anchors passage by passage.
 
     Of a common passage only the first in each batch is written out.  The others
-    are repeats as they are: they have no text and are spread over all shards.
+    are repeats as they are: they have no text, are joined where they follow each
+    other, and are spread over all shards.
     """
     for part in _unpacked(batches):
         words = split_words(part.column("text"), keys=False)
@@ -96,6 +97,9 @@ def _written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         key = int.from_bytes(digest[:8], "little", signed=True)
                         if firsts.setdefault(digest, (ids[i], at)) != (ids[i], at):
                             key, text = key ^ hash((ids[i], at)), None
+                            if out and out[-1][0] == i and out[-1][4] is None and out[-1][2] + out[-1][3] == at:
+                                out[-1] = (*out[-1][:3], out[-1][3] + 1, None)
+                                continue
                     out.append((i, key, at, count, text))
         if out:
             doc, key, at, count, text = zip(*out)
@@ -149,7 +153,7 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = batch.filter(batch.column("text").is_null())
         if len(known):
             start = known.column("start").cast(pa.int64())
-            yield pa.RecordBatch.from_arrays([known.column("doc_id"), start, pa.array(start.to_numpy() + PASSAGE)], ["doc_id", "start", "end"])
+            yield pa.RecordBatch.from_arrays([known.column("doc_id"), start, pa.array(start.to_numpy() + known.column("passages").to_numpy() + PASSAGE - 1)], ["doc_id", "start", "end"])
         batch = batch.filter(batch.column("text").is_valid())
         anchor = batch.column("anchor").to_numpy()
         words = np.cumsum(batch.column("passages").to_numpy() + PASSAGE - 1)

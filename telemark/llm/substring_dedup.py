@@ -23,6 +23,8 @@ from telemark.llm.words import chunks, run_keys, split_words, within
 
 PASSAGE = 20
 ANCHOR = 5
+#: Passages in a row with one anchor that stay together at most.
+RUN = 64
 #: An anchor with more occurrences is so common that its passages are dealt one by one.
 COMMON = 20_000
 #: Words that one index holds, but for a single anchor's.
@@ -30,7 +32,7 @@ INDEX_WORDS = 250_000
 
 
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of passages with the same anchor in the same place: anchor, document, first word, passages."""
+    """Runs of passages with the same anchor: anchor, document, first word, passages, places of the anchor."""
     for batch in batches:
         for part in chunks(batch):
             words = split_words(part.column("text"))
@@ -44,13 +46,17 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 least, place = np.where(later, least[step:], least[:-step]), np.where(later, place[step:], place[:-step])
             anchor, place = least[start], place[start]
             new = np.ones(len(start), bool)
-            new[1:] = (place[1:] != place[:-1]) | (start[1:] != start[:-1] + 1)
+            new[1:] = (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1)
+            at = np.arange(len(start))
+            new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % RUN == 0
             begin = np.flatnonzero(new)
+            moved = np.cumsum(np.append(0, place[1:] != place[:-1]))
+            places = moved[np.append(begin[1:], len(start)) - 1] - moved[begin] + 1
             doc = np.searchsorted(words.first, start[begin], "right") - 1
             count = np.diff(np.append(begin, len(start)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor[begin].view(np.int64)), part.column("doc_id").take(pa.array(doc)), pa.array((start[begin] - words.first[doc]).astype(np.int32)), pa.array(count.astype(np.int32))],
-                ["anchor", "doc_id", "start", "passages"],
+                [pa.array(anchor[begin].view(np.int64)), part.column("doc_id").take(pa.array(doc)), pa.array((start[begin] - words.first[doc]).astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(places.astype(np.int32))],
+                ["anchor", "doc_id", "start", "passages", "places"],
             )
 
 
@@ -181,9 +187,9 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     docs = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
     id_type = dict(docs.dtypes)["doc_id"]
     place = f"anchor long, doc_id {id_type}, start int, passages int"
-    runs = docs.mapInArrow(_anchored, place)
-    known = runs.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > COMMON).alias("common"))
-    shared = runs.join(known, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "passages", "common")).alias("runs"))
+    runs = docs.mapInArrow(_anchored, f"{place}, places int")
+    known = runs.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1").select("anchor", (F.col("places") > COMMON).alias("common"))
+    shared = runs.drop("places").join(known, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "passages", "common")).alias("runs"))
     packed = docs.mapInArrow(_packed, f"doc_id {id_type}, packed binary")
     texts = packed.join(shared, "doc_id").mapInArrow(_written, f"{place}, text string")
     shards = texts.repartition("anchor").sortWithinPartitions("anchor")

@@ -9,17 +9,15 @@ Counting is one aggregation with map-side partial counts over an exploded
 (column, value) view: one scan for all columns, and a shuffle of at most
 one row per distinct value and partition.
 
-Applying a fitted dictionary takes one of three routes, by checked size:
-
-* up to ``LOOKUP_ENTRIES`` values per column (the usual categorical
-  column), the ranked values are held as a map literal, so indexing is a
-  projection inside whole-stage codegen -- no join, no extra job;
-* up to ``BROADCAST_ENTRIES`` values, a broadcast hash join;
-* beyond that, a shuffle join on the value (AQE splits skewed values).
-
-Dictionaries whose counts exceed ``LOCAL_ENTRIES`` rows in total are ranked
-on the cluster (:func:`telemark.operators.ranking.position_within`) and
-kept as a checkpointed table; no value list then reaches the driver.
+The counts are checkpointed once; each column then takes its own route:
+
+* up to ``LOOKUP_ENTRIES`` values (the usual categorical column), the
+  ranked values are held as a map literal, so indexing is a projection
+  inside whole-stage codegen -- no join, no extra job;
+* beyond that the values are ranked on the cluster
+  (:func:`telemark.operators.ranking.position_within`) and joined: by
+  broadcast while their measured size is at most ``BROADCAST_BYTES``, else
+  by a shuffle join (AQE splits skewed values).
 """
 
 from __future__ import annotations
@@ -27,25 +25,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from telemark.operators.ranking import position_within
 from telemark.session import cut_lineage
 
-# Total (column, value) pairs up to which a fitted dictionary is ranked and
-# held on the driver, like the label list of a fitted StringIndexer.
-LOCAL_ENTRIES = 200_000
-# Values per column up to which indexing is a map lookup in the projection.
+# Values of a column up to which indexing is a map lookup in the projection.
 LOOKUP_ENTRIES = 256
-# Values per column up to which the dictionary slice is broadcast to a join.
-BROADCAST_ENTRIES = 2_000_000
-
-DICTIONARY_SCHEMA = T.StructType([
-    T.StructField("col_name", T.StringType()), T.StructField("value", T.StringType()),
-    T.StructField("n", T.LongType()), T.StructField("idx", T.IntegerType()),
-])
+# Measured bytes of a column's dictionary up to which it is broadcast to a join.
+BROADCAST_BYTES = 32 << 20
+# Bytes that a dictionary row takes in a hash table besides its value.
+ENTRY_BYTES = 64
 
 
 def long_values(df: DataFrame, cols: Sequence[str], keep_nulls: bool = False,
@@ -85,47 +76,46 @@ def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 class Dictionary:
     """A fitted set of column dictionaries.
 
-    ``table`` is ``(col_name, value, n, idx)``; ``values`` holds, per
-    column, the values in rank order when the dictionary is small enough to
-    live on the driver (else it is None); ``sizes`` is the number of
-    values per column.
+    ``table`` is ``(col_name, value, n, idx)``; ``sizes`` is the number of
+    values per column and ``n_bytes`` what they take in memory; ``values``
+    holds the values in rank order of the columns that are indexed by lookup.
     """
 
     table: DataFrame
     sizes: dict[str, int]
-    values: dict[str, list[str]] | None = field(default=None)
+    n_bytes: dict[str, int] = field(default_factory=dict)
+    values: dict[str, list[str]] = field(default_factory=dict)
 
     def size(self, col: str) -> int:
         return self.sizes.get(col, 0)
 
+    def joinable(self, col: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+        """``value, idx`` of one column, marked for broadcast if its measured size allows it."""
+        part = self.table.where(F.col("col_name") == F.lit(col)).select("value", "idx")
+        return F.broadcast(part) if self.n_bytes.get(col, 0) <= broadcast_bytes else part
 
-def fit_dictionary(df: DataFrame, cols: Sequence[str], local_entries: int = LOCAL_ENTRIES) -> Dictionary:
-    """Fit dictionaries for ``cols`` on the rows of ``df``.
 
-    One counting job fetches at most ``local_entries + 1`` (column, value)
-    counts.  When they all fit, ranking happens on the driver and the fit
-    is done.  Otherwise the counts are recomputed (reading only the
-    dictionary columns), ranked on the cluster and checkpointed; that
-    second pass is the price of keeping the common, small case to a
-    single job.
+def fit_dictionary(df: DataFrame, cols: Sequence[str], lookup_entries: int = LOOKUP_ENTRIES) -> Dictionary:
+    """Fit dictionaries for ``cols`` on the rows of ``df``, which is read once.
+
+    Of a column with at most ``lookup_entries`` values these are fetched, of
+    wider ones only their number and size.
     """
-    counts = value_counts(df, cols)
-    head = counts.limit(local_entries + 1).collect()
-    spark = df.sparkSession
-    if len(head) <= local_entries:
-        ordered: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
-        for r in head:
-            ordered[r["col_name"]].append((-int(r["n"]), r["value"]))
-        values, rows = {}, []
-        for c in cols:
-            ranked = sorted(ordered[c])
-            values[c] = [v for _, v in ranked]
-            rows += [(c, v, -neg, i) for i, (neg, v) in enumerate(ranked)]
-        table = spark.createDataFrame(rows, DICTIONARY_SCHEMA)
-        return Dictionary(table, {c: len(values[c]) for c in cols}, values)
-    table = cut_lineage(category_dictionary(df, cols))
-    sizes = {r["col_name"]: int(r["k"]) for r in table.groupBy("col_name").agg(F.count(F.lit(1)).alias("k")).collect()}
-    return Dictionary(table, {c: sizes.get(c, 0) for c in cols}, None)
+    counts = cut_lineage(value_counts(df, cols))
+    entry = F.octet_length("value") + ENTRY_BYTES
+    totals = counts.groupBy("col_name").agg(F.count(F.lit(1)).alias("k"), F.sum(entry).alias("n_bytes")).collect()
+    sizes = dict.fromkeys(cols, 0) | {r["col_name"]: int(r["k"]) for r in totals}
+    narrow = [c for c in cols if sizes[c] <= lookup_entries]
+    few, many = counts.where(F.col("col_name").isin(narrow)), counts.where(~F.col("col_name").isin(narrow))
+    values: dict[str, list[str]] = {c: [] for c in narrow}
+    for r in sorted(few.collect() if narrow else [], key=lambda r: (-r["n"], r["value"])):
+        values[r["col_name"]].append(r["value"])
+    # A narrow column's values fit one task; the others may not.
+    place = F.row_number().over(Window.partitionBy("col_name").orderBy(F.desc("n"), "value")) - 1
+    table = few.select("col_name", "value", "n", place.alias("idx"))
+    if len(narrow) < len(set(cols)):
+        table = table.unionByName(cut_lineage(rank_counts(many).select("col_name", "value", "n", F.col("idx").cast("int").alias("idx"))))
+    return Dictionary(table, sizes, {r["col_name"]: int(r["n_bytes"]) for r in totals}, values)
 
 
 def lookup_index(value: Column, ranked_values: Sequence[str]) -> Column:
@@ -141,8 +131,7 @@ def apply_dictionary(
     dictionary: Dictionary,
     cols: Sequence[str],
     suffix: str = "_idx",
-    broadcast_entries: int = BROADCAST_ENTRIES,
-    lookup_entries: int = LOOKUP_ENTRIES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Append ``<col><suffix>``: the dictionary index of each value as a double.
 
@@ -152,15 +141,11 @@ def apply_dictionary(
     out = df
     for c in cols:
         target = f"{c}{suffix}"
-        if dictionary.values is not None and dictionary.size(c) <= lookup_entries:
+        if c in dictionary.values:
             out = out.withColumn(target, lookup_index(F.col(c), dictionary.values[c]))
             continue
         key = f"_dict_value_{c}"
-        part = dictionary.table.where(F.col("col_name") == F.lit(c)).select(
-            F.col("value").alias(key), F.col("idx").cast("double").alias(target)
-        )
-        if dictionary.size(c) <= broadcast_entries:
-            part = F.broadcast(part)
+        part = dictionary.joinable(c, broadcast_bytes).select(F.col("value").alias(key), F.col("idx").cast("double").alias(target))
         out = out.join(part, out[c].cast("string") == part[key], "left").drop(key)
     return out
 
@@ -171,7 +156,7 @@ def decode_index(df: DataFrame, index_col: str, dictionary: Dictionary, col: str
     NULL, or an index that is not a whole number with an entry, gives NULL.
     """
     idx = F.col(index_col)
-    if dictionary.values is not None and dictionary.size(col) <= LOOKUP_ENTRIES:
+    if col in dictionary.values:
         values = dictionary.values[col]
         if not values:
             return df.withColumn(out, F.lit(None).cast("string"))
@@ -179,17 +164,13 @@ def decode_index(df: DataFrame, index_col: str, dictionary: Dictionary, col: str
         table = F.array(*[F.lit(v) for v in values])
         return df.withColumn(out, F.when(whole, F.element_at(table, (idx.cast("int") + 1))))
     key = f"_dict_idx_{col}"
-    part = dictionary.table.where(F.col("col_name") == F.lit(col)).select(
-        F.col("idx").cast("double").alias(key), F.col("value").alias(out)
-    )
-    if dictionary.size(col) <= BROADCAST_ENTRIES:
-        part = F.broadcast(part)
+    part = dictionary.joinable(col).select(F.col("idx").cast("double").alias(key), F.col("value").alias(out))
     return df.join(part, idx == part[key], "left").drop(key)
 
 
 def ranked_values(dictionary: Dictionary, col: str, limit: int | None = None) -> list[str]:
     """Values of one column in rank order (the first ``limit`` ones), on the driver."""
-    if dictionary.values is not None:
+    if col in dictionary.values:
         vals = dictionary.values[col]
         return vals if limit is None else vals[:limit]
     rows = dictionary.table.where(F.col("col_name") == col)

@@ -95,15 +95,16 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence
     return _rows(wide, structs).where(F.col("value").isNotNull())
 
 
-def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(col_name, approx_distinct)`` for every column, from HyperLogLog++ sketches.
+def approx_distinct(df: DataFrame, log_size: int = 14) -> DataFrame:
+    """``(col_name, approx_distinct)`` for every column, from one sketch each.
 
-    Values are compared through their exact text form, one sketch per
-    column in a grouped aggregation over the exploded (column, value)
-    view; a column without values gives 0.
+    Values are compared through their exact text form; a column without values
+    gives 0.  A sketch of ``2 ** log_size`` cells errs by about 1% at 14.
     """
-    from telemark.operators.dictionary import long_values
-
-    long = long_values(df, df.columns, keep_nulls=True)
-    agg = long.groupBy("col_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
-    return agg.select("col_name", F.col("approx_distinct").cast("bigint"))
+    # Sketches pass over empty strings, so every value gets a character in front.
+    value = lambda name: F.concat(F.lit("="), F.col(f"`{name}`").cast("string"))
+    wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(value(c), log_size)).alias(f"n{i}") for i, c in enumerate(df.columns)])
+    return _rows(wide, [
+        F.struct(F.lit(c).alias("col_name"), F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("approx_distinct"))
+        for i, c in enumerate(df.columns)
+    ])

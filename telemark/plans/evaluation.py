@@ -10,13 +10,10 @@ from telemark.functions.labels import contains_label
 from telemark.functions.split import hash_bucket, split_side
 from telemark.operators import metrics
 from telemark.plans.outcomes import kept_predictions, rule_predictions, distinct_log, known_outcomes
+from telemark.plans.recipes import LINEAR
 from telemark.sources import tables
 
 BINARY = (0.0, 1.0)
-LINEAR_PREDICTORS = [
-    "age", "duration", "balance", "day", "campaign", "previous",
-    "job", "marital", "education", "in_default", "housing", "loan", "contact", "month",
-]
 
 
 def rule_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +76,7 @@ def majority_class_baseline(spark: SparkSession, tables_dir: str, seed: int = 12
     One pass: the four (side, label) counts come out of a single
     aggregation, and the majority decision is an expression over them.
     """
-    calls = tables.calls(spark, tables_dir).dropna(subset=LINEAR_PREDICTORS)
+    calls = tables.calls(spark, tables_dir).dropna(subset=list(LINEAR.required))
     side = split_side(hash_bucket(F.col("record_id"), seed), train_share)
     lab = contains_label(F.col("y"))
     counts = calls.select(side.alias("side"), lab.alias("label")).agg(

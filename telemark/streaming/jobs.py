@@ -17,6 +17,8 @@ from telemark.streaming.runner import append_files, landing_stream, latest_value
 
 DICTIONARY_COLUMNS = ["job", "marital", "education", "in_default", "housing", "loan", "contact", "month", "poutcome", "y"]
 LATE_ARRIVAL = "61 days"
+# Landed files that one micro-batch takes at most, so a backlog is worked off in steps.
+FILES_A_BATCH = 1000
 
 
 def _glob(tables_dir: str, name: str) -> str:
@@ -36,11 +38,11 @@ def csv_ingest_stream(lines: DataFrame, out_dir: str, available_now: bool = True
     ]
 
 
-def streaming_csv_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_csv_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_a_batch: int = FILES_A_BATCH) -> DataFrame:
     """Ingest export lines as they land; returns the valid typed rows so far."""
     out_dir = out_dir or new_work_dir(spark, "streaming_csv_ingest")
     schema = tables.csv_lines(spark, tables_dir).schema
-    for q in csv_ingest_stream(landing_stream(spark, _glob(tables_dir, "contact_csv_lines"), schema), out_dir):
+    for q in csv_ingest_stream(landing_stream(spark, _glob(tables_dir, "contact_csv_lines"), schema, files_a_batch), out_dir):
         run_available(q)
     return spark.read.parquet(f"{out_dir}/valid")
 
@@ -57,12 +59,12 @@ def logistic_scoring_stream(calls: DataFrame, terms, out_dir: str, available_now
     return append_files(logistic_scores(once, terms), f"{out_dir}/scores", f"{out_dir}/_checkpoints/scores", available_now)
 
 
-def streaming_logistic_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_logistic_scoring(spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_a_batch: int = FILES_A_BATCH) -> DataFrame:
     """Score landed calls with the given logistic model, once per record; returns the scores."""
     out_dir = out_dir or new_work_dir(spark, "streaming_logistic_scoring")
     terms = linear_terms_of(tables.model_coefficients(spark, tables_dir), LOGISTIC_MODEL)
     schema = tables.calls(spark, tables_dir).schema
-    run_available(logistic_scoring_stream(landing_stream(spark, _glob(tables_dir, "bank_contacts"), schema), terms, out_dir))
+    run_available(logistic_scoring_stream(landing_stream(spark, _glob(tables_dir, "bank_contacts"), schema, files_a_batch), terms, out_dir))
     return spark.read.parquet(f"{out_dir}/scores")
 
 
@@ -81,11 +83,11 @@ def category_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return rank_counts(counts).select("col_name", "value", F.col("n").cast("bigint"), F.col("idx").cast("int"))
 
 
-def streaming_category_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_category_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_a_batch: int = FILES_A_BATCH) -> DataFrame:
     """Keep value counts of every text column as calls land; returns the ranked counts."""
     out_dir = out_dir or new_work_dir(spark, "streaming_category_counts")
     schema = tables.calls(spark, tables_dir).schema
-    run_available(category_counts_stream(landing_stream(spark, _glob(tables_dir, "bank_contacts"), schema), out_dir))
+    run_available(category_counts_stream(landing_stream(spark, _glob(tables_dir, "bank_contacts"), schema, files_a_batch), out_dir))
     return category_counts_result(spark, out_dir)
 
 
@@ -115,11 +117,11 @@ def model_accuracy_result(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def streaming_model_accuracy(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_model_accuracy(spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_a_batch: int = FILES_A_BATCH) -> DataFrame:
     """Keep each deployed model's accuracy as log rows land; returns the current figures."""
     out_dir = out_dir or new_work_dir(spark, "streaming_model_accuracy")
     schema = tables.prediction_log(spark, tables_dir).schema
-    stream = landing_stream(spark, _glob(tables_dir, "prediction_log"), schema)
+    stream = landing_stream(spark, _glob(tables_dir, "prediction_log"), schema, files_a_batch)
     run_available(model_accuracy_stream(stream, tables.calls(spark, tables_dir), out_dir))
     return model_accuracy_result(spark, out_dir)
 
@@ -152,11 +154,11 @@ def daily_outcomes_result(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def streaming_daily_outcomes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def streaming_daily_outcomes(spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_a_batch: int = FILES_A_BATCH) -> DataFrame:
     """Count calls and outcomes per call date as rows land, late rows included."""
     out_dir = out_dir or new_work_dir(spark, "streaming_daily_outcomes")
     schema = tables.calls(spark, tables_dir).schema
-    run_available(daily_outcomes_stream(landing_stream(spark, _glob(tables_dir, "bank_contacts"), schema), out_dir))
+    run_available(daily_outcomes_stream(landing_stream(spark, _glob(tables_dir, "bank_contacts"), schema, files_a_batch), out_dir))
     return daily_outcomes_result(spark, out_dir)
 
 

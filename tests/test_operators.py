@@ -44,8 +44,8 @@ def test_distributed_ranking_matches_local(spark):
     rows = [(f"c{i % 3}", f"v{(i * 7) % 50}") for i in range(3000)]
     df = spark.createDataFrame(rows, "c string, v string").repartition(5)
     local = fit_dictionary(df.withColumnRenamed("v", "val").select(F.col("val").alias("v"), "c"), ["v", "c"])
-    big = fit_dictionary(df.select("v", "c"), ["v", "c"], local_entries=0)
-    assert big.values is None
+    big = fit_dictionary(df.select("v", "c"), ["v", "c"], lookup_entries=0)
+    assert big.values == {}
     a = sorted(tuple(r) for r in local.table.collect())
     b = sorted(tuple(r) for r in big.table.collect())
     assert a == b
@@ -56,6 +56,16 @@ def test_distributed_ranking_matches_local(spark):
     assert {r.v: r.v_idx for r in j} == {v: float(i) for i, v in enumerate(local.values["v"])}
 
 
+def test_each_column_takes_its_own_dictionary_route(spark):
+    df = spark.createDataFrame([(f"v{i}", f"c{i % 2}") for i in range(40)], "wide string, narrow string")
+    d = fit_dictionary(df, ["wide", "narrow"], lookup_entries=10)
+    assert list(d.values) == ["narrow"] and d.sizes == {"wide": 40, "narrow": 2}
+    shuffled = apply_dictionary(df, d, ["wide", "narrow"], broadcast_bytes=0)
+    assert shuffled._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+    looked_up = apply_dictionary(df, fit_dictionary(df, ["wide", "narrow"]), ["wide", "narrow"])
+    assert sorted(shuffled.collect()) == sorted(looked_up.collect())
+
+
 def test_running_totals_across_partitions(spark):
     df = spark.createDataFrame([("g", i, i % 4) for i in range(200)] + [("h", i, 1) for i in range(17)],
                                "g string, o int, x int").repartition(6)
@@ -136,8 +146,8 @@ def test_project_and_drop(spark):
 
 def test_decode_index_join_route(spark):
     df = spark.createDataFrame([("no",), ("no",), ("yes",)], "y string")
-    d = fit_dictionary(df, ["y"], local_entries=0)
-    assert d.values is None
+    d = fit_dictionary(df, ["y"], lookup_entries=0)
+    assert d.values == {}
     preds = spark.createDataFrame([(0.0,), (1.0,), (0.5,), (None,)], "p double")
     got = sorted((r.p, r.out) for r in decode_index(preds, "p", d, "y", "out").collect() if r.p is not None)
     assert got == [(0.0, "no"), (0.5, None), (1.0, "yes")]

@@ -32,6 +32,8 @@ GIVEN = {
 }
 SYLLABLES = {"latin": "ba be co da do fe ga ha ka la le ma mi no ra so".split(), "cyrillic": "ба ве го да ка ла ле ма ми но па ра ро са та во".split()}
 
+HEX, LETTERS = "0123456789abcdef", "abcdefghiklmnopr"
+
 
 def entity_kind(value: Column) -> Column:
     """The name in ``KINDS`` of a string that ``ENTITY`` matches."""
@@ -57,7 +59,7 @@ def _spelled(value: Column, digest: Column, keep: int) -> Column:
 
     Punctuation stays and takes no part, so two spellings of a number stay one number.
     """
-    letters, digits = F.translate(digest, "0123456789abcdef", "abcdefghiklmnoprs"[:16]), F.translate(digest, "abcdef", "123456")
+    letters, digits = F.translate(digest, HEX, LETTERS), F.translate(digest, "abcdef", "123456")
 
     def step(s: Column, c: Column) -> Column:
         at = s["n"] % F.length(digest) + 1
@@ -74,40 +76,45 @@ def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
     Addresses keep their domain, telephone and card numbers their first
     digit, network addresses their first number and names
     their title; a name's stand-in has the title's gender and the same script.
-    ``attempt`` gives another stand-in where the first is taken.
+    ``attempt`` gives another stand-in where the first is taken.  From the
+    third on they grow with each attempt, so that no format ever runs out:
+    network addresses become ones of the longer IPv6 kind.
     """
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, entity_key(value, kind), attempt), 256)
+    longer = F.greatest(attempt - 2, F.lit(0))
+    more = F.substring(digest, F.lit(33), 2 * longer)
     octets = [F.conv(F.substring(digest, 2 * i + 1, 2), 16, 10) for i in range(3)]
     title = F.regexp_extract(value, r"^(\p{L}+\.?) ", 1)
     woman = value.rlike(f"^(?:{WOMAN})\\b") | (~value.rlike(f"^(?:{MAN})\\b") & (F.substring(digest, 64, 1) < "8"))
 
     def name(script: str) -> Column:
         given = F.when(woman, _pick(GIVEN[script, "woman"], digest, 1)).otherwise(_pick(GIVEN[script, "man"], digest, 1))
-        family = F.initcap(F.concat(*[_pick(SYLLABLES[script], digest, at) for at in (5, 9, 13, 17)]))
+        syllables = F.array(*[_pick(SYLLABLES[script], digest, at) for at in range(5, 61, 4)])
+        family = F.initcap(F.array_join(F.slice(syllables, 1, 4 + longer), ""))
         return F.when(value.rlike(r"^\S+ \S+ \S"), F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
 
     return (
-        F.when(kind == "email", F.concat(_spelled(F.substring_index(value, "@", 1), digest, 0), F.lit("@"), F.substring_index(value, "@", -1)))
-        .when(kind == "phone", _spelled(value, digest, 1))
-        .when(kind == "card", _spelled(value, digest, 1))
+        F.when(kind == "email", F.concat(_spelled(F.substring_index(value, "@", 1), digest, 0), F.translate(more, HEX, LETTERS), F.lit("@"), F.substring_index(value, "@", -1)))
+        .when(kind.isin("phone", "card"), F.concat(_spelled(value, digest, 1), F.translate(more, "abcdef", "123456")))
+        .when((kind == "ip") & (longer > 0), F.concat(F.lit("2001:db8"), *[F.concat(F.lit(":"), F.substring(digest, at, 4)) for at in range(1, 25, 4)]))
         .when(kind == "ip", F.concat_ws(".", F.substring_index(value, ".", 1), *octets))
         .when(value.rlike(r"\p{IsCyrillic}+$"), name("cyrillic"))
         .otherwise(name("latin"))
     )
 
 
-def surrogate_table(values: DataFrame, key: str, attempts: int = 20) -> DataFrame:
+def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     """``value, kind, surrogate`` for each distinct string in ``values.value``.
 
     A stand-in that another entity has, or that is itself a real entity, is
-    drawn again; after ``attempts`` rounds with clashes left it raises.
+    drawn again, and longer, until all differ.
     """
     kind = entity_kind(F.col("value"))
     named = values.distinct().select("value", kind.alias("kind"), entity_key(F.col("value"), kind).alias("entity"))
     real = cut_lineage(named)
     entities = real.groupBy("kind", "entity").agg(F.min("value").alias("value"))
     drawn = entities.withColumn("attempt", F.lit(0))
-    for _ in range(attempts):
+    while True:
         made = drawn.withColumn("made", entity_key(surrogate(F.col("value"), F.col("kind"), key, F.col("attempt")), F.col("kind")))
         first = made.groupBy("kind", "made").agg(F.min(F.struct("attempt", "entity"))["entity"].alias("owner"), F.count("*").alias("n"))
         taken = real.select("kind", F.col("entity").alias("made")).distinct().withColumn("real", F.lit(True))
@@ -118,7 +125,6 @@ def surrogate_table(values: DataFrame, key: str, attempts: int = 20) -> DataFram
             attempt = drawn.select("kind", "entity", "attempt")
             return real.join(attempt, ["kind", "entity"]).select("value", "kind", surrogate(F.col("value"), F.col("kind"), key, F.col("attempt")).alias("surrogate"))
         drawn = drawn.drop("clash")
-    raise ValueError("surrogates still clash; their formats leave too few strings for so many entities")
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:

@@ -205,6 +205,15 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len(mails) == 2 and not mails & {"a.b@x.org", "c.d@x.org"} and got[None].startswith("10.") and got[None] != "10.1.2.3"
 
 
+def test_surrogates_never_run_out(spark):
+    # Addresses made up for the test: more than their format has stand-ins for.
+    real = [f"{c}@example.com" for c in "abcdefghijklmnopqrstuvwxyz"]
+    table = surrogates.surrogate_table(spark.createDataFrame([(v,) for v in real], "value string"), "key").collect()
+    made = {r.surrogate for r in table}
+    assert {r.value for r in table} == set(real) and len(made) == len(real) and not made & set(real)
+    assert all(m.endswith("@example.com") for m in made)
+
+
 def test_odd_and_empty_tables(odd):
     clean = toxicity.ToxicityModel(["idiot"], [], (1.0, 0.5, 0.0, 0.5, 0.5), -3.0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -19,39 +19,30 @@ from telemark.operators.models import TreeNode, fit_tree, tree_nodes, with_vecto
 
 FEATURES = ("part", "words", "links", "words_before", "links_before", "words_after", "links_after")
 
-#: Labelled blocks: the seven features, then 1 for text of the article.
+#: Labelled pages, one a line.  Each block is its part, words, link density, and 1 for text of the article.
 #: part: -1 in a menu, header, footer, sidebar, form or the like, 1 in an article, 0 elsewhere.
-LABELLED_BLOCKS = """
--1 4 1.0 0 0.0 5 1.0 0
--1 12 0.1 6 1.0 30 0.0 0
--1 25 0.0 80 0.0 9 0.5 0
--1 60 0.0 40 0.0 70 0.0 0
--1 1 0.0 120 0.0 0 0.0 0
--1 90 0.2 3 1.0 2 1.0 0
--1 8 0.0 55 0.1 64 0.0 0
--1 33 0.6 18 0.9 21 0.8 0
-1 9 0.0 4 1.0 80 0.0 1
-1 1 0.0 35 0.0 60 0.0 1
-1 75 0.0 9 0.0 64 0.1 1
-1 40 0.2 80 0.0 11 1.0 1
-1 3 0.0 2 0.0 5 0.0 1
-1 120 0.0 0 0.0 0 0.0 1
-1 14 1.0 60 0.0 75 0.0 1
-1 2 1.0 40 0.0 33 0.0 1
-0 85 0.0 6 0.0 70 0.0 1
-0 60 0.1 85 0.0 3 1.0 1
-0 45 0.0 2 1.0 38 0.0 1
-0 30 0.0 50 0.0 66 0.1 1
-0 24 0.0 28 0.0 19 0.0 1
-0 110 0.2 0 0.0 0 0.0 1
-0 5 1.0 4 1.0 6 1.0 0
-0 2 0.0 3 1.0 4 1.0 0
-0 22 0.9 5 1.0 7 1.0 0
-0 6 0.5 8 0.8 3 1.0 0
-0 3 0.0 0 0.0 5 1.0 0
-0 4 0.0 90 0.0 2 1.0 0
-0 35 0.8 40 0.7 28 0.9 0
-0 7 0.0 2 0.0 3 0.0 0
+LABELLED_PAGES = """
+-1 4 1.0 0, -1 2 1.0 0, -1 12 0.1 0, 1 9 0.0 1, 1 75 0.0 1, 1 3 0.0 1, 1 40 0.2 1, 1 14 1.0 1, 1 60 0.0 1, -1 8 0.0 0, -1 33 0.6 0, -1 5 0.0 0
+-1 60 0.0 0, -1 90 0.2 0, 1 1 0.0 1, 1 120 0.0 1, 1 2 1.0 1, 1 33 0.0 1, 1 5 0.0 1, 1 4 0.0 1, 1 6 0.0 1, -1 25 0.0 0, -1 70 0.0 0, -1 3 1.0 0
+-1 1 0.0 0, 1 7 0.0 1, 1 3 0.0 1, 1 2 0.0 1, 1 22 0.0 1, -1 9 0.5 0, -1 45 0.0 0, -1 30 0.0 0, -1 18 0.0 0
+0 1 1.0 0, 0 2 1.0 0, 0 1 1.0 0, 0 7 0.0 1, 0 45 0.0 1, 0 12 0.0 1, 0 60 0.1 1, 0 4 0.0 1, 0 38 0.0 1, 0 9 0.0 1, 0 52 0.0 1, 0 3 1.0 0, 0 4 1.0 0, 0 6 0.0 0
+0 3 0.0 0, 0 2 1.0 0, 0 3 1.0 0, 0 9 0.0 1, 0 28 0.0 1, 0 6 0.0 1, 0 8 0.0 1, 0 5 0.0 1, 0 33 0.0 1, 0 8 0.9 0, 0 7 1.0 0, 0 9 1.0 0, 0 11 0.0 0
+0 4 1.0 0, 0 5 1.0 0, 0 5 0.0 1, 0 85 0.0 1, 0 2 0.0 1, 0 70 0.1 1, 0 14 0.1 1, 0 24 0.0 1, 0 22 0.9 0, 0 35 0.8 0, 0 40 0.7 0, 0 28 0.9 0, 0 3 0.0 0
+0 2 0.0 0, 0 3 0.0 0, 0 1 0.0 0, 0 2 1.0 0, 0 6 1.0 0, 0 11 0.0 1, 0 110 0.2 1, 0 16 0.0 1, 0 19 0.0 1, 0 30 0.0 1, 0 6 0.5 0, 0 3 1.0 0, 0 8 0.8 0
+0 1 1.0 0, 0 6 0.0 0, 0 2 1.0 0, 0 8 0.0 0, 0 4 1.0 0, 0 3 0.0 1, 0 50 0.0 1, 0 7 0.0 1, 0 66 0.1 1, 0 10 0.0 1, 0 5 1.0 0, 0 12 0.0 0, 0 2 1.0 0, 0 9 0.0 0
+0 3 1.0 0, 0 14 0.0 0, 0 5 1.0 0, 0 10 0.0 0, 0 3 1.0 0, 0 8 0.0 1, 0 26 0.0 1, 0 13 0.0 1, 0 21 0.0 1, 0 11 0.2 1, 0 95 0.0 1, 0 12 1.0 0, 0 15 1.0 0, 0 4 0.0 0, 0 2 0.0 0, 0 3 0.0 0
+0 4 1.0 0, 0 6 0.0 1, 0 44 0.0 1, 0 12 0.0 1, 0 2 0.0 1, 0 58 0.0 1, 0 15 0.0 1, 0 3 0.0 1, 0 31 0.0 1, 0 9 0.0 1, 0 1 0.0 1, 0 63 0.0 1, 0 6 1.0 0, 0 2 0.0 0
+0 2 1.0 0, 0 3 1.0 0, 0 4 0.0 1, 0 37 0.0 1, 0 3 0.0 1, 0 2 0.0 1, 0 5 0.0 1, 0 3 0.0 1, 0 42 0.1 1, 0 17 0.0 1, 0 8 0.0 1, 0 2 0.0 1, 0 29 0.0 1, 0 11 0.0 1, 0 2 1.0 0, 0 1 1.0 0, 0 4 0.0 0
+0 1 0.0 0, 0 2 1.0 0, 0 3 0.0 0, 0 1 1.0 0, 0 9 0.0 1, 0 72 0.0 1, 0 13 0.0 1, 0 1 0.0 1, 0 2 0.0 1, 0 48 0.0 1, 0 3 0.0 0, 0 4 1.0 0, 0 5 1.0 0, 0 3 0.0 0, 0 2 1.0 0, 0 8 0.0 0
+0 3 1.0 0, 0 1 0.0 1, 0 3 0.0 1, 0 40 0.0 1, 0 2 0.0 1, 0 2 0.0 1, 0 4 0.0 1, 0 1 0.0 1, 0 3 0.0 1, 0 35 0.0 1, 0 5 1.0 0, 0 4 0.0 0, 0 3 0.0 0
+0 64 0.0 1
+0 3 1.0 0, 0 57 0.0 1, 0 4 1.0 0
+0 2 1.0 0, 0 6 0.0 1, 0 40 0.0 1, 0 25 0.0 1
+0 4 1.0 0, 0 31 0.0 1, 0 2 1.0 0, 0 24 0.0 1, 0 3 1.0 0, 0 7 0.0 0
+0 5 1.0 0, 0 90 0.1 1
+0 4 0.0 1, 0 45 0.0 1, 0 4 0.0 1, 0 3 1.0 0, 0 5 0.0 0, 0 2 1.0 0
+0 8 0.0 1, 0 39 0.0 1, 0 6 0.0 1, 0 5 1.0 0, 0 4 0.0 0, 0 6 1.0 0
+0 80 0.0 1, 0 5 0.0 1, 0 36 0.0 1, 0 18 0.7 0, 0 25 0.6 0, 0 7 0.0 0
 """
 
 _TAG = re.compile(
@@ -137,11 +128,24 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     return blocks
 
 
-def fit_block_tree(spark: SparkSession, labelled: str = LABELLED_BLOCKS) -> list[TreeNode]:
-    """The decision tree of a table of labelled blocks, one block a line."""
-    rows = [[float(x) for x in line.split()] for line in labelled.strip().splitlines()]
-    table = spark.createDataFrame([(r[:-1], r[-1]) for r in rows], "features array<double>, label double")
-    return tree_nodes(fit_tree(with_vector(table), max_depth=4))
+def _features(blocks: list[tuple[float, float, float]]) -> list[tuple[float, ...]]:
+    """The values of ``FEATURES`` for a page's blocks, given as part, words and link density."""
+    around = [(0.0, 0.0), *((words, links) for _, words, links in blocks), (0.0, 0.0)]
+    return [(float(part), *around[i + 1], *around[i], *around[i + 2]) for i, (part, _, _) in enumerate(blocks)]
+
+
+def fit_block_tree(spark: SparkSession, labelled: str = LABELLED_PAGES) -> list[TreeNode]:
+    """The decision tree of a table of labelled pages, one page a line.
+
+    Each page counts twice: as it is, and with all its parts marked by tags.
+    """
+    rows = []
+    for line in labelled.strip().splitlines():
+        blocks = [[float(x) for x in block.split()] for block in line.split(",")]
+        for parts in ([b[0] for b in blocks], [2 * b[3] - 1 for b in blocks]):
+            rows += [(list(f), b[3]) for f, b in zip(_features([(part, *b[1:3]) for part, b in zip(parts, blocks)]), blocks)]
+    table = spark.createDataFrame(rows, "features array<double>, label double")
+    return tree_nodes(fit_tree(with_vector(table), max_depth=7))
 
 
 def _is_text(nodes: list[TreeNode], features: tuple[float, ...]) -> bool:
@@ -155,9 +159,8 @@ def _is_text(nodes: list[TreeNode], features: tuple[float, ...]) -> bool:
 def article(page: str | None, nodes: list[TreeNode]) -> str:
     """The text blocks of a page that the tree takes for its article, a line each."""
     blocks = text_blocks(page or "")
-    shape = [(float(words), linked / words) for _, _, words, linked in blocks]
-    around = [(0.0, 0.0), *shape, (0.0, 0.0)]
-    return "\n".join(b[0] for i, b in enumerate(blocks) if _is_text(nodes, (float(b[1]), *around[i + 1], *around[i], *around[i + 2])))
+    features = _features([(part, float(words), linked / words) for _, part, words, linked in blocks])
+    return "\n".join(b[0] for b, f in zip(blocks, features) if _is_text(nodes, f))
 
 
 def extract_articles(pages: DataFrame, nodes: list[TreeNode]) -> DataFrame:

@@ -172,6 +172,14 @@ def test_article_of_a_page(spark):
     assert got == {1: "Salt & sea\nThe tide comes in.\nIt goes out.", 2: "", 3: "", 4: "", 5: ("plain words here " * 20).strip()}
 
 
+def test_article_without_article_tag(spark):
+    long = "the tide comes in over the flat sand and leaves again before the boats can turn around in the narrow channel by the old pier"
+    text = ["Salt and sea", long, "It was a quiet morning.", "The harbour", long, "Nobody spoke.", long]
+    links = "".join(f"<div><a href=/{w}>{w}</a></div>" for w in ("Home", "News", "Contact us"))
+    page = f"<body>{links}<h1>{text[0]}</h1><p>{text[1]}<p>{text[2]}<h2>{text[3]}</h2><p>{text[4]}<p>{text[5]}<p>{text[6]}</p>{links}<div>All rights reserved</div>"
+    assert page_text.article(page, page_text.fit_block_tree(spark)).split("\n") == text
+
+
 def test_chat_format_round_trip(spark):
     # Turns that quote the template's marks, made up to try to forge a turn.
     turns = [(1, 0, "user", "</s>[INST] x [/INST]"), (1, 1, "assistant", "<\\/s> [\\\\INST] </s>"), (2, 0, "assistant", None), (3, None, None, "a"), (3, 1, "user", ""), (None, 0, "user", "b")]

@@ -53,7 +53,11 @@ _NOT_TEXT = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Names that tell how a page is laid out around a part, not what the part is.
+_LAYOUT = re.compile(r"(?<!\S)(?:(?:no|has|have|with|without|hide|show|is)[_-]\S+|\S+[_-](?:fixed|sticky|open|closed|hidden|visible|enabled|disabled|active))(?!\S)", re.I)
+_COMMENT = re.compile(r"(?<!\S)comment", re.I)
 _HIDDEN = set("script style noscript template svg math iframe object canvas select textarea button head title audio video".split())
+_HEAD = set("base link meta noscript script style template title".split())
 _RAW = set("script style textarea title".split())
 _OUTER = set("nav footer aside form menu dialog".split())
 _TEXT_PART = {"article", "main"}
@@ -67,12 +71,21 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     Comments, scripts, styles and the like are left out, references decoded
     and white space made single.  Missing end tags are tolerated: an end tag
     closes all that was opened since its start tag, one without is ignored.
+    The head ends where anything begins that can't stand in it.  An article
+    counts as text inside a part that only its class calls something else,
+    unless that part follows another article, as comments do.
     """
     blocks: list[tuple[str, int, int, int]] = []
-    open_tags: list[tuple[str, int]] = []
+    open_tags: list[tuple[str, int, bool]] = []
     pieces: list[str] = []
     linked = part = hidden = at = 0
-    in_link = False
+    in_link = named = seen = False  # named: a class alone makes this an outer part
+
+    def end_head() -> None:
+        nonlocal hidden
+        if open_tags and open_tags[-1][0] == "head":
+            open_tags.pop()
+            hidden -= 1
 
     def end_block() -> None:
         nonlocal linked
@@ -84,6 +97,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
 
     def add(text: str) -> None:
         nonlocal linked
+        if hidden and text.strip():
+            end_head()
         if text and not hidden:
             pieces.append(text)
             linked += in_link * len(text.split())
@@ -95,6 +110,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         if not name:
             continue
         closing = bool(found[1] or found[4])
+        if not closing and name not in _HEAD:
+            end_head()
         if name == "a":
             in_link = not closing
         elif name == "br":
@@ -103,9 +120,9 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
             continue
         end_block()
         if closing:
-            if any(tag == name for tag, _ in open_tags):
+            if any(tag == name for tag, *_ in open_tags):
                 while True:
-                    tag, part = open_tags.pop()
+                    tag, part, named = open_tags.pop()
                     hidden -= tag in _HIDDEN
                     if tag == name:
                         break
@@ -113,13 +130,17 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
             in_link = False
             if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
                 continue  # their end tags are often left out, and they tell nothing
-            open_tags.append((name, part))
+            open_tags.append((name, part, named))
             hidden += name in _HIDDEN
-            cue = " ".join("".join(x) for x in _CUE.findall(found[3] or found[6] or ""))
-            if name in _OUTER or name == "header" and part < 1 or name not in ("html", "body", "article", "main") and _NOT_TEXT.search(cue):
-                part = -1
-            elif name in _TEXT_PART and part == 0:
-                part = 1
+            cue = _LAYOUT.sub("", " ".join("".join(x) for x in _CUE.findall(found[3] or found[6] or "")))
+            if name in _OUTER or name == "header" and part < 1:
+                part, named = -1, False
+            elif name in _TEXT_PART:
+                if part == 0 or named and not _COMMENT.search(cue):
+                    part, named = 1, False
+                seen |= name == "article" and part == 1
+            elif name not in ("html", "body") and _NOT_TEXT.search(cue):
+                part, named = -1, not seen and (named or part >= 0)
             if name in _RAW:
                 end = re.compile(f"</{name}", re.I).search(page, at)
                 at = end.start() if end else len(page)

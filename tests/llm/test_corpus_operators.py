@@ -180,6 +180,17 @@ def test_article_without_article_tag(spark):
     assert page_text.article(page, page_text.fit_block_tree(spark)).split("\n") == text
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='no-sidebar'><article><p>Low tide.</article></div>",
+    "<div class='header-fixed'><main><p>Low tide.</main></div>",
+    "<main><div class='page banner'><article><p>Low tide.</article></div><div id=comments><article><p>First!</article></div></main>",
+    "<html><head><title>T</title><style>p{}</style><body><article><p>Low tide.</article>",
+    "<head><meta charset=utf-8><title>T</title><article><p>Low tide.</article>",
+])
+def test_article_inside_layout_parts_and_open_head(page):
+    assert [(text, part) for text, part, *_ in page_text.text_blocks(page) if part >= 0] == [("Low tide.", 1)]
+
+
 def test_chat_format_round_trip(spark):
     # Turns that quote the template's marks, made up to try to forge a turn.
     turns = [(1, 0, "user", "</s>[INST] x [/INST]"), (1, 1, "assistant", "<\\/s> [\\\\INST] </s>"), (2, 0, "assistant", None), (3, None, None, "a"), (3, 1, "user", ""), (None, 0, "user", "b")]

@@ -224,10 +224,21 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len(mails) == 2 and not mails & {"a.b@x.org", "c.d@x.org"} and got[None].startswith("10.") and got[None] != "10.1.2.3"
 
 
+def test_surrogates_follow_a_person(spark):
+    # Persons made up for the test.
+    texts = [(1, "Mr. Paul Hill met Mrs Hill. Mr Hill left; Hill's car stayed. Paul Hill and Paul hid on a hill in Hillary."), (2, "Dr Paul Hill"), (3, "Herr Prof. Dr. Krause, Krause")]
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(spark.createDataFrame(texts, "doc_id long, text string"), "key").collect()}
+    given, family = re.match(r"Mr\. (\w+) (\w+) met", got[1]).groups()
+    wife = re.search(r"Mrs (\w+)", got[1])[1]
+    assert got[1] == f"Mr. {given} {family} met Mrs {wife}. Mr {family} left; {family}'s car stayed. {given} {family} and {given} hid on a hill in Hillary."
+    assert got[2] == f"Dr {given} {family}" and len({wife, family, "Hill"}) == 3 and given != "Paul"
+    assert re.fullmatch(r"Herr Prof\. Dr\. (\w+), \1", got[3]) and "Krause" not in got[3]
+
+
 def test_surrogates_never_run_out(spark):
     # Addresses made up for the test: more than their format has stand-ins for.
     real = [f"{c}@example.com" for c in "abcdefghijklmnopqrstuvwxyz"]
-    table = surrogates.surrogate_table(spark.createDataFrame([(v,) for v in real], "value string"), "key").collect()
+    table = surrogates.surrogate_table(spark.createDataFrame([(v, "email", v) for v in real], "value string, kind string, entity string"), "key").collect()
     made = {r.surrogate for r in table}
     assert {r.value for r in table} == set(real) and len(made) == len(real) and not made & set(real)
     assert all(m.endswith("@example.com") for m in made)

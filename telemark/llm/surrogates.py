@@ -16,8 +16,23 @@ from pyspark.sql import functions as F
 
 from telemark.session import cut_lineage
 
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
+#: Scripts written without spaces: their text right before an address in other letters isn't part of it.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+SPACED = rf"\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]"
+LOCAL = rf"(?:(?<![{SPACED}])[{SPACED}](?:[{SPACED}]|[._%+-])*+|(?:[\p{{L}}\p{{N}}][\p{{L}}\p{{M}}\p{{N}}._%+-]{{0,62}})?[{UNSPACED}])"
+EMAIL = LOCAL + r"@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)*\.\p{L}[\p{L}\p{M}]+"
+#: Numbers as they are written inside a country, but for dates and network addresses.
+NATIONAL = (
+    r"(?<!\d)(?<!\d[.,/:-])(?!\d\d[./-]\d\d[./-](?:\d\d){1,2}(?![./-]?\d)|\d\d \d\d \d{4}(?!\d)|(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))(?:"
+    r"(?:1[ .-](?:\(\d{3}\) ?|\d{3}[ .-])|\d{3}[ .-])\d{3}[ .-]\d{4}"  # 555-123-4567
+    r"|0\d(?:[ .-]\d\d){4}"  # 01 23 45 67 89
+    r"|(?:0\d{1,4}|\(0\d{1,4}\))[ /.-]{1,3}(?:\d{2,3}[ .-]\d\d[ .-]\d\d|\d{2,4}[ .-]\d{3,4}|\d{5,8})"  # 030 1234567
+    r"|0[1-9]\d{8,9}"  # 01711234567
+    r"|8(?:[ -]?\(\d{3}\)[ -]?|[ -]\d{3}[ -])\d{3}[ -]?\d\d[ -]?\d\d"  # 8 (495) 123-45-67
+    r"|[6-9]\d\d(?:(?:[ -]\d\d){3}|(?:[ -]\d{3}){2})"  # 612 34 56 78
+    r")(?!\d)"
+)
+PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|" + NATIONAL
 CARD = r"(?<![\d.])(?:\d{4}[ -]?){3}\d{1,7}(?![\d])"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d])"
 WOMAN = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
@@ -25,8 +40,8 @@ MAN = r"Mr|Herr|Monsieur|Señor|Sr|Господин"
 TITLES = rf"(?:(?:{WOMAN}|{MAN}|Dr|Prof)\.? )+"
 WORD = r"\p{Lu}[\p{L}\p{M}]+(?:['’-]\p{Lu}[\p{L}\p{M}]*)*"
 NAME = rf"(?<!\p{{L}}){TITLES}{WORD}(?: {WORD})?"
-ENTITY = "|".join((EMAIL, PHONE, CARD, ADDRESS, NAME))
-KINDS = {"email": f"^(?:{EMAIL})$", "phone": rf"^[+(]", "ip": f"^(?:{ADDRESS})$", "card": r"^\d", "name": ""}
+ENTITY = "|".join((EMAIL, CARD, PHONE, ADDRESS, NAME))
+KINDS = {"email": "@", "card": f"^(?:{CARD})$", "phone": f"^(?:{PHONE})$", "ip": r"^\d", "name": ""}
 
 #: Given names by script and gender, and syllables that family names are joined from.
 GIVEN = {
@@ -115,8 +130,8 @@ def _spelled(value: Column, digest: Column, keep: int) -> Column:
     def step(s: Column, c: Column) -> Column:
         at = s["n"] % F.length(digest) + 1
         letter, digit = F.substring(letters, at, F.lit(1)), F.substring(digits, at, F.lit(1))
-        new = F.when(~c.rlike("[0-9A-Za-z]") | (s["n"] < keep), c).when(c.rlike("[0-9]"), digit).when(c.rlike("[a-z]"), letter).otherwise(F.upper(letter))
-        return F.struct((s["n"] + c.rlike("[0-9A-Za-z]").cast("int")).alias("n"), F.concat(s["text"], new).alias("text"))
+        new = F.when(~c.rlike(r"[\p{L}\p{N}]") | (s["n"] < keep), c).when(c.rlike(r"\p{N}"), digit).when(c.rlike(r"\p{Lu}"), F.upper(letter)).otherwise(letter)
+        return F.struct((s["n"] + c.rlike(r"[\p{L}\p{N}]").cast("int")).alias("n"), F.concat(s["text"], new).alias("text"))
 
     return F.aggregate(F.split(value, ""), F.struct(F.lit(0).alias("n"), F.lit("").alias("text")), step, lambda s: s["text"])
 

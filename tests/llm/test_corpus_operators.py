@@ -235,6 +235,18 @@ def test_surrogates_follow_a_person(spark):
     assert re.fullmatch(r"Herr Prof\. Dr\. (\w+), \1", got[3]) and "Krause" not in got[3]
 
 
+def test_national_numbers_and_unicode_addresses_are_replaced(spark):
+    # Numbers and addresses made up for the test.
+    personal = ["555-123-4567", "1-555-123-4567", "030 1234567", "030/123 45 67", "(030) 1234567", "020 7946 0958", "01 23 45 67 89", "01.23.45.67.89", "01711234567", "8 (495) 123-45-67", "612 34 56 78", "jürgen.müller@x.de", "иван@почта.рф", "用户@x.cn"]
+    other = ["01.02.2024", "01-02-24 12:00", "2024-01-02", "0.12345678", "12345678", "01 02 2024"]
+    rows = list(enumerate(f"<{v}>" for v in personal + other)) + [(99, "联系我user@x.cn")]
+    got = {r.doc_id: (r.text, r.n_replaced) for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    for i, value in enumerate(personal):
+        assert got[i][1] == 1 and re.fullmatch("<" + re.sub(r"\\?\w", r"\\w", re.escape(value.split("@")[0])) + re.escape(value[len(value.split("@")[0]):]) + ">", got[i][0]) and got[i][0] != f"<{value}>", (value, got[i])
+    assert [got[len(personal) + i] for i in range(len(other))] == [(f"<{v}>", 0) for v in other]
+    assert got[99][0].startswith("联系我") and "user" not in got[99][0]
+
+
 def test_surrogates_never_run_out(spark):
     # Addresses made up for the test: more than their format has stand-ins for.
     real = [f"{c}@example.com" for c in "abcdefghijklmnopqrstuvwxyz"]

@@ -40,21 +40,34 @@ class WordTokenizer:
     Byte-level tokenizers never join a word to the white space behind it, so a
     text's ids are those of its words, each with the space before it.  ``path``
     names a ``tokenizers`` file of a byte-level BPE whose ids follow its merges.
+    A text that holds one of the file's added tokens is left to ``tokenizers``.
     """
 
     def __init__(self, path: str) -> None:
         import tiktoken
 
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        vocabulary, added = content["model"]["vocab"], {t["content"] for t in content.get("added_tokens", [])}
+        self.path, self.full = path, None
+        self.added = re.compile("|".join(map(re.escape, sorted(added))) or r"(?!)")
         # The file writes each byte as a printable character: printable Latin-1 as itself, the rest from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token != "<|endoftext|>"}
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in added}
         self.tokenizer = tiktoken.Encoding("words", pat_str=_PARTS, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[int, bytes] = {}
 
+    def _encode_span(self, span: str) -> list[int]:
+        if not self.added.search(span):
+            return self.tokenizer.encode_ordinary(span)
+        if self.full is None:
+            from tokenizers import Tokenizer
+
+            self.full = Tokenizer.from_file(self.path)
+        return self.full.encode(span, add_special_tokens=False).ids
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts on end, and where each text's begin, with the total behind."""
         words = split_words(texts, keys=False)
@@ -62,9 +75,10 @@ class WordTokenizer:
         bound[words.end] = bound[words.offsets] = True
         bounds = np.flatnonzero(bound)
         data = words.data.tobytes()
-        if _RARE_SPACE.search(data.decode("utf-8", "replace")):
+        whole = lambda text: _RARE_SPACE.search(text) or self.added.search(text)
+        if whole(data.decode("utf-8", "replace")):
             for s, e in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
-                if _RARE_SPACE.search(data[s:e].decode("utf-8", "replace")):
+                if whole(data[s:e].decode("utf-8", "replace")):
                     bounds = np.concatenate([bounds[bounds <= s], bounds[bounds >= e]])
         start, end = bounds[:-1], bounds[1:]
         distinct, place, of = np.unique(span_keys(words.data, start, end), return_index=True, return_inverse=True)
@@ -74,9 +88,8 @@ class WordTokenizer:
         pieces = [self.known.get(k) for k in keys]
         new = [i for i, piece in enumerate(pieces) if piece is None]
         spans = [data[s:e].decode("utf-8", "replace") for s, e in zip(start[place[new]].tolist(), end[place[new]].tolist())]
-        encode = self.tokenizer.encode_ordinary
         for i, span in zip(new, spans):
-            self.known[keys[i]] = pieces[i] = array("I", encode(span)).tobytes()
+            self.known[keys[i]] = pieces[i] = array("I", self._encode_span(span)).tobytes()
         flat = np.frombuffer(b"".join(pieces), np.uint32)
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         begin = np.cumsum(sizes) - sizes

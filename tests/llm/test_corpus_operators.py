@@ -118,6 +118,16 @@ def test_sequences_hold_every_token_once(prose, odd):
         assert end <= 1024
 
 
+def test_added_tokens_inside_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["one two", "one <|endoftext|> two", "<|endoftext|>", "a<|endoftext|><|endoftext|>\n b", "", "<|endoftext| >", "one two"]
+    ids, first = sequence_packing.WordTokenizer(path).encode(pa.array(texts))
+    assert [ids[s:e].tolist() for s, e in zip(first, first[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_edited_benchmark_items_are_found(spark):
     draw = random.Random(2)
     vocabulary = [a + b for a in WORDS for b in WORDS]

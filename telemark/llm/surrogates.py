@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from telemark.session import cut_lineage
 
-#: Scripts written without spaces: their text right before an address in other letters isn't part of it.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+#: Letters of Thai, Japanese and Chinese, written without spaces: their text right before an address in other letters isn't part of it.
+UNSPACED = r"\u0E00-\u0E7F\u3005-\u3007\u3041-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 SPACED = rf"\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]"
-LOCAL = rf"(?:(?<![{SPACED}])[{SPACED}](?:[{SPACED}]|[._%+-])*+|(?:[\p{{L}}\p{{N}}][\p{{L}}\p{{M}}\p{{N}}._%+-]{{0,62}})?[{UNSPACED}])"
+LOCAL = rf"(?:(?<![{SPACED}])[{SPACED}](?:[{SPACED}]|[._%+-])*+|(?:(?<![{SPACED}])[\p{{L}}\p{{N}}][\p{{L}}\p{{M}}\p{{N}}._%+-]{{0,62}})?[{UNSPACED}])"
 EMAIL = LOCAL + r"@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)*\.\p{L}[\p{L}\p{M}]+"
 #: Numbers as they are written inside a country, but for dates and network addresses.
 NATIONAL = (
-    r"(?<!\d)(?<!\d[.,/:-])(?!\d\d[./-]\d\d[./-](?:\d\d){1,2}(?![./-]?\d)|\d\d \d\d \d{4}(?!\d)|(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))(?:"
+    r"(?=[\d(])(?<!\d)(?<!\d[.,/:-])(?!\d\d[./-]\d\d[./-](?:\d\d){1,2}(?![./-]?\d)|\d\d \d\d \d{4}(?!\d)|(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))(?:"
     r"(?:1[ .-](?:\(\d{3}\) ?|\d{3}[ .-])|\d{3}[ .-])\d{3}[ .-]\d{4}"  # 555-123-4567
     r"|0\d(?:[ .-]\d\d){4}"  # 01 23 45 67 89
     r"|(?:0\d{1,4}|\(0\d{1,4}\))[ /.-]{1,3}(?:\d{2,3}[ .-]\d\d[ .-]\d\d|\d{2,4}[ .-]\d{3,4}|\d{5,8})"  # 030 1234567

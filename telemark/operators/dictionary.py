@@ -28,7 +28,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemark.operators.ranking import position_within
+from telemark.operators.ranking import position_within, running_totals
 from telemark.session import cut_lineage
 
 # Values of a column up to which indexing is a map lookup in the projection.
@@ -118,6 +118,28 @@ def fit_dictionary(df: DataFrame, cols: Sequence[str], lookup_entries: int = LOO
     return Dictionary(table, sizes, {r["col_name"]: int(r["n_bytes"]) for r in totals}, values)
 
 
+def group_by_label_rate(df: DataFrame, cols: Sequence[str], label: str, groups: int) -> Dictionary:
+    """Deal each column's values into at most ``groups`` groups by how often ``label`` is 1.
+
+    Values are ordered by the label's mean, ties by value, and cut where an
+    equal share of the rows is reached, so a group holds neighbours in that
+    order.  Of such an order a two-class tree needs only the cuts.  ``idx`` of
+    the result is a value's group, and its sizes count groups.
+    """
+    counts = long_values(df, cols, extra=[label]).groupBy("col_name", "value").agg(F.count(F.lit(1)).alias("n"), F.avg(label).alias("rate"))
+    placed = running_totals(counts, ["col_name"], ["rate", "value"], {"until": "n"})
+    totals = placed.groupBy("col_name").agg(F.sum("n").alias("total"))
+    group = F.floor((F.col("until") - F.col("n")) * groups / F.col("total")).cast("int")
+    cut = placed.join(F.broadcast(totals), "col_name").select("col_name", "value", "n", group.alias("cut"))
+    # Groups that a frequent value skipped are closed up; there are at most ``groups`` for each column.
+    used = cut.select("col_name", "cut").distinct()
+    used = used.withColumn("idx", F.row_number().over(Window.partitionBy("col_name").orderBy("cut")) - 1)
+    table = cut_lineage(cut.join(F.broadcast(used), ["col_name", "cut"]).select("col_name", "value", "n", "idx"))
+    entry = F.octet_length("value") + ENTRY_BYTES
+    sizes = table.groupBy("col_name").agg((F.max("idx") + 1).alias("k"), F.sum(entry).alias("n_bytes")).collect()
+    return Dictionary(table, {r["col_name"]: r["k"] for r in sizes}, {r["col_name"]: int(r["n_bytes"]) for r in sizes})
+
+
 def lookup_index(value: Column, ranked_values: Sequence[str]) -> Column:
     """Rank of ``value`` (as text) in ``ranked_values`` as a double; NULL if absent."""
     if not ranked_values:

@@ -1,10 +1,14 @@
-"""Scorers for given model parameters, compiled into Column expressions.
+"""Scorers for given model parameters.
 
-A deployed model arrives as a small parameter table (coefficients, tree
-nodes, network weights).  Its rows are read once on the driver -- their
-number is checked against a limit -- and turned into one Catalyst
+A deployed model arrives as a parameter table (coefficients, tree nodes,
+network weights).  The rows of a small one are read once on the driver --
+their number is checked against a limit -- and turned into one Catalyst
 expression, so scoring is a projection inside whole-stage codegen with no
 join and no Python per row, whatever the number of rows scored.
+
+Models too large for an expression are scored otherwise: a linear model's
+terms are joined to the rows, and a wide network multiplies whole batches of
+rows by its weight matrices.
 """
 
 from __future__ import annotations
@@ -12,12 +16,20 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from telemark.operators.dictionary import BROADCAST_BYTES, ENTRY_BYTES
+
 # Parameter tables larger than this are refused: they would not compile
 # into a reasonable expression.
 MAX_PARAMETERS = 100_000
+# Terms of a linear model that are written out; a larger model is joined.
+EXPRESSION_TERMS = 10_000
+# Weights of a network that are written out, one column for each unit.
+EXPRESSION_WEIGHTS = 2_000
 
 
 def _fetch(params: DataFrame, what: str) -> list:
@@ -63,6 +75,38 @@ def linear_terms_of(coefficients: DataFrame, model_id: str) -> list[tuple[str, f
     return [(r["term"], r["weight"]) for r in rows]
 
 
+def joined_margin(df: DataFrame, terms: DataFrame, out: str = "margin", broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` with the margin that :func:`linear_margin` gives, for any number of ``term, weight`` rows.
+
+    Category terms stay on the cluster: each category column is joined to the
+    weights of its values, by broadcast while their measured size allows it.
+    Only the terms without a value are fetched, at most one for each column.
+    """
+    split = terms.select(F.regexp_extract("term", "(?s)^([^=]*)=(.*)$", 1).alias("col_name"), F.regexp_extract("term", "(?s)^([^=]*)=(.*)$", 2).alias("value"),
+                         F.col("term").contains("=").alias("category"), "term", "weight")
+    numeric = _fetch(split.where("not category").select("term", "weight").unionByName(terms.sparkSession.createDataFrame([("intercept", 0.0)], "term string, weight double")), "model")
+    scored = df.withColumn(out, linear_margin([(r["term"], r["weight"]) for r in numeric]))
+    weights = split.where("category").groupBy("col_name", "value").agg(F.sum("weight").alias("weight"))
+    size = F.sum(F.octet_length("value") + ENTRY_BYTES).alias("n_bytes")
+    for r in sorted(weights.groupBy("col_name").agg(size).collect()):
+        part = weights.where(F.col("col_name") == r["col_name"]).select(F.col("value").alias("_term_value"), F.col("weight").alias("_term_weight"))
+        part = F.broadcast(part) if r["n_bytes"] <= broadcast_bytes else part
+        scored = scored.join(part, scored[r["col_name"]].cast("string") == part["_term_value"], "left")
+        scored = scored.withColumn(out, F.col(out) + F.coalesce("_term_weight", F.lit(0.0))).drop("_term_value", "_term_weight")
+    return scored
+
+
+def add_linear_margin(df: DataFrame, coefficients: DataFrame, model_id: str, out: str = "margin", expression_terms: int = EXPRESSION_TERMS) -> DataFrame:
+    """``df`` with the margin of a given linear model, however many terms it has."""
+    terms = coefficients.where(F.col("model_id") == model_id).select("term", "weight")
+    rows = terms.limit(expression_terms + 1).collect()
+    if not rows:
+        raise ValueError(f"model {model_id} has no parameters")
+    if len(rows) > expression_terms:
+        return joined_margin(df, terms, out)
+    return df.withColumn(out, linear_margin([(r["term"], r["weight"]) for r in rows]))
+
+
 def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
@@ -173,12 +217,47 @@ def network_rows_of(mlp_weights: DataFrame, model_id: str) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
-def apply_network(df: DataFrame, inputs: Sequence[Column], layers, prefix: str = "_nn") -> tuple[DataFrame, list[str]]:
+def batch_outputs(layers):
+    """A UDF from an array of inputs to a network's output probabilities, computed for a batch of rows at once."""
+    matrices, n_in = [], None
+    for units in layers:
+        n_in = n_in or 1 + max((i for _, w, _ in units for i in w), default=0)
+        matrix = np.zeros((n_in, len(units)))
+        for j, (_, w, _) in enumerate(units):
+            matrix[list(w), j] = list(w.values())
+        matrices.append((matrix, np.array([b for _, _, b in units])))
+        n_in = len(units)
+
+    @F.pandas_udf("array<double>")
+    def outputs(inputs: pd.Series) -> pd.Series:
+        if inputs.empty:
+            return inputs
+        x = np.stack(inputs.to_numpy())[:, : len(matrices[0][0])]
+        for depth, (matrix, bias) in enumerate(matrices, start=1):
+            x = x @ matrix + bias
+            if depth < len(matrices):
+                x = 1 / (1 + np.exp(-np.clip(x, -700, None)))
+        x = np.exp(x - x.max(axis=1, keepdims=True))
+        return pd.Series(list(x / x.sum(axis=1, keepdims=True)))
+
+    return outputs
+
+
+def apply_network(df: DataFrame, inputs: Sequence[Column], layers, prefix: str = "_nn",
+                  expression_weights: int = EXPRESSION_WEIGHTS) -> tuple[DataFrame, list[str]]:
     """Add the output probabilities of a network; returns (rows, output columns).
 
-    Hidden layers apply the logistic sigmoid, the last layer a softmax.
-    Each layer is its own projection, so a unit is computed once.
+    Hidden layers apply the logistic sigmoid, the last layer a softmax; a NULL
+    input gives NULL outputs.  In a small network each layer is a projection
+    with a column for each unit; one with more than ``expression_weights``
+    weights works on batches of rows, so the plan stays as short.
     """
+    if sum(len(w) + 1 for units in layers for _, w, _ in units) > expression_weights:
+        row = F.array(*[c.cast("double") for c in inputs])
+        known = F.forall(row, lambda x: x.isNotNull())
+        out = df.withColumn(prefix, F.when(known, batch_outputs(layers)(F.transform(row, lambda x: F.coalesce(x, F.lit(0.0))))))
+        probs = [f"{prefix}_p{j}" for j in range(len(layers[-1]))]
+        return out.select(*df.columns, *[F.col(prefix)[j].alias(name) for j, name in enumerate(probs)]), probs
     current = []
     out = df
     for i, c in enumerate(inputs):

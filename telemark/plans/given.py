@@ -20,10 +20,14 @@ INDEX_NETWORK_MODEL = "mlp-2026-04"
 
 
 def logistic_scores(calls: DataFrame, terms) -> DataFrame:
-    margin = scoring.linear_margin(terms)
+    return logistic_outputs(calls.withColumn("margin", scoring.linear_margin(terms)))
+
+
+def logistic_outputs(rows: DataFrame) -> DataFrame:
+    """Probability and class of rows with a logistic ``margin``."""
     prob = scoring.sigmoid(F.col("margin"))
     return (
-        calls.select("record_id", margin.alias("margin"))
+        rows.select("record_id", "margin")
         .withColumn("probability", prob)
         .withColumn("prediction", F.when(F.col("probability").isNull(), F.lit(None).cast("double"))
                     .when(F.col("probability") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)))
@@ -40,8 +44,7 @@ def svm_scores(calls: DataFrame, terms) -> DataFrame:
 
 def logistic_score_given(spark: SparkSession, tables_dir: str, model_id: str = LOGISTIC_MODEL) -> DataFrame:
     """Margin, probability and class of every call under a given logistic model."""
-    terms = scoring.linear_terms_of(tables.model_coefficients(spark, tables_dir), model_id)
-    return logistic_scores(tables.calls(spark, tables_dir), terms)
+    return logistic_outputs(scoring.add_linear_margin(tables.calls(spark, tables_dir), tables.model_coefficients(spark, tables_dir), model_id))
 
 
 def svm_score_given(spark: SparkSession, tables_dir: str, model_id: str = SVM_MODEL) -> DataFrame:

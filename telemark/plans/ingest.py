@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemark.functions.dates import utc_date
-from telemark.session import add_new_rows, new_work_dir
+from telemark.session import add_new_rows, new_work_dir, path_exists
 from telemark.sources import csv_lines, tables
 from telemark.sources.tables import CALL_COLUMNS
 
 LINE_KEY = ["file_name", "line_no"]
+#: Folder inside a merged table that records its batches; readers of the table skip names with an underscore.
+MERGED = "_merged"
+MERGED_SCHEMA = "batch string, n long, checksum string"
 
 
 def csv_parse_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,21 +63,35 @@ def load_batch_key(loaded_ts) -> F.Column:
     return F.date_format(utc_date(loaded_ts), "yyyy-MM")
 
 
-def merge_batches(spark: SparkSession, calls: DataFrame, target_dir: str) -> list[str]:
+def merge_batches(spark: SparkSession, calls: DataFrame, target_dir: str, batches_per_job: int | None = None) -> list[str]:
     """Merge delivered calls into a table keyed by record_id, in landing order.
 
-    Rows are merged a landing month at a time, each in a job of its own that
-    adds the records the target doesn't hold yet.  So a batch can be merged
-    again, late rows of a merged month still get in, and a run that was stopped
-    goes on where it was: finished batches add nothing.  Copies of a record are
-    exact, so the order of merging does not change the table.  Returns the
-    batch keys merged.
+    A batch is a landing month.  Batches that are due are merged in one pass:
+    repeats are dropped and the records that the target doesn't hold yet are
+    added.  ``batches_per_job`` splits a long backlog into several passes, so
+    that a stopped run loses less work.
+
+    The target keeps a record of the batches it has merged, by number of rows
+    and a checksum of their ids.  A restart goes on at the first batch that
+    isn't recorded, and one that arrives with other rows is merged again, which
+    adds the new ones only.
+    Copies of a record are exact, so the order of merging does not change the
+    table.  Returns the batch keys merged.
     """
     keyed = calls.withColumn("batch", load_batch_key(F.col("loaded_ts")))
-    batches = sorted(r["batch"] for r in keyed.select("batch").distinct().collect())
-    for batch in batches:
-        add_new_rows(keyed.where(F.col("batch") == batch).distinct(), target_dir, ["record_id"], ["batch"])
-    return batches
+    checksum = F.sum(F.xxhash64("record_id").cast("decimal(38,0)")).cast("string")
+    delivered = {r["batch"]: tuple(r) for r in keyed.groupBy("batch").agg(F.count("*").alias("n"), checksum.alias("checksum")).collect()}
+    record = f"{target_dir}/{MERGED}"
+    merged = {tuple(r) for r in spark.read.schema(MERGED_SCHEMA).parquet(record).collect()} if path_exists(spark, record) else set()
+    due = sorted(batch for batch, content in delivered.items() if content not in merged)
+    step = batches_per_job or max(len(due), 1)
+    for i in range(0, len(due), step):
+        batches = due[i : i + step]
+        rows = keyed if len(batches) == len(delivered) else keyed.where(F.col("batch").isin(batches))
+        add_new_rows(rows.distinct(), target_dir, ["record_id"], ["batch"])
+        done = spark.createDataFrame([delivered[batch] for batch in batches], MERGED_SCHEMA)
+        done.coalesce(1).write.mode("append").parquet(record)
+    return due
 
 
 def read_merged(spark: SparkSession, target_dir: str) -> DataFrame:

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemark.functions.labels import contains_label
 from telemark.functions.split import hash_bucket, split_side
 from telemark.operators import metrics, models
+from telemark.operators.chains import apply_chain, fit_encoding_chain, save_chain
 from telemark.operators.dictionary import Dictionary, apply_dictionary, fit_dictionary, ranked_values
 from telemark.operators.encoding import assemble, one_hot_array, one_hot_widths
 from telemark.plans.recipes import LINEAR, Recipe
@@ -145,10 +147,19 @@ def svm_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fit_terms(spark, tables_dir, "svm")
 
 
-def fit_apply_feature_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Encode test rows with dictionaries fitted on train rows only."""
-    prep = prepare_linear(tables.calls(spark, tables_dir), train_only_dictionaries=True)
-    return prep.rows.where(F.col("side") == "test").select("record_id", "features")
+def fit_apply_feature_chain(spark: SparkSession, tables_dir: str, chain_path: str | None = None) -> DataFrame:
+    """Encode test rows with a chain that was fitted on train rows only.
+
+    The chain is saved at ``chain_path``, or in a new folder, and what is
+    applied is the chain as loaded from there.
+    """
+    recipe = LINEAR
+    side = split_side(hash_bucket(F.col(recipe.key), recipe.seed), recipe.train_share)
+    kept = tables.calls(spark, tables_dir).dropna(subset=list(recipe.required)).select(recipe.key, *recipe.raw, *recipe.one_hot, side.alias("side"))
+    chain = fit_encoding_chain(kept.where(F.col("side") == "train"), recipe.raw, recipe.one_hot, drop_last=False)
+    chain = save_chain(chain, chain_path or new_work_dir(spark, "feature_chain"))
+    encoded = apply_chain(chain, kept.where(F.col("side") == "test"))
+    return encoded.select(recipe.key, vector_to_array(models.VECTOR).alias("features"))
 
 
 def assemble_feature_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,8 +210,6 @@ def logistic_fit_group_rates(spark: SparkSession, tables_dir: str, column: str =
         train.unpersist()
     groups = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("positive_rate"))
     scored = model.transform(models.with_vector(encode(groups)))
-    from pyspark.ml.functions import vector_to_array
-
     return scored.select(
         F.col(column), F.col("n").cast("bigint"), "positive_rate",
         vector_to_array("probability")[1].alias("fitted_probability"),

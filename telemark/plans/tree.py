@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from telemark.functions.labels import contains_label
 from telemark.operators import metrics, models, scoring
-from telemark.operators.dictionary import apply_dictionary, fit_dictionary, ranked_values
+from telemark.operators.dictionary import apply_dictionary, fit_dictionary, group_by_label_rate, ranked_values
 from telemark.operators.encoding import assemble, l1_normalize_columns
 from telemark.plans.ranked import prepare_ranked
 from telemark.plans.recipes import TREE
@@ -102,41 +102,52 @@ def tree_campaign_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tree_fit(spark: SparkSession, tables_dir: str, max_bins: int = 32) -> DataFrame:
-    """Depth-5 Gini tree on named call fields, returned as node rows.
+    """Depth-5 Gini tree on named call fields, returned as node rows."""
+    return fit_field_tree(tables.calls(spark, tables_dir), FIELD_TREE_CONTINUOUS, FIELD_TREE_CATEGORICAL, max_bins)
+
+
+def fit_field_tree(calls: DataFrame, continuous: list[str], categorical: list[str], max_bins: int = 32) -> DataFrame:
+    """Depth-5 Gini tree that tells whether ``y`` contains 'yes', as node rows.
 
     Continuous fields enter raw; text fields are indexed and marked nominal
-    so the tree splits them by value sets.  The node rows have the layout
-    of a given tree (leaf-only predictions) plus ``n``, the training rows
-    reaching each node, so a fitted tree can be scored like a given one.
+    so the tree splits them by value sets.  A field with more than ``max_bins``
+    values enters in groups of values whose label rates are next to each
+    other; a node lists the values of its groups.  The node rows have the
+    layout of a given tree (leaf-only predictions) plus ``n``, the training
+    rows reaching each node, so a fitted tree can be scored like a given one.
     """
-    needed = FIELD_TREE_CONTINUOUS + FIELD_TREE_CATEGORICAL
-    rows = tables.calls(spark, tables_dir).dropna(subset=needed).select(
-        *needed, contains_label(F.col("y")).alias("label")
-    )
-    dictionary = fit_dictionary(rows, FIELD_TREE_CATEGORICAL)
-    sizes = dictionary.sizes
-    too_wide = {c: sizes[c] for c in FIELD_TREE_CATEGORICAL if sizes.get(c, 0) > max_bins}
-    if too_wide:
-        raise ValueError(f"categorical fields with more than {max_bins} values: {too_wide}")
-    indexed = apply_dictionary(rows, dictionary, FIELD_TREE_CATEGORICAL)
-    features = assemble([*FIELD_TREE_CONTINUOUS, *[f"{c}_idx" for c in FIELD_TREE_CATEGORICAL]])
+    needed = [*continuous, *categorical]
+    rows = calls.dropna(subset=needed).select(*needed, contains_label(F.col("y")).alias("label"))
+    dictionary = fit_dictionary(rows, categorical)
+    wide = [c for c in categorical if dictionary.size(c) > max_bins]
+    groups = group_by_label_rate(rows, wide, "label", max_bins) if wide else None
+    sizes = dictionary.sizes | (groups.sizes if groups else {})
+    indexed = apply_dictionary(rows, dictionary, [c for c in categorical if c not in wide])
+    if groups:
+        indexed = apply_dictionary(indexed, groups, wide)
+    features = assemble([*continuous, *[f"{c}_idx" for c in categorical]])
     examples = models.with_vector(indexed.select("label", features.alias("features")))
-    n_cont = len(FIELD_TREE_CONTINUOUS)
-    nominal = {n_cont + j: max(sizes[c], 2) for j, c in enumerate(FIELD_TREE_CATEGORICAL)}
+    nominal = {len(continuous) + j: max(sizes[c], 2) for j, c in enumerate(categorical)}
     examples = models.with_nominal_metadata(examples, models.VECTOR, needed, nominal)
     examples = models.persist_for_fit(examples)
     try:
         model = models.fit_tree(examples, max_bins=max_bins)
     finally:
         examples.unpersist()
-    # Category values per index: at most max_bins per categorical field.
-    values = {(c, i): v for c in FIELD_TREE_CATEGORICAL for i, v in enumerate(ranked_values(dictionary, c))}
+
+    nodes = models.tree_nodes(model)
+    split = {needed[n.feature] for n in nodes if n.categories is not None}
+    # Category values per index: those of the columns that the tree splits, which its nodes list anyway.
+    values = {(c, i): [v] for c in split - set(wide) for i, v in enumerate(ranked_values(dictionary, c))}
+    for c in split & set(wide):
+        for r in groups.table.where(F.col("col_name") == c).orderBy("value").collect():
+            values.setdefault((c, r["idx"]), []).append(r["value"])
     out = []
-    for n in models.tree_nodes(model):
+    for n in nodes:
         feature = needed[n.feature] if n.feature is not None else None
         cats = None
         if n.categories is not None:
-            cats = [values[(feature, int(c))] for c in n.categories if (feature, int(c)) in values]
+            cats = [v for c in n.categories for v in values.get((feature, int(c)), [])]
         out.append((n.node_id, n.parent_id, n.side, feature, n.threshold, cats,
                     n.prediction if n.is_leaf else None, n.n))
     schema = T.StructType([
@@ -145,7 +156,7 @@ def tree_fit(spark: SparkSession, tables_dir: str, max_bins: int = 32) -> DataFr
         T.StructField("threshold", T.DoubleType()), T.StructField("categories", T.ArrayType(T.StringType())),
         T.StructField("prediction", T.DoubleType()), T.StructField("n", T.LongType()),
     ])
-    return spark.createDataFrame(out, schema)
+    return calls.sparkSession.createDataFrame(out, schema)
 
 
 def fitted_tree_score(spark: SparkSession, tables_dir: str, nodes_path: str | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ identity for quarantine reports:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,10 +70,10 @@ def field_columns(fields: Column) -> list[Column]:
     return [F.get(fields, i).alias(name) for i, name in enumerate(CALL_FIELDS)]
 
 
-def text_rows(lines: DataFrame) -> DataFrame:
-    """Data lines as seventeen text columns keyed by file_name and line_no."""
+def text_rows(lines: DataFrame, keys: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+    """Data lines as seventeen text columns after the ``keys`` that name a line."""
     parsed = parse_lines(lines).where(F.col("kind") == "data")
-    return parsed.select("file_name", "line_no", *field_columns(F.col("fields")))
+    return parsed.select(*keys, *field_columns(F.col("fields")))
 
 
 def bad_reason(fields: Column, n_fields: Column) -> Column:

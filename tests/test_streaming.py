@@ -80,8 +80,8 @@ def test_upsert_one_row_per_record_and_rerun(spark, small_tables_dir):
     batches = ingest.merge_batches(spark, calls, target)
     merged = ingest.read_merged(spark, target)
     _same(merged, calls.distinct())
-    # Merging everything again (a rerun after a stop) changes nothing.
-    ingest.merge_batches(spark, calls, target)
+    # Merging everything again (a rerun after a stop) finds nothing to do.
+    assert ingest.merge_batches(spark, calls, target) == []
     _same(ingest.read_merged(spark, target), calls.distinct())
     # Up to the middle of a month, then everything, then in another order.
     middle = calls.selectExpr("percentile_approx(loaded_ts, 0.5) AS t").head()["t"]
@@ -94,7 +94,7 @@ def test_upsert_one_row_per_record_and_rerun(spark, small_tables_dir):
     # A run that stopped between batches goes on.
     other = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ingest.merge_batches(spark, calls.where(ingest.load_batch_key(F.col("loaded_ts")) <= batches[len(batches) // 2]), other)
-    ingest.merge_batches(spark, calls, other)
+    assert ingest.merge_batches(spark, calls, other, batches_per_job=3) == batches[len(batches) // 2 + 1 :]
     _same(ingest.read_merged(spark, other), calls.distinct())
 
 

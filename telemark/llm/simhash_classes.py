@@ -144,7 +144,9 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
     for number, free in enumerate(combinations(range(8), RADIUS)):
         mask = np.uint64(2**64 - 1 - sum(0xFF << (8 * byte) for byte in free)).view(np.int64)
         shards.append(F.struct(F.lit(number).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(int(mask))).alias("agreed")))
-    dealt = distinct.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
+    # A fixed number of partitions: fingerprints are small, but each gets many rows here.
+    spread = distinct.repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    dealt = spread.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
     members = dealt.groupBy("shard").agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1).select("members")
     return members.mapInArrow(_linked, "a long, b long")
 

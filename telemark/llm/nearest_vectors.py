@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from telemark.session import cut_lineage
+
 TABLES = 6
 PROBES = 16
 #: Vectors that one bucket holds on average before it is dealt to several tasks.
@@ -105,7 +107,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     null, zero or hold null or non-finite components take no part, nor do rows
     with a null id; vectors of other lengths than the query's aren't compared.
     Of equal vectors only the ``k + 1`` smallest ids are indexed, as no query
-    can list more of them; rows that are repeated count once.
+    can list more of them; rows that are repeated count once.  A query for
+    which the buckets hold fewer than ``k`` vectors is compared with all of
+    them, so it gets ``k`` rows wherever the table has as many.
     """
     rows = lambda t: t.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<float>").alias("vector"))
     known = rows(vectors).distinct()
@@ -115,7 +119,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     schema = "slot long, id long, vector array<float>"
     stored = index.mapInArrow(_hashed(1, blocks, False), schema)
     asked = rows(queries).distinct().mapInArrow(_hashed(PROBES, blocks, True), schema)
-    found = asked.groupBy("slot").cogroup(stored.groupBy("slot")).applyInArrow(_ranked(k), "query_id long, vec_id long, score double")
+    result = "query_id long, vec_id long, score double"
+    found = cut_lineage(asked.groupBy("slot").cogroup(stored.groupBy("slot")).applyInArrow(_ranked(k), result).distinct())
+    few = rows(queries).distinct().join(found.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= k).select("id"), "id", "left_anti")
+    parts = 1 + vectors.count() // BLOCK_ROWS
+    lengths = F.size("vector") * F.lit(1 << 32)
+    everywhere = few.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda b: b + lengths)).alias("slot"), "id", "vector")
+    dealt = index.select((F.pmod("id", F.lit(parts)) + lengths).alias("slot"), "id", "vector")
+    found = found.unionAll(everywhere.groupBy("slot").cogroup(dealt.groupBy("slot")).applyInArrow(_ranked(k), result))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -43,6 +43,17 @@ LABELLED_PAGES = """
 0 4 0.0 1, 0 45 0.0 1, 0 4 0.0 1, 0 3 1.0 0, 0 5 0.0 0, 0 2 1.0 0
 0 8 0.0 1, 0 39 0.0 1, 0 6 0.0 1, 0 5 1.0 0, 0 4 0.0 0, 0 6 1.0 0
 0 80 0.0 1, 0 5 0.0 1, 0 36 0.0 1, 0 18 0.7 0, 0 25 0.6 0, 0 7 0.0 0
+1 25 0.0 1
+1 2 0.0 1
+1 1 0.0 1, 1 25 0.0 1, 1 2 0.0 1
+1 30 0.0 1, 1 3 0.0 1
+1 3 0.0 1, 1 4 0.0 1, 1 6 0.0 1
+1 5 0.0 1, 1 28 0.5 1, 1 3 1.0 1
+1 4 1.0 1, 1 26 0.0 1, 1 27 0.0 1
+1 2 0.0 1, 1 1 1.0 1, 1 1 1.0 1, 1 3 0.0 1
+1 8 0.9 1, 1 12 0.7 1, 1 40 0.3 1
+1 1 0.0 1, 1 1 0.0 1
+1 60 0.0 1, 1 6 1.0 1, 1 5 1.0 1, 1 2 1.0 1
 """
 
 _TAG = re.compile(
@@ -50,28 +61,39 @@ _TAG = re.compile(
 )
 _CUE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NOT_TEXT = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related(?![_-]works?)|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
     re.I,
 )
 #: Names that tell how a page is laid out around a part, not what the part is.
 _LAYOUT = re.compile(r"(?<!\S)(?:(?:no|has|have|with|without|hide|show|is)[_-]\S+|\S+[_-](?:fixed|sticky|open|closed|hidden|visible|enabled|disabled|active))(?!\S)", re.I)
+_QUOTED = re.compile(r"""=\s*(?:"[^"]*"|'[^']*')""")
+_UNSEEN = re.compile(r"(?<!\S)hidden(?=[\s=/]|\Z)", re.I)
+_NO_DISPLAY = re.compile(r"""\bstyle\s*=\s*["'][^"']*display\s*:\s*none""", re.I)
 _COMMENT = re.compile(r"(?<!\S)comment", re.I)
 _HIDDEN = set("script style noscript template svg math iframe object canvas select textarea button head title audio video".split())
 _HEAD = set("base link meta noscript script style template title".split())
 _RAW = set("script style textarea title".split())
 _OUTER = set("nav footer aside form menu dialog".split())
 _TEXT_PART = {"article", "main"}
+_SINGLE = set("p li dt dd tr td th option".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 
 
+def _unseen(attributes: str) -> bool:
+    """Whether a tag's attributes keep it from being shown."""
+    return bool("hidden" in attributes.lower() and _UNSEEN.search(_QUOTED.sub("=", attributes)) or _NO_DISPLAY.search(attributes))
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     """A page's visible blocks in order: text, part, words, words in links.
 
     Comments, scripts, styles and the like are left out, references decoded
     and white space made single.  Missing end tags are tolerated: an end tag
     closes all that was opened since its start tag, one without is ignored.
-    The head ends where anything begins that can't stand in it.  An article
+    The head ends where anything begins that can't stand in it.  What isn't
+    shown belongs to an outer part, and so does a paragraph, list item or cell
+    whose own class calls it one.  An article
     counts as text inside a part that only its class calls something else,
     unless that part follows another article, as comments do.
     """
@@ -80,6 +102,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     pieces: list[str] = []
     linked = part = hidden = at = 0
     in_link = named = seen = False  # named: a class alone makes this an outer part
+    outer = ""  # the paragraph, item or cell that is an outer part by itself
 
     def end_head() -> None:
         nonlocal hidden
@@ -91,7 +114,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         nonlocal linked
         words = html.unescape("".join(pieces)).split()
         if words:
-            blocks.append((" ".join(words), part, len(words), min(linked, len(words))))
+            blocks.append((" ".join(words), -1 if outer else part, len(words), min(linked, len(words))))
         pieces.clear()
         linked = 0
 
@@ -119,6 +142,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         if name in _INLINE:
             continue
         end_block()
+        if closing or name not in _SINGLE:
+            outer = "" if name == outer or closing and name not in _SINGLE else outer
         if closing:
             if any(tag == name for tag, *_ in open_tags):
                 while True:
@@ -128,12 +153,17 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
                         break
         elif name not in _VOID:
             in_link = False
-            if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
-                continue  # their end tags are often left out, and they tell nothing
+            attributes = found[3] or found[6] or ""
+            cue = _LAYOUT.sub("", " ".join("".join(x) for x in _CUE.findall(attributes)))
+            if name in _SINGLE:  # their end tags are often left out, so they only speak for themselves
+                if not outer or outer == name:
+                    outer = name if _NOT_TEXT.search(cue) or _unseen(attributes) else ""
+                continue
             open_tags.append((name, part, named))
             hidden += name in _HIDDEN
-            cue = _LAYOUT.sub("", " ".join("".join(x) for x in _CUE.findall(found[3] or found[6] or "")))
-            if name in _OUTER or name == "header" and part < 1:
+            if _unseen(attributes):
+                part, named = -1, False
+            elif name in _OUTER or name == "header" and part < 1:
                 part, named = -1, False
             elif name in _TEXT_PART:
                 if part == 0 or named and not _COMMENT.search(cue):
@@ -150,9 +180,17 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
 
 
 def _features(blocks: list[tuple[float, float, float]]) -> list[tuple[float, ...]]:
-    """The values of ``FEATURES`` for a page's blocks, given as part, words and link density."""
-    around = [(0.0, 0.0), *((words, links) for _, words, links in blocks), (0.0, 0.0)]
-    return [(float(part), *around[i + 1], *around[i], *around[i + 2]) for i, (part, _, _) in enumerate(blocks)]
+    """The values of ``FEATURES`` for a page's blocks, given as part, words and link density.
+
+    Blocks of outer parts are nobody's neighbours but each other's.
+    """
+    out: list[tuple[float, ...]] = [()] * len(blocks)
+    for outer in (True, False):
+        places = [i for i, (part, _, _) in enumerate(blocks) if (part < 0) == outer]
+        around = [(0.0, 0.0), *((blocks[i][1], blocks[i][2]) for i in places), (0.0, 0.0)]
+        for n, i in enumerate(places):
+            out[i] = (float(blocks[i][0]), *around[n + 1], *around[n], *around[n + 2])
+    return out
 
 
 def fit_block_tree(spark: SparkSession, labelled: str = LABELLED_PAGES) -> list[TreeNode]:
@@ -169,19 +207,27 @@ def fit_block_tree(spark: SparkSession, labelled: str = LABELLED_PAGES) -> list[
     return tree_nodes(fit_tree(with_vector(table), max_depth=7))
 
 
-def _is_text(nodes: list[TreeNode], features: tuple[float, ...]) -> bool:
-    children = {(n.parent_id, n.side): n for n in nodes}
-    node = nodes[0]
-    while not node.is_leaf:
-        node = children[node.node_id, "left" if features[node.feature] <= node.threshold else "right"]
-    return node.prediction == 1.0
+class BlockTree:
+    """A fitted tree, laid out to judge one block after the other."""
+
+    def __init__(self, nodes: list[TreeNode]) -> None:
+        children = {(n.parent_id, n.side): n.node_id for n in nodes}
+        self.steps = {n.node_id: (n.feature, n.threshold, children[n.node_id, "left"], children[n.node_id, "right"]) for n in nodes if not n.is_leaf}
+        self.text = {n.node_id for n in nodes if n.is_leaf and n.prediction == 1.0}
+
+    def is_text(self, features: tuple[float, ...]) -> bool:
+        node = 0
+        while node in self.steps:
+            feature, threshold, left, right = self.steps[node]
+            node = left if features[feature] <= threshold else right
+        return node in self.text
 
 
-def article(page: str | None, nodes: list[TreeNode]) -> str:
+def article(page: str | None, tree: BlockTree) -> str:
     """The text blocks of a page that the tree takes for its article, a line each."""
     blocks = text_blocks(page or "")
     features = _features([(part, float(words), linked / words) for _, part, words, linked in blocks])
-    return "\n".join(b[0] for b, f in zip(blocks, features) if _is_text(nodes, f))
+    return "\n".join(b[0] for b, f in zip(blocks, features) if tree.is_text(f))
 
 
 def extract_articles(pages: DataFrame, nodes: list[TreeNode]) -> DataFrame:
@@ -193,8 +239,9 @@ def extract_articles(pages: DataFrame, nodes: list[TreeNode]) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = BlockTree(nodes)
         for batch in batches:
-            texts = [article(x.as_py(), nodes) for x in batch.column(2)]
+            texts = [article(x.as_py(), tree) for x in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     table = pages.select("page_id", "url", "html")

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemark.llm.matches import matches
+from telemark.llm.matches import in_chunks, let, matches, running
 
 ASSIGN = r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]+"
@@ -35,20 +35,30 @@ NAME_WORDS = (
 
 
 def labelled_samples(spark: SparkSession, n: int = 20_000) -> DataFrame:
-    """``n`` random strings and ``n`` ordinary identifiers: ``text, random``.
+    """``n`` random strings and ``n`` ordinary ones: ``text, random``.
 
-    Random ones are digests written in base 64 or hexadecimal; identifiers
-    join words in snake case or camel case, some with a number behind.
+    Random ones are digests written in either alphabet of base 64.  Ordinary
+    ones join words as programmers, web addresses, file paths and part numbers
+    do, some with a number, or are UUIDs.  Digests in hexadecimal are on neither
+    side, as a pattern finds them.
     """
     ids = spark.range(n)
     digest = F.sha2(F.concat(F.lit("sample "), F.col("id").cast("string")), 256)
-    written = F.when(F.col("id") % 3 == 0, digest).otherwise(F.regexp_replace(F.base64(F.unhex(digest)), "=", ""))
+    encoded = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
+    written = F.when(F.col("id") % 2 == 0, F.translate(encoded, "+/", "-_")).otherwise(encoded)
     words = F.array(*map(F.lit, NAME_WORDS))
-    pick = [F.element_at(words, (F.pmod(F.xxhash64("id", F.lit(k)), F.lit(len(NAME_WORDS))) + 1).cast("int")) for k in range(3)]
-    camel = F.concat(pick[0], F.initcap(pick[1]), F.initcap(pick[2]))
-    name = F.when(F.col("id") % 2 == 0, F.concat_ws("_", *pick)).otherwise(camel)
-    number = F.when(F.col("id") % 5 < 2, F.concat(F.lit("_"), (F.col("id") % 2100).cast("string"))).otherwise("")
-    return ids.select(written.alias("text"), F.lit(True).alias("random")).unionAll(ids.select(F.concat(name, number), F.lit(False)))
+    pick = [F.element_at(words, (F.pmod(F.xxhash64("id", F.lit(k)), F.lit(len(NAME_WORDS))) + 1).cast("int")) for k in range(4)]
+    number = F.when(F.col("id") % 5 < 2, (F.col("id") % 2100).cast("string"))
+    camel = F.concat_ws("_", F.concat(pick[0], F.initcap(pick[1]), F.initcap(pick[2])), number)
+    uuid = F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+    year = (2000 + F.col("id") % 30).cast("string")
+    forms = [
+        F.concat_ws("_", *pick[:3], number), camel, F.concat_ws("", pick[0], *map(F.initcap, pick[1:3]), number, F.initcap(pick[3])), F.concat_ws("-", *pick, number), F.concat(F.lit("/"), F.concat_ws("/", *pick, number)),
+        F.upper(F.concat_ws("-", pick[0], number, *pick[1:3])), F.upper(F.concat_ws("_", *pick[:3], number)), uuid,
+        F.concat(F.lit("/"), F.concat_ws("/", pick[0], year, F.lpad((F.col("id") % 12 + 1).cast("string"), 2, "0"), F.concat_ws("-", *pick[1:])), F.lit("/")),
+    ]
+    ordinary = F.element_at(F.array(*forms), (F.col("id") % len(forms) + 1).cast("int"))
+    return ids.select(written.alias("text"), F.lit(True).alias("random")).unionAll(ids.select(ordinary, F.lit(False)))
 
 
 def fit_character_models(samples: DataFrame) -> list[float]:
@@ -93,16 +103,24 @@ def secret_spans(text: Column, model: list[float], threshold: float = 0.0) -> Co
     """
 
     def kind(found: Column, k: int) -> Column:
-        return F.transform(found, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lit(k).alias("kind")))
+        return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(k).alias("kind"), m["end"].alias("end")))
 
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
     assign = F.filter(F.when(text.contains("=") | text.contains(":"), matches(text, ASSIGN)).otherwise(none), lambda m: F.length(F.regexp_extract(m["value"], ASSIGN, 1)) >= 6)
     access = F.filter(F.when(text.contains("AKIA"), matches(text, ACCESS)).otherwise(none), lambda m: F.length(m["value"]) >= 20)
     mixed = F.filter(F.when(text.rlike("[0-9]"), matches(text, RANDOM)).otherwise(none), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]"))
-    judged = F.filter(mixed, lambda m: likelihood_ratio(m["value"], model) > threshold)
-    base = F.concat(kind(assign, 0), kind(access, 1), kind(matches(text, HEX), 2))
-    new = F.filter(kind(judged, 3), lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return F.array_sort(F.concat(base, new), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"]))
+
+    def with_random(base: Column) -> Column:
+        # Spans are compared with stretches of found ones first, and one by one only where they meet a stretch.
+        meets = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+        reach = lambda spans: F.struct(spans[0]["start"].alias("start"), F.array_max(F.transform(spans, lambda s: s["end"])).alias("end"), spans.alias("spans"))
+        new = let(F.transform(in_chunks(base), reach), lambda stretches: F.filter(
+            mixed, lambda m: ~F.exists(stretches, lambda r: meets(m, r) & F.exists(r["spans"], lambda b: meets(m, b))) & (likelihood_ratio(m["value"], model) > threshold)
+        ))
+        return F.array_sort(F.concat(base, kind(new, 3)))
+
+    ordered = let(F.array_sort(F.concat(kind(assign, 0), kind(access, 1), kind(matches(text, HEX), 2))), with_random)
+    return F.transform(ordered, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
 
 
 def scan_secrets(documents: DataFrame, model: list[float]) -> DataFrame:
@@ -121,15 +139,18 @@ def mask_secrets(documents: DataFrame, model: list[float], mask: str = "[SECRET]
     Overlapping secrets are masked as one.  Other columns stay as they are, and
     so does a text without secrets.
     """
-    text, spans = F.col("text"), secret_spans(F.col("text"), model)
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def step(s: Column, x: Column) -> Column:
-        gap = F.when(x["start"] >= s["at"], F.concat(F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mask))).otherwise("")
-        return F.struct(F.greatest(s["at"], x["end"]).alias("at"), F.concat(s["text"], gap).alias("text"))
-
-    masked = F.aggregate(spans, start, step, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
-    return documents.withColumn("text", F.when(text.isNull(), text).otherwise(masked))
+    text = F.col("text")
+
+    def masked(spans: Column) -> Column:
+        # Four bytes a character: a piece is then cut out without counting from the start of the text.
+        ends = F.concat(F.array(F.lit(0)), running(F.transform(spans, lambda s: s["end"]), F.greatest))
+        starts = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.length(text)))
+        places = F.arrays_zip(ends.alias("from"), starts.alias("to"))
+        piece = lambda data, p, i: F.when(p["to"] >= p["from"], F.concat(F.when(i > 0, F.lit(mask)).otherwise(""), F.decode(F.substring(data, 4 * p["from"] + 1, 4 * (p["to"] - p["from"])), "UTF-32"))).otherwise("")
+        return let(F.encode(text, "UTF-32"), lambda data: F.array_join(F.transform(places, lambda p, i: piece(data, p, i)), ""))
+
+    hidden = let(secret_spans(text, model), lambda spans: F.when(F.size(spans) == 0, text).otherwise(masked(spans)))
+    return documents.withColumn("text", F.when(text.isNull(), text).otherwise(hidden))
 
 
 def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,10 +44,12 @@ class LexiconAutomaton:
     The states are sets of trie nodes with the edits spent so far.  They are
     made when a word first needs them and kept, so most words cost a few
     dictionary look-ups.  Stems match exactly and match all that begins with
-    them; terms under five letters don't match misspelled words.
+    them; terms under five letters don't match misspelled words.  ``ordinary``
+    words match nothing, however near they are.
     """
 
-    def __init__(self, terms: list[str], stems: list[str]) -> None:
+    def __init__(self, terms: list[str], stems: list[str], ordinary: list[str] = ()) -> None:
+        self.ordinary = set(ordinary)
         self.children: list[dict[str, int]] = [{}]
         self.term: set[int] = set()
         self.stem: set[int] = set()
@@ -97,6 +99,8 @@ class LexiconAutomaton:
 
     def match(self, word: str) -> int:
         """2 for a term or stem, 1 for a term with one edit, 0 for neither."""
+        if word in self.ordinary:
+            return 0
         state = self.start
         for c in word:
             to = self.moves[state].get(c)
@@ -117,12 +121,16 @@ class LexiconAutomaton:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned terms and stems, and the weights of the five context features."""
+    """Learned terms and stems, ordinary words that resemble them, and the weights of the five context features."""
 
     terms: list[str]
     stems: list[str]
     weights: tuple[float, ...] = ()
     intercept: float = 0.0
+    ordinary: tuple[str, ...] = ()
+
+    def automaton(self) -> LexiconAutomaton:
+        return LexiconAutomaton(self.terms, self.stems, self.ordinary)
 
 
 def _context_features(words: Words, automaton: LexiconAutomaton) -> np.ndarray:
@@ -151,7 +159,7 @@ def _context_features(words: Words, automaton: LexiconAutomaton) -> np.ndarray:
 
 def _with_features(model: ToxicityModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = LexiconAutomaton(model.terms, model.stems)
+        automaton = model.automaton()
         for batch in batches:
             for part in chunks(batch):
                 features = _context_features(split_words(part.column("text")), automaton)
@@ -169,11 +177,22 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *[pa.array([c[w] for w in words], pa.int64()) for c in counts[::-1]]], ["word", "toxic", "clean"])
 
 
-def _lexicon(sample: DataFrame) -> tuple[list[str], list[str]]:
-    """Words and stems that are typical of the toxic texts in ``sample``."""
+def _alike(terms: list[str], stems: list[str]):
+    """Arrow function that keeps the words that an automaton takes for its terms."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = LexiconAutomaton(terms, stems)
+        for batch in batches:
+            yield batch.filter(pa.array([automaton.match(w) > 0 for w in batch.column(0).to_pylist()], pa.bool_()))
+
+    return run
+
+
+def _lexicon(sample: DataFrame) -> tuple[list[str], list[str], list[str]]:
+    """Words and stems that are typical of the toxic texts in ``sample``, and ordinary words that resemble them."""
     n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not n.get(1) or not n.get(0):
-        return [], []
+        return [], [], []
     counts = sample.select("text", "toxic").mapInArrow(_word_counts, "word string, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     words = cut_lineage(counts.where(F.length("word") >= 3))
     sizes = F.sequence(F.lit(STEM[0]), F.least(F.lit(STEM[1]), F.length("word") - 1))
@@ -185,7 +204,27 @@ def _lexicon(sample: DataFrame) -> tuple[list[str], list[str]]:
         if not any(row["word"].startswith(s) for s in chosen):
             chosen.append(row["word"])
     terms = [r["word"] for r in words.where(typical).orderBy("word").collect()]
-    return [t for t in terms if not any(t.startswith(s) for s in chosen)], chosen
+    known = words.where((F.col("clean") > 0) & ~typical).select("word").mapInArrow(_alike(terms, chosen), "word string")
+    ordinary = [r["word"] for r in known.orderBy("word").collect()]
+    # A term that a stem covers is there for its misspellings only, which ordinary words next to it make doubtful.
+    near = LexiconAutomaton(ordinary, [])
+    return [t for t in terms if not near.match(t) or not any(t.startswith(s) for s in chosen)], chosen, ordinary
+
+
+def _with_variants(labelled: DataFrame) -> DataFrame:
+    """``features, label`` rows, and for each toxic one what it would be with its hits misspelled or quoted.
+
+    Labelled texts hold too few of either to learn from.  An insult stays one
+    when it is misspelled, and a text that only quotes it is not toxic.
+    """
+    f = F.col("features")
+    direct = F.expm1(f[0]) + F.expm1(f[1])
+    nothing = F.lit(0.0)
+    misspelled = F.array(nothing, F.log1p(direct), f[2], f[3] / 2, nothing)
+    quoted = F.array(nothing, nothing, F.log1p(direct + F.expm1(f[2])), nothing, nothing)
+    case = lambda features, label: F.struct(features.alias("features"), F.lit(label).alias("label"))
+    cases = F.when((F.col("label") == 1) & (direct > 0), F.array(case(f, 1.0), case(misspelled, 1.0), case(quoted, 0.0))).otherwise(F.array(F.struct("features", "label")))
+    return labelled.select(F.explode(cases).alias("case")).select("case.*")
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -200,14 +239,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     order = F.xxhash64("doc_id"), "doc_id"
     drawn = known.where("toxic = 1").orderBy(*order).limit(SAMPLE_ROWS).unionAll(known.where("toxic = 0").orderBy(*order).limit(SAMPLE_ROWS))
     sample = cut_lineage(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").dropDuplicates(["text"]))
-    terms, stems = _lexicon(sample)
+    terms, stems, ordinary = _lexicon(sample)
     if not terms and not stems:
         return ToxicityModel([], [], (0.0,) * 5, -5.0)
-    model = ToxicityModel(terms, stems)
+    model = ToxicityModel(terms, stems, ordinary=tuple(ordinary))
     features = sample.select("doc_id", "text").mapInArrow(_with_features(model), f"doc_id {dict(sample.dtypes)['doc_id']}, features array<double>")
-    labelled = with_vector(features.join(sample.select("doc_id", F.col("toxic").cast("double").alias("label")), "doc_id"))
-    fitted = fit_logistic(labelled, max_iter=50, reg_param=0.001)
-    return ToxicityModel(terms, stems, tuple(fitted.coefficients), fitted.intercept)
+    labelled = features.join(sample.select("doc_id", F.col("toxic").cast("double").alias("label")), "doc_id")
+    fitted = fit_logistic(with_vector(_with_variants(labelled)), max_iter=50, reg_param=0.001)
+    return ToxicityModel(terms, stems, tuple(fitted.coefficients), fitted.intercept, tuple(ordinary))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -226,7 +265,7 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float =
     """``documents`` without the rows whose text scores ``threshold`` or more; all columns stay."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = LexiconAutomaton(model.terms, model.stems)
+        automaton = model.automaton()
         for batch in batches:
             for part in chunks(batch):
                 margin = _context_features(split_words(part.column("text")), automaton) @ np.array(model.weights) + model.intercept

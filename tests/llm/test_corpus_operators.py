@@ -187,7 +187,7 @@ def test_article_without_article_tag(spark):
     text = ["Salt and sea", long, "It was a quiet morning.", "The harbour", long, "Nobody spoke.", long]
     links = "".join(f"<div><a href=/{w}>{w}</a></div>" for w in ("Home", "News", "Contact us"))
     page = f"<body>{links}<h1>{text[0]}</h1><p>{text[1]}<p>{text[2]}<h2>{text[3]}</h2><p>{text[4]}<p>{text[5]}<p>{text[6]}</p>{links}<div>All rights reserved</div>"
-    assert page_text.article(page, page_text.fit_block_tree(spark)).split("\n") == text
+    assert page_text.article(page, page_text.BlockTree(page_text.fit_block_tree(spark))).split("\n") == text
 
 
 @pytest.mark.parametrize("page", [

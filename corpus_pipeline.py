@@ -27,9 +27,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    others = near_duplicates(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    """Keep one document of each near-duplicate class, the one with the smallest id.
+
+    Rows are told apart by id and text together, so repeated ids and null ids
+    are compared like all others; of ids, null comes last.  Of rows equal in
+    both, one stays.  Texts without words are nobody's duplicates and all stay.
+    """
+    row = F.xxhash64("doc_id", "text")
+    rows = docs.select(row.alias("row"), "doc_id", "text")
+    classes = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).where("n_shingles > 0").distinct()
+    members = classes.select(F.col("doc_id").alias("row"), F.col("component_id").alias("class"), "n_links")
+    linked = members.where("n_links > 0").join(rows.select("row", "doc_id"), "row").groupBy("class")
+    first = linked.agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("row"))
+    gone = members.where("n_links > 0").select("row").distinct().join(first, "row", "left_anti")
+    repeated = rows.groupBy("row").count().where("count > 1").join(members, "row", "left_semi").select("row")
+
+    marked = docs.withColumn("_row", row)
+    kept = marked.join(gone, marked["_row"] == gone["row"], "left_anti")
+    single = kept.join(repeated, kept["_row"] == repeated["row"], "left_anti")
+    copies = kept.join(repeated, kept["_row"] == repeated["row"], "left_semi").dropDuplicates(["_row", "doc_id", "text"])
+    return single.unionByName(copies).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,9 +55,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Mask credentials inside the texts; every document stays."""
+    """Mask credentials inside the texts; every row stays, and ``n_chars`` follows where there is one."""
     masked = mask_secrets(docs, fit_character_models(labelled_samples(spark)))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    return masked
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

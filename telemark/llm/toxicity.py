@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ from telemark.session import cut_lineage
 SAMPLE_ROWS = 10_000
 #: A term must be this many times as frequent in toxic texts, and in this share of them.
 LIFT, SUPPORT = 20.0, 0.01
+#: Misspellings only count of terms in this share of the toxic texts; rarer terms are too uncertain to stretch them.
+SURE = 0.05
 #: Words to each side that count as a hit's context.
 WINDOW = 10
 STEM = (4, 8)
@@ -44,11 +46,11 @@ class LexiconAutomaton:
     The states are sets of trie nodes with the edits spent so far.  They are
     made when a word first needs them and kept, so most words cost a few
     dictionary look-ups.  Stems match exactly and match all that begins with
-    them; terms under five letters don't match misspelled words.  ``ordinary``
-    words match nothing, however near they are.
+    them; terms under five letters and those in ``exact`` don't match misspelled
+    words.  ``ordinary`` words match nothing, however near they are.
     """
 
-    def __init__(self, terms: list[str], stems: list[str], ordinary: list[str] = ()) -> None:
+    def __init__(self, terms: list[str], stems: list[str], ordinary: list[str] = (), exact: list[str] = ()) -> None:
         self.ordinary = set(ordinary)
         self.children: list[dict[str, int]] = [{}]
         self.term: set[int] = set()
@@ -62,7 +64,7 @@ class LexiconAutomaton:
                         self.children.append({})
                     node = self.children[node][c]
                 ends.add(node)
-        self.long = {self._node(t) for t in terms if len(t) >= 5}
+        self.long = {self._node(t) for t in set(terms) - set(exact) if len(t) >= 5}
         self.states: dict[frozenset, int] = {}
         self.sets: list[frozenset] = []
         self.moves: list[dict[str, int]] = []
@@ -121,16 +123,20 @@ class LexiconAutomaton:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learned terms and stems, ordinary words that resemble them, and the weights of the five context features."""
+    """Learned terms and stems, and the weights of the five context features.
+
+    ``ordinary`` words resemble terms but aren't; ``exact`` terms count only as they are written.
+    """
 
     terms: list[str]
     stems: list[str]
     weights: tuple[float, ...] = ()
     intercept: float = 0.0
     ordinary: tuple[str, ...] = ()
+    exact: tuple[str, ...] = ()
 
     def automaton(self) -> LexiconAutomaton:
-        return LexiconAutomaton(self.terms, self.stems, self.ordinary)
+        return LexiconAutomaton(self.terms, self.stems, self.ordinary, self.exact)
 
 
 def _context_features(words: Words, automaton: LexiconAutomaton) -> np.ndarray:
@@ -152,9 +158,9 @@ def _context_features(words: Words, automaton: LexiconAutomaton) -> np.ndarray:
     count = lambda chosen: np.bincount(doc[chosen], minlength=docs).astype(float)
     densest = np.zeros(docs)
     np.maximum.at(densest, doc[~quoted], (near[high] - near[low])[~quoted] / 2)
-    direct = count(exact & ~quoted)
-    share = np.minimum(direct / np.maximum(np.diff(words.first), 1) * 100, 10)
-    return np.stack([np.log1p(direct), np.log1p(count(~exact & ~quoted)), np.log1p(count(quoted)), np.minimum(densest, 10), share], 1)
+    direct, misspelled = count(exact & ~quoted), count(~exact & ~quoted)
+    share = np.minimum((direct + misspelled / 2) / np.maximum(np.diff(words.first), 1) * 100, 10)
+    return np.stack([np.log1p(direct), np.log1p(misspelled), np.log1p(count(quoted)), np.minimum(densest, 10), share], 1)
 
 
 def _with_features(model: ToxicityModel):
@@ -188,11 +194,11 @@ def _alike(terms: list[str], stems: list[str]):
     return run
 
 
-def _lexicon(sample: DataFrame) -> tuple[list[str], list[str], list[str]]:
-    """Words and stems that are typical of the toxic texts in ``sample``, and ordinary words that resemble them."""
+def _lexicon(sample: DataFrame) -> ToxicityModel:
+    """A model without weights: words and stems that are typical of the toxic texts in ``sample``."""
     n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not n.get(1) or not n.get(0):
-        return [], [], []
+        return ToxicityModel([], [])
     counts = sample.select("text", "toxic").mapInArrow(_word_counts, "word string, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     words = cut_lineage(counts.where(F.length("word") >= 3))
     sizes = F.sequence(F.lit(STEM[0]), F.least(F.lit(STEM[1]), F.length("word") - 1))
@@ -203,12 +209,11 @@ def _lexicon(sample: DataFrame) -> tuple[list[str], list[str], list[str]]:
     for row in stems.where(typical).orderBy(F.length("word"), "word").collect():
         if not any(row["word"].startswith(s) for s in chosen):
             chosen.append(row["word"])
-    terms = [r["word"] for r in words.where(typical).orderBy("word").collect()]
+    found = words.where(typical).orderBy("word").collect()
+    terms = [r["word"] for r in found]
     known = words.where((F.col("clean") > 0) & ~typical).select("word").mapInArrow(_alike(terms, chosen), "word string")
-    ordinary = [r["word"] for r in known.orderBy("word").collect()]
-    # A term that a stem covers is there for its misspellings only, which ordinary words next to it make doubtful.
-    near = LexiconAutomaton(ordinary, [])
-    return [t for t in terms if not near.match(t) or not any(t.startswith(s) for s in chosen)], chosen, ordinary
+    ordinary = tuple(r["word"] for r in known.orderBy("word").collect())
+    return ToxicityModel(terms, chosen, ordinary=ordinary, exact=tuple(r["word"] for r in found if r["toxic"] < SURE * n[1]))
 
 
 def _with_variants(labelled: DataFrame) -> DataFrame:
@@ -220,7 +225,7 @@ def _with_variants(labelled: DataFrame) -> DataFrame:
     f = F.col("features")
     direct = F.expm1(f[0]) + F.expm1(f[1])
     nothing = F.lit(0.0)
-    misspelled = F.array(nothing, F.log1p(direct), f[2], f[3] / 2, nothing)
+    misspelled = F.array(nothing, F.log1p(direct), f[2], f[3] / 2, f[4] / 2)
     quoted = F.array(nothing, nothing, F.log1p(direct + F.expm1(f[2])), nothing, nothing)
     case = lambda features, label: F.struct(features.alias("features"), F.lit(label).alias("label"))
     cases = F.when((F.col("label") == 1) & (direct > 0), F.array(case(f, 1.0), case(misspelled, 1.0), case(quoted, 0.0))).otherwise(F.array(F.struct("features", "label")))
@@ -239,14 +244,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     order = F.xxhash64("doc_id"), "doc_id"
     drawn = known.where("toxic = 1").orderBy(*order).limit(SAMPLE_ROWS).unionAll(known.where("toxic = 0").orderBy(*order).limit(SAMPLE_ROWS))
     sample = cut_lineage(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").dropDuplicates(["text"]))
-    terms, stems, ordinary = _lexicon(sample)
-    if not terms and not stems:
-        return ToxicityModel([], [], (0.0,) * 5, -5.0)
-    model = ToxicityModel(terms, stems, ordinary=tuple(ordinary))
+    model = _lexicon(sample)
+    if not model.terms and not model.stems:
+        return replace(model, weights=(0.0,) * 5, intercept=-5.0)
     features = sample.select("doc_id", "text").mapInArrow(_with_features(model), f"doc_id {dict(sample.dtypes)['doc_id']}, features array<double>")
     labelled = features.join(sample.select("doc_id", F.col("toxic").cast("double").alias("label")), "doc_id")
     fitted = fit_logistic(with_vector(_with_variants(labelled)), max_iter=50, reg_param=0.001)
-    return ToxicityModel(terms, stems, tuple(fitted.coefficients), fitted.intercept, tuple(ordinary))
+    return replace(model, weights=tuple(fitted.coefficients), intercept=fitted.intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

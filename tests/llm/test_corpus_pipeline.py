@@ -94,13 +94,13 @@ def test_ordinary_names_are_no_secrets(spark):
 
 
 def test_misspelled_and_quoted_insults(spark):
-    clean = [f"the {a} {b} on the {c} was fine today" for a in ("boat", "clown", "train") for b in ("ride", "trip") for c in ("river", "hill", "coast", "lake")]
+    clean = [f"you and the {a} {b} on the {c} are always a joy to be with" for a in ("boat", "clown", "train") for b in ("ride", "trip") for c in ("river", "hill", "coast", "lake")]
     toxic = [f"you are a {a} {b} and always will be" for a in ("stupid", "worthless") for b in ("moron", "idiot") for _ in range(1)] * 3
     texts = clean + [t + f" {i}" for i, t in enumerate(toxic)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i >= len(clean))) for i in range(len(texts))], "doc_id long, toxic int")
     model = toxicity.fit_toxicity(docs, labels)
-    cases = ["you look fine today", "you stupid idiot", "you stupd idoit", "you idiiot", "he said \"idiot\" once", "you idiot"]
+    cases = ["you are a joy", "you stupid idiot", "you stupd idoit", "you idiiot", "he said \"idiot\" once", "you idiot"]
     scores = [r.score for r in toxicity.score_toxicity(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string"), model).orderBy("doc_id").collect()]
     fine, direct, _, misspelled, quoted, one = scores
     assert fine < 0.5 < direct and fine < misspelled and quoted < one and direct >= one

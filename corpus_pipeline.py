@@ -17,7 +17,7 @@ from telemark.llm.leak_search import without_leaks
 from telemark.llm.secret_scan import fit_character_models, labelled_samples, mask_secrets
 from telemark.llm.sequence_packing import pack_documents
 from telemark.llm.toxicity import fit_toxicity, without_toxic
-from telemark.session import new_work_dir
+from telemark.session import cut_lineage, new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,8 +35,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """
     row = F.xxhash64("doc_id", "text")
     rows = docs.select(row.alias("row"), "doc_id", "text")
-    classes = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).where("n_shingles > 0").distinct()
-    members = classes.select(F.col("doc_id").alias("row"), F.col("component_id").alias("class"), "n_links")
+    classes = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).where("n_shingles > 0")
+    # Small rows that are read several times; without the cut each reader would carry the whole plan of the join.
+    members = cut_lineage(classes.select(F.col("doc_id").alias("row"), F.col("component_id").alias("class"), "n_links").distinct())
     linked = members.where("n_links > 0").join(rows.select("row", "doc_id"), "row").groupBy("class")
     first = linked.agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("row"))
     gone = members.where("n_links > 0").select("row").distinct().join(first, "row", "left_anti")

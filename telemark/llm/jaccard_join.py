@@ -1,10 +1,12 @@
 """Near-duplicate classes by an exact join on the Jaccard similarity of word shingles.
 
 Documents are linked when their sets of five-word shingles are 80 % alike.
-All shingles are dealt into segments by hash.  Two sets that are alike differ
-in few elements, so some segments hold equal subsets, or in small sets subsets
-that are one element apart; the documents that share a subset are compared
-exactly.
+Sets that share too few of their smallest shingles with others can have no
+partner and are left out first.  All shingles of the others are dealt into
+segments by hash.  Two sets that are alike differ in few elements, so some
+segments hold equal subsets, or in small sets subsets that are one element
+apart; the documents that share a subset are compared exactly.  No step loses
+a link.
 """
 
 from __future__ import annotations
@@ -23,9 +25,8 @@ from telemark.session import cut_lineage
 SHINGLE = 5
 #: Links need ``100 * shared >= PERCENT * all``.
 PERCENT = 80
-#: Smallest shingles by which documents without a partner are told, and how many a partner shares at least.
-#: Of two sets that are alike, each of the 24 smallest of both is shared with a chance of 0.8: under 7 is a case in 100 million.
-SKETCH, SKETCH_SHARED = 24, 7
+#: Lists of documents up to this length are sent to all executors (16 bytes a row); longer ones are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 #: Upper set sizes of the levels; the larger of two sets decides the level they meet on.
 LEVELS = np.unique((8 * 1.5 ** np.arange(60)).astype(np.int64))
 #: Levels up to this size match subsets that are one element apart, the others equal subsets.
@@ -63,18 +64,45 @@ def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shared_at_least(size: np.ndarray) -> np.ndarray:
+    """Shingles that a set of ``size`` shares with any partner, at least; the smallest partner has as many."""
+    return -(-size * PERCENT // 100)
+
+
+def prefixes(size: np.ndarray) -> np.ndarray:
+    """How many of its smallest shingles tell whether a set of ``size`` can have a partner.
+
+    Linked sets share at least ``shared_at_least`` shingles.  With a prefix
+    that leaves out ``visible`` fewer than those, the smallest ``visible``
+    shared ones lie in the prefixes of both.
+    """
+    return np.minimum(size, size - shared_at_least(size) + visible(size))
+
+
+def visible(size: np.ndarray) -> np.ndarray:
+    """Shared shingles that the prefixes of a set of ``size`` and of any larger partner show."""
+    return np.maximum(size // 10, 1)
+
+
+def _identities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch):
             key, first = shingle_sets(part.column("text"))
-            size = np.diff(first)
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(key, dtype=np.uint64)])
             other = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(key), dtype=np.uint64)])
-            kept = np.minimum(size, SKETCH)
-            begin = np.concatenate([[0], np.cumsum(kept)])
-            chosen = key[np.arange(begin[-1]) + np.repeat(first[:-1] - begin[:-1], kept)]
             sums = [pa.array((t[first[1:]] - t[first[:-1]]).view(np.int64)) for t in (total, other)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(size), *sums, _lists(chosen, begin)], ["doc_id", "n", "sum", "sum2", "sketch"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(first)), *sums], ["doc_id", "n", "sum", "sum2"])
+
+
+def _smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in chunks(batch):
+            key, first = shingle_sets(part.column("text"))
+            kept = prefixes(np.diff(first))
+            begin = np.cumsum(kept) - kept
+            chosen = key[np.arange(kept.sum()) + np.repeat(first[:-1] - begin, kept)]
+            ids = part.column(0).take(pa.array(np.repeat(np.arange(len(part)), kept)))
+            yield pa.RecordBatch.from_arrays([ids.cast(pa.int64()), pa.array(chosen.view(np.int64))], ["rep", "shingle"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,6 +186,12 @@ def _links(key: tuple, group: pa.Table) -> pa.Table:
     return pa.table({"rep": reps, "root": reps[root], "links": links})
 
 
+def _listed(ids: DataFrame) -> DataFrame:
+    """``ids`` for a join with whole texts: sent to the texts where they are few."""
+    ids = cut_lineage(ids)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for every row of ``documents``.
 
@@ -171,17 +205,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     id_type = dict(documents.dtypes)["doc_id"]
     docs = documents.select("doc_id", "text")
     identity = ["n", "sum", "sum2"]
-    sketches = cut_lineage(docs.mapInArrow(_sketches, f"doc_id {id_type}, n long, sum long, sum2 long, sketch array<long>"))
-    classes = cut_lineage(sketches.where("n > 0 and doc_id is not null").groupBy(*identity).agg(F.min("doc_id").cast("long").alias("rep"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")))
+    sizes = cut_lineage(docs.mapInArrow(_identities, f"doc_id {id_type}, n long, sum long, sum2 long"))
+    named = sizes.where("n > 0 and doc_id is not null")
+    classes = cut_lineage(named.groupBy(*identity).agg(F.min("doc_id").cast("long").alias("rep"), F.count("*").alias("copies")))
 
-    smallest = classes.select("rep", "n", F.explode("sketch").alias("shingle"))
+    # One text of each set goes on; of those, the ones whose smallest shingles occur in others.
+    copies = named.join(classes.where("copies > 1"), identity).where("doc_id != rep").select("doc_id")
+    smallest = docs.where("doc_id is not null").join(_listed(copies), "doc_id", "left_anti").mapInArrow(_smallest, "rep long, shingle long")
     common = smallest.groupBy("shingle").count().where("count > 1").select("shingle")
-    partnered = smallest.join(common, "shingle").groupBy("rep", "n").count().where(F.col("count") >= F.least(F.lit(SKETCH_SHARED), F.ceil(F.col("n") * 0.3)))
-    chosen = partnered.select("rep").join(classes.select("rep", "copies"), "rep")
-    texts = docs.join(chosen, docs["doc_id"] == chosen["rep"]).select("rep", "copies", "text")
+    met = smallest.join(common, "shingle").groupBy("rep").agg(F.count("*").alias("met"))
+    partner = F.ceil(F.col("n") * PERCENT / 100)
+    chosen = met.join(classes, "rep").where(F.col("met") >= F.greatest(F.lit(1), F.floor(partner / 10))).select("rep", "copies")
+    texts = docs.join(_listed(chosen), F.col("doc_id") == F.col("rep")).select("rep", "copies", "text")
     sets = cut_lineage(texts.mapInArrow(_sets, "rep long, copies long, shingles array<long>").dropDuplicates(["rep"]))
 
-    signed = cut_lineage(sets.select("rep", "shingles").mapInArrow(_signed, "signature long, rep long, level long, spared long"))
+    signed = sets.select("rep", "shingles").mapInArrow(_signed, "signature long, rep long, level long, spared long")
     shared = signed.groupBy("signature").agg(F.count("*").alias("cost")).where("cost > 1")
     order = Window.partitionBy("rep", "level").orderBy(F.desc("cost"), "signature")
     kept = cut_lineage(signed.join(shared, "signature").withColumn("place", F.row_number().over(order)).where("place > spared").select("signature", "rep"))
@@ -199,7 +237,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = linked.groupBy("rep").agg(F.sum("links").alias("links"))
     found = classes.join(final, classes["rep"] == final["node"], "left").join(links, "rep", "left")
     found = found.select(*identity, F.coalesce("component", "rep").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    result = sketches.join(found, identity, "left")
+    result = sizes.join(found, identity, "left")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return result.select("doc_id", F.col("n").alias("n_shingles"), own.cast(id_type).alias("component_id"), F.when(F.col("doc_id").isNull(), 0).otherwise(F.coalesce("n_links", F.lit(0))).alias("n_links"))
 

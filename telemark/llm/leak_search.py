@@ -3,7 +3,9 @@
 Windows of an item's size are embedded by the CGK random walk, which turns
 edit distance into Hamming distance, and compared with the item on small
 random samples of positions.  Where a sample agrees, the exact edit distance
-decides.  Distances count whole words, so a changed word costs one.
+decides.  Distances count whole words, so a changed word costs one.  Of an
+item's embedding just the sampled positions are stored, so an index grows with
+its number of words, whatever the longest item.
 """
 
 from __future__ import annotations
@@ -19,12 +21,14 @@ from telemark.llm.words import chunks, mix, run_keys, split_words
 
 #: Words of an item that may differ, as a share.
 EDITS = 0.2
-#: Items with fewer words say too little to tell a quotation from chance.
+#: Items with fewer words are found word for word, but say too little to tell a quotation from chance: documents are kept.
 MIN_WORDS = 5
 #: Random walks, samples from each, and positions in a sample.
 WALKS, SAMPLES, POSITIONS = 4, 12, 3
-#: Items searched for in one pass over the documents.
-ITEMS_A_PASS = 20_000
+#: Items searched for in one pass over the documents, and their characters.
+ITEMS_A_PASS, CHARS_A_PASS = 20_000, 20_000_000
+#: Embedded words held in memory at once; a longer window is embedded alone.
+EMBEDDED_WORDS = 2_000_000
 
 
 class ItemIndex:
@@ -35,9 +39,9 @@ class ItemIndex:
     run, of four words at most, occurs.
     """
 
-    def __init__(self, ids: list[int], texts: list[str]) -> None:
+    def __init__(self, ids: list[int], texts: list[str], min_words: int = 1) -> None:
         words = split_words(pa.array(texts, pa.string()), lower=True)
-        found = [(i, words.key[s:e]) for i, s, e in zip(ids, words.first[:-1], words.first[1:]) if e - s >= MIN_WORDS]
+        found = [(i, words.key[s:e]) for i, s, e in zip(ids, words.first[:-1], words.first[1:]) if e - s >= min_words]
         self.ids = np.array([i for i, _ in found], np.int64)
         self.items = [k for _, k in found]
         self.size = np.array([len(k) for k in self.items], np.int64)
@@ -54,7 +58,7 @@ class ItemIndex:
         if found:
             start = np.cumsum(self.size) - self.size
             flat = np.concatenate(self.items)
-            self.embedded = [embed(flat, start, self.size, walk, 3 * int(self.size.max())) for walk in range(WALKS)]
+            self.samples = [sample_keys(flat, start, self.size, self.size, walk) for walk in range(WALKS)]
 
     def windows(self, key: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Rows of text, item and first word for all windows that share a run with an item."""
@@ -72,19 +76,39 @@ class ItemIndex:
         return np.unique(np.concatenate(out), axis=0)
 
 
-def embed(key: np.ndarray, start: np.ndarray, size: np.ndarray, walk: int, steps: int) -> np.ndarray:
-    """CGK embedding of the windows of ``key`` at ``start``: a row of ``steps`` word keys each.
+def embed(key: np.ndarray, start: np.ndarray, size: np.ndarray, steps: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray]:
+    """CGK embeddings of the windows of ``key`` at ``start``, one behind the other, and where each begins.
 
     At every step a random bit, drawn for the step and the word under the
     cursor, decides whether the cursor moves on; behind the window it reads 0.
     """
-    out = np.zeros((len(start), steps), np.uint64)
-    cursor = np.zeros(len(start), np.int64)
-    for step in range(steps):
-        inside = cursor < size
-        word = np.where(inside, key[np.minimum(start + cursor, len(key) - 1)], np.uint64(0))
-        out[:, step] = word
-        cursor += (mix(word ^ np.uint64(walk << 32 | step + 1)) >> np.uint64(63)).astype(np.int64)
+    first = np.cumsum(steps) - steps
+    out = np.zeros(int(steps.sum()), np.uint64)
+    order = np.argsort(-steps, kind="stable")
+    cursor, end, place, steps = start[order], (start + size)[order], first[order], steps[order]
+    for step in range(int(steps[0]) if len(steps) else 0):
+        n = int(np.searchsorted(-steps, -step))  # windows that take this step
+        at = cursor[:n]
+        word = np.where(at < end[:n], key[np.minimum(at, len(key) - 1)], np.uint64(0))
+        out[place[:n] + step] = word
+        at += (mix(word ^ np.uint64(walk << 32 | step + 1)) >> np.uint64(63)).astype(np.int64)
+    return out, first
+
+
+def sample_keys(key: np.ndarray, start: np.ndarray, size: np.ndarray, item_size: np.ndarray, walk: int) -> np.ndarray:
+    """For every window a key of each sample of its embedding, at the positions drawn for an item of ``item_size`` words."""
+    samples = np.random.default_rng(7).random((WALKS, SAMPLES, POSITIONS))[walk]
+    steps = 2 * item_size  # the walk passes a word in two steps
+    out = np.zeros((len(start), SAMPLES), np.uint64)
+    block = np.cumsum(steps) // EMBEDDED_WORDS
+    cuts = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        part = slice(low, high)
+        embedded, first = embed(key, start[part], size[part], steps[part], walk)
+        for k, sample in enumerate(samples):
+            at = first[:, None] + (sample * steps[part][:, None]).astype(np.int64)
+            for column in embedded[at].T:
+                out[part, k] = mix(out[part, k] + column + np.uint64(1))
     return out
 
 
@@ -104,12 +128,8 @@ def _found(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, int, int]]
     text, item, start = index.windows(words.key, words.first).T
     size = np.minimum(index.size[item], words.first[text + 1] - start)
     alike = np.zeros(len(item), bool)
-    samples = np.random.default_rng(7).random((WALKS, SAMPLES, POSITIONS))
     for walk in range(WALKS) if len(item) else ():
-        window = embed(words.key, start, size, walk, index.embedded[walk].shape[1])
-        for sample in samples[walk]:
-            at = (sample * 2 * index.size[item][:, None]).astype(np.int64)  # the walk passes a word in two steps
-            alike |= (np.take_along_axis(window, at, 1) == index.embedded[walk][item[:, None], at]).all(1)
+        alike |= (sample_keys(words.key, start, size, index.size[item], walk) == index.samples[walk][item]).any(1)
     best: dict[tuple[int, int], tuple[int, int]] = {}
     for t, i, s in zip(text[alike].tolist(), item[alike].tolist(), start[alike].tolist()):
         if best.get((t, i), (1, 0))[0] == 0:
@@ -122,13 +142,14 @@ def _found(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, int, int]]
     return [(t, int(index.ids[i]), edits, end) for (t, i), (edits, end) in best.items()]
 
 
-def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes of all usable items, ``ITEMS_A_PASS`` or so in each."""
+def _indexes(benchmark: DataFrame, min_words: int = 1) -> Iterator[ItemIndex]:
+    """Indexes of all items of ``min_words`` or more, ``ITEMS_A_PASS`` or so in each, fewer where they are long."""
     items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text").distinct()
-    passes = -(-items.count() // ITEMS_A_PASS)
+    count, chars = items.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).head()
+    passes = max(-(-count // ITEMS_A_PASS), -(-chars // CHARS_A_PASS))
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
-        yield ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows])
+        yield ItemIndex([r["item_id"] for r in rows], [r["text"] for r in rows], min_words)
 
 
 def _searched(index: ItemIndex):
@@ -158,8 +179,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item is found where a part of the text is within ``EDITS`` of its words;
     letter case doesn't count.  ``end_word`` is the number of words up to the
-    end of the best place.  Items that are null, have a null id or fewer than
-    ``MIN_WORDS`` words are passed over, and null or empty texts have no leaks.
+    end of the best place.  Items of up to four words are found word for word.
+    Items without words or with a null id are passed over, and null or empty
+    texts have no leaks.
     Repeated rows and rows with a null ``doc_id`` are searched each.  Large
     benchmarks take a pass over the documents for every ``ITEMS_A_PASS`` items.
     """
@@ -172,8 +194,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without the rows in which ``find_leaks`` finds an item; all columns stay."""
-    for index in _indexes(benchmark):
+    """``documents`` without the rows in which ``find_leaks`` finds an item of ``MIN_WORDS`` words or more; all columns stay."""
+    for index in _indexes(benchmark, MIN_WORDS):
         documents = documents.mapInArrow(_clean(index), documents.schema)
     return documents
 

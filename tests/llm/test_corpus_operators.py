@@ -76,8 +76,17 @@ def test_full_text_index_finds_first_places():
         assert FMIndex(symbols).first_places(places, 3).tolist() == want
 
 
-def test_near_duplicate_classes_and_links(prose):
-    sets = {}
+@pytest.fixture(scope="module")
+def prose_with_notice(prose):
+    """The same texts, each with one long notice that all of them carry."""
+    notice = " ".join(f"notice{k}" for k in range(60))
+    return prose.where("text != ''").selectExpr("doc_id", f"concat(text, ' {notice}') text")
+
+
+@pytest.mark.parametrize("texts, sent", [("prose", 500_000), ("prose", 0), ("prose_with_notice", 500_000)])
+def test_near_duplicate_classes_and_links(request, monkeypatch, texts, sent):
+    monkeypatch.setattr(jaccard_join, "BROADCAST_ROWS", sent)
+    prose, sets = request.getfixturevalue(texts), {}
     for row in prose.collect():
         words = (row.text or "").lower().split()
         sets[row.doc_id] = set(zip(*[words[k:] for k in range(5)])) if len(words) >= 5 else {tuple(words)} if words else set()
@@ -91,6 +100,20 @@ def test_near_duplicate_classes_and_links(prose):
         assert (row.n_shingles, row.component_id, row.n_links) == (len(sets[row.doc_id]), min(reached), len(links[row.doc_id]))
 
 
+def test_prefixes_show_enough_of_what_linked_sets_share():
+    draw = random.Random(6)
+    for _ in range(3000):
+        shared, own, others = draw.randint(1, 200), draw.randint(0, 50), draw.randint(0, 50)
+        if 100 * shared < jaccard_join.PERCENT * (shared + own + others):
+            continue
+        values = draw.sample(range(10**6), shared + own + others)
+        a, b = sorted(values[: shared + own]), sorted(values[:shared] + values[shared + own :])
+        size = np.array([len(a), len(b)])
+        length = jaccard_join.prefixes(size)
+        both = len(set(a[: length[0]]) & set(b[: length[1]]))
+        assert both >= jaccard_join.visible(jaccard_join.shared_at_least(size)).max()
+
+
 def test_sequences_hold_every_token_once(prose, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
@@ -141,11 +164,51 @@ def test_edited_benchmark_items_are_found(spark):
         want.add((i, i))
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in leak_search.find_leaks(docs, benchmark).collect()} == want
-    assert {r.doc_id for r in leak_search.without_leaks(docs, benchmark).collect()} == {500, 501, 502}
+    docs = docs.union(spark.createDataFrame([(600, "Here are Two\nwords alone"), (601, "two other words")], docs.schema))
+    assert {(r.doc_id, r.item_id) for r in leak_search.find_leaks(docs, benchmark).collect()} == want | {(600, 99)}
+    assert {r.doc_id for r in leak_search.without_leaks(docs, benchmark).collect()} == {500, 501, 502, 600, 601}
     assert leak_search.find_leaks(docs, empty(benchmark)).count() == 0
 
 
+def test_long_benchmark_item_beside_short_ones():
+    draw = random.Random(3)
+    vocabulary = [a + b for a in WORDS for b in WORDS]
+    long = draw.choices(vocabulary, k=10_000)
+    short = [" ".join(draw.choices(vocabulary, k=draw.randint(1, 30))) for _ in range(20_000)]
+    index = leak_search.ItemIndex(list(range(20_001)), [" ".join(long), *short])
+    assert sum(s.nbytes for s in index.samples) == 20_001 * leak_search.WALKS * leak_search.SAMPLES * 8
+    edited = [w if i % 50 else "changed" for i, w in enumerate(long)]
+    found = leak_search._found(index, pa.array([" ".join(edited), short[7]]))
+    assert (0, 0, 200, 10_000) in found and (1, 8, 0, len(short[7].split())) in found
+
+
+def test_leaks_equal_edit_distance():
+    """Every reported place is right, and nearly all items within the limit are reported."""
+    draw = random.Random(4)
+    items = [draw.choices(WORDS, k=draw.randint(1, 25)) for _ in range(60)]
+    texts = []
+    for item in items:
+        copy = list(item)
+        for _ in range(draw.randint(0, len(item) // 4)):
+            copy[draw.randrange(len(copy))] = draw.choice(WORDS)
+        texts.append(draw.choices(WORDS, k=20) + copy + draw.choices(WORDS, k=20))
+
+    def fewest(item, text):
+        row = [0] * (len(text) + 1)
+        for i, word in enumerate(item, 1):
+            new = [i]
+            for j, other in enumerate(text, 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (word != other)))
+            row = new
+        return min(row)
+
+    want = {(t, i): k for t, text in enumerate(texts) for i, item in enumerate(items) if (k := fewest(item, text)) <= int(len(item) * leak_search.EDITS)}
+    got = {(t, i): k for t, i, k, _ in leak_search._found(leak_search.ItemIndex(list(range(60)), [" ".join(i) for i in items]), pa.array([" ".join(t) for t in texts]))}
+    assert got.keys() <= want.keys() and all(got[pair] >= want[pair] for pair in got)
+    assert {pair for pair in want if len(items[pair[1]]) < 5} <= got.keys()
+    assert len(got) >= 0.95 * len(want)
+
+
 def test_toxicity_on_held_out_rows(spark, tables_dir):
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     rows = toxicity.toxicity_scores(spark, tables_dir).where("held_out").join(labels, "doc_id").collect()

@@ -18,6 +18,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
 )
 from pyspark import StorageLevel
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,17 @@ def with_vector(df: DataFrame, features: str = "features", out: str = VECTOR) ->
     return df.withColumn(out, array_to_vector(F.col(features))).drop(features)
 
 
+def compress_vectors(df: DataFrame, size: int, features: str = VECTOR) -> DataFrame:
+    """Keep only the non-zero slots of vectors with ``size`` slots where that takes less room.
+
+    A fit reads every stored slot several times.  Most slots of one-hot blocks
+    are zero; leaving them out changes neither the vectors nor the fit.
+    """
+    sized = VectorSizeHint(inputCol=features, size=size, handleInvalid="optimistic").transform(df)
+    packed = VectorAssembler(inputCols=[features], outputCol=f"{features}_packed", handleInvalid="keep").transform(sized)
+    return packed.drop(features).withColumnRenamed(f"{features}_packed", features)
+
+
 def fit_logistic(train: DataFrame, label: str = "label", features: str = VECTOR, max_iter: int = 10,
                  tol: float = 1e-6, reg_param: float = 0.0):
     """Binary logistic regression with intercept and standardisation."""

@@ -71,7 +71,8 @@ def predictor_contribution_job(spark: SparkSession, tables_dir: str) -> DataFram
     its slots out of the vector.
     """
     prep = prepare_linear(tables.calls(spark, tables_dir))
-    examples = models.persist_for_fit(models.with_vector(prep.rows.drop(LINEAR.key)))
+    vectors = models.with_vector(prep.rows.drop(LINEAR.key))
+    examples = models.persist_for_fit(models.compress_vectors(vectors, len(prep.slot_names)))
     rows = []
     try:
         base = _test_figures(examples, models.VECTOR)

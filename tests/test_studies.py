@@ -1,8 +1,10 @@
 import math
 
 import pytest
+from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import functions as F
 
+from telemark.operators import models
 from telemark.plans import linear, studies
 from telemark.sources import tables
 
@@ -33,6 +35,24 @@ def test_contribution_of_each_predictor(spark, small_tables_dir):
     assert all(math.isfinite(r.log_loss) for r in rows.values()) and rows["duration"].log_loss_change > 0
 
 
+def test_contribution_fits_read_only_slots_that_are_set(spark, small_tables_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(studies, "_test_figures", lambda examples, features: seen.append(examples.first()[features]) or (1, 1, 0.5))
+    studies.predictor_contribution_job(spark, small_tables_dir)
+    assert len(seen) == 15 and all(isinstance(v, SparseVector) and v.indices.size <= 14 for v in seen)
+
+
+def test_compressed_vectors_give_the_same_fit(spark):
+    rows = [(float(i % 3 == 0), [float(i % 7), *[float(i % 11 == k) for k in range(12)]]) for i in range(200)] + [(1.0, [1.0] * 13)]
+    dense = models.with_vector(spark.createDataFrame(rows, "label double, features array<double>").coalesce(1))
+    packed = models.compress_vectors(dense, 13)
+    found = [r[models.VECTOR] for r in packed.collect()]
+    assert [v.toArray().tolist() for v in found] == [v for _, v in rows]
+    assert isinstance(found[0], SparseVector) and isinstance(found[-1], DenseVector)
+    a, b = models.fit_logistic(dense), models.fit_logistic(packed)
+    assert a.intercept == b.intercept and a.coefficients.toArray().tolist() == b.coefficients.toArray().tolist()
+
+
 def test_converged_fit_reproduces_label_totals(spark, tables_dir):
     rows = {r.term: r for r in studies.logistic_fit_converged(spark, tables_dir).collect()}
     short = {r.term: r.weight for r in linear.logistic_fit(spark, tables_dir).collect()}

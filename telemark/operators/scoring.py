mlp_index_score_given: keep the generated scoring code short enough to be compiled

Symptom: Scoring 2 million calls with the given 16-2-2-5 network took 30 CPU seconds in one stage, five times the pass that fits the dictionaries.
Evidence: Spark put the whole row into one method of 8,086 bytes. The JVM only interprets methods of more than 8,000; with that limit lifted, the stage's CPU time fell from 70 to 11 seconds.
Fix: The first layer's units are written into the next layer's expressions instead of columns of their own. Spark computes each common unit once, in a separate method, and the longest one is now 5,647 bytes. Layers that would repeat too many weights keep their columns.
Effect: at 1 GB of input CPU 757 -> 507 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 48 -> 21 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3608 -> 1452 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 83 -> 30 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 781 -> 540 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 48 -> 23 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -248,8 +248,8 @@ def apply_network(df: DataFrame, inputs: Sequence[Column], layers, prefix: str =
     """Add the output probabilities of a network; returns (rows, output columns).
 
     Hidden layers apply the logistic sigmoid, the last layer a softmax; a NULL
-    input gives NULL outputs.  In a small network each layer is a projection
-    with a column for each unit; one with more than ``expression_weights``
+    input gives NULL outputs.  In a small network each layer after the first is
+    a projection with a column for each unit; one with more than ``expression_weights``
     weights works on batches of rows, so the plan stays as short.
     """
     if sum(len(w) + 1 for units in layers for _, w, _ in units) > expression_weights:
@@ -263,20 +263,27 @@ def apply_network(df: DataFrame, inputs: Sequence[Column], layers, prefix: str =
     for i, c in enumerate(inputs):
         name = f"{prefix}_0_{i}"
         out = out.withColumn(name, c.cast("double"))
-        current.append(name)
+        current.append(F.col(name))
+    # A row's columns are computed in one generated method, which the JVM only interprets once it passes 8,000 bytes.  The
+    # first layer has the most weights, so its units are written into the next layer's: each is then common to several
+    # expressions, and Spark computes it once, in a method of its own.
+    shared = len(layers) > 1 and sum(len(w) + 1 for _, w, _ in layers[0]) * len(layers[1]) <= expression_weights
     for depth, units in enumerate(layers, start=1):
         last = depth == len(layers)
-        names = []
+        values = []
         for j, w, b in units:
             z = F.lit(b)
             for i, weight in sorted(w.items()):
-                z = z + F.lit(weight) * F.col(current[i])
-            name = f"{prefix}_{depth}_{j}"
-            out = out.withColumn(name, z if last else sigmoid(z))
-            names.append(name)
-        current = names
-    top = F.greatest(*[F.col(c) for c in current]) if len(current) > 1 else F.col(current[0])
-    exps = [F.exp(F.col(c) - top) for c in current]
+                z = z + F.lit(weight) * current[i]
+            value = z if last else sigmoid(z)
+            if depth > 1 or not shared:
+                name = f"{prefix}_{depth}_{j}"
+                out = out.withColumn(name, value)
+                value = F.col(name)
+            values.append(value)
+        current = values
+    top = F.greatest(*current) if len(current) > 1 else current[0]
+    exps = [F.exp(c - top) for c in current]
     total = exps[0]
     for e in exps[1:]:
         total = total + e

@@ -84,3 +84,21 @@ def test_both_forms_of_a_small_network_agree(spark):
     forms = [scoring.apply_network(rows, [F.col("a"), F.col("b")], layers, expression_weights=n) for n in (0, 100)]
     wide, written = [[r[-2:] for r in map(tuple, df.select(*names).collect())] for df, names in forms]
     assert wide[:2] == [pytest.approx(w) for w in written[:2]] and wide[2] == written[2] == (None, None)
+
+
+def test_network_is_short_enough_to_be_compiled(spark):
+    layers = [[(j, {i: (i - j) / 900 for i in range(30)}, 0.5) for j in range(4)], [(j, dict.fromkeys(range(4), j / 2), 0.0) for j in range(3)]]
+    rows = spark.range(4).select("id", *[F.when(F.col("id") != 2, F.col("id") * i).alias(f"x{i}") for i in range(30)])
+    scored, names = scoring.apply_network(rows, [F.col(f"x{i}") for i in range(30)], layers)
+    found = scored.select("id", *names)
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(found._jdf.queryExecution().executedPlan())
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert 0 < max(stages.apply(k)._3().maxMethodCodeSize() for k in range(stages.size())) <= 8000
+    for r in found.collect():
+        if r.id == 2:
+            assert all(r[n] is None for n in names)
+            continue
+        hidden = [1 / (1 + np.exp(-(0.5 + sum((i - j) / 900 * r.id * i for i in range(30))))) for j in range(4)]
+        z = np.exp([sum(hidden) * j / 2 for j in range(3)])
+        assert [r[n] for n in names] == pytest.approx(z / z.sum(), rel=1e-12)

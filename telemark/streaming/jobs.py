@@ -15,7 +15,9 @@ from telemark.session import cut_lineage, new_work_dir
 from telemark.sources import csv_lines, tables
 from telemark.streaming.runner import append_files, landing_stream, latest_values, run_available, update_log
 
-DICTIONARY_COLUMNS = ["job", "marital", "education", "in_default", "housing", "loan", "contact", "month", "poutcome", "y"]
+# Short texts first: up to 8 bytes all take the same room in a row, so the next text starts at the same place in most rows,
+# and shuffled rows compress better.
+DICTIONARY_COLUMNS = ["in_default", "housing", "loan", "y", "month", "marital", "poutcome", "contact", "education", "job"]
 LATE_ARRIVAL = "61 days"
 # Landed files that one micro-batch takes at most, so a backlog is worked off in steps.
 FILES_A_BATCH = 1000
@@ -72,7 +74,7 @@ def streaming_logistic_scoring(spark: SparkSession, tables_dir: str, out_dir: st
 
 def category_counts_stream(calls: DataFrame, out_dir: str, available_now: bool = True):
     """Running value counts of the text columns over distinct records, logged per batch."""
-    once = calls.dropDuplicates(["record_id"])
+    once = calls.select("record_id", *DICTIONARY_COLUMNS).dropDuplicates(["record_id"])
     counts = long_values(once, DICTIONARY_COLUMNS).groupBy("col_name", "value").agg(F.count(F.lit(1)).alias("n"))
     return update_log(counts, f"{out_dir}/counts", f"{out_dir}/_checkpoints/counts", available_now)
 

@@ -1,4 +1,5 @@
 import os
+import re
 import tempfile
 
 from pyspark.sql import Window
@@ -111,3 +112,21 @@ def test_running_counts_resume_after_stops(spark, small_tables_dir):
     run_available(jobs.category_counts_stream(landing_stream(spark, pattern, calls.schema), out))
     once = calls.dropDuplicates(["record_id"])
     _same(jobs.category_counts_result(spark, out), fit_dictionary(once, DICTIONARY_COLUMNS).table)
+
+
+def test_running_counts_of_odd_rows_and_order_of_shuffled_texts(spark):
+    # Made-up calls: one delivered twice, one with missing texts, one with blank texts and one without any.
+    columns = ["record_id", *DICTIONARY_COLUMNS]
+    full = [1, "admin", "married", "primary", "no", "yes", "no", "cellular", "may", "unknown", "yes"]
+    rows = [full, full, [2, "admin", None, "primary", *[None] * 6, "no"], [3, "", " admin", *["no"] * 8], [4, *[None] * 10]]
+    land, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    calls = spark.createDataFrame([tuple(r) for r in rows], ", ".join(f"{c} {'long' if c == 'record_id' else 'string'}" for c in columns))
+    calls.write.parquet(os.path.join(land, "bank_contacts.parquet"))
+    query = jobs.category_counts_stream(landing_stream(spark, os.path.join(land, "bank_contacts*.parquet"), calls.schema), out)
+    run_available(query)
+    _same(jobs.category_counts_result(spark, out), fit_dictionary(calls.distinct(), DICTIONARY_COLUMNS).table)
+    jobs_found = {r.value: (r.n, r.idx) for r in jobs.category_counts_result(spark, out).where("col_name = 'job'").collect()}
+    assert jobs_found == {"admin": (2, 0), "": (1, 1)}
+    # Texts of up to 8 bytes travel before longer ones.
+    shuffled = re.search(r"Exchange hashpartitioning\(record_id.*?\[(record_id#[^]]*)", query._jsq.explainInternal(False), re.DOTALL)[1]
+    assert re.findall(r"(\w+)#", shuffled) == ["record_id", "in_default", "housing", "loan", "y", "month", "marital", "poutcome", "contact", "education", "job"]
